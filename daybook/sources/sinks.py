@@ -85,14 +85,14 @@ def sink_json_snapshot(df: DataFrame, target: str, key_cols, as_of, fields) -> i
     return sink_append(snap, target)
 
 
-def write_quarantine(df: DataFrame, is_bad: Column, target: str) -> dict:
+def write_quarantine(df: DataFrame, is_bad: Column, target: str, drop=()) -> dict:
     """Append the rows where ``is_bad`` holds to ``target``; return counts of
     good and bad rows, both measured on the one pass that writes."""
     obs = Observation(f"quarantine-{uuid.uuid4().hex[:8]}")
     observed = df.observe(obs,
                           F.count(F.when(~is_bad, 1)).alias("good"),
                           F.count(F.when(is_bad, 1)).alias("bad"))
-    observed.filter(is_bad).write.mode("append").parquet(target)
+    observed.filter(is_bad).drop(*drop).write.mode("append").parquet(target)
     result = dict(obs.get)
     log.info("quarantine %s: %s", target, result)
     return result
