@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from daybook.functions import epoch_to_timestamp, json_value, strip_ws, utc_date
 from daybook.operators.windows import newest_per_group, period_start, trailing_period
+from daybook.session import run_folder
 from daybook.tables import read_table
 
 # Watcher buckets that report foreground windows (the web bucket 11 and the
@@ -172,3 +173,90 @@ SELECT * FROM (
   WHERE "timestamp" <= TIMESTAMPTZ '2025-01-01 00:00:00+00'
 ) WHERE rank <= 50
 """
+
+
+# Incremental copies ------------------------------------------------------
+
+DEFAULT_LOAD_TIME = "2025-01-01 00:00:00"
+USAGE_COLUMNS = ["device_id", "z_pk", "zstreamname", "zvaluestring", *USAGE_DATE_COLUMNS]
+LEDGER_COLUMNS = ["device_id", "last_row", "rows_loaded", "loaded_at"]
+
+
+def load_events(spark: SparkSession, events: DataFrame, target: str, ledger: str, as_of=None) -> dict:
+    """Append events above each device's id mark to ``target`` and advance the ledger."""
+    from daybook.operators.incremental import load_above_marks
+    return load_above_marks(spark, events.select(*APP_EVENT_COLUMNS), target, ledger,
+                            "device_id", "id", as_of)
+
+
+def load_usage_records(spark: SparkSession, raw: DataFrame, target: str, ledger: str, as_of=None) -> dict:
+    """Type raw screen-time rows and append those above each device's key mark."""
+    from daybook.operators.incremental import load_above_marks
+    return load_above_marks(spark, typed_usage_records(raw), target, ledger, "device_id", "z_pk", as_of)
+
+
+def device_events_incremental_load(spark: SparkSession, tables: str, run: str | None = None) -> DataFrame:
+    """Copy all events into a fresh target through the key-mark load; returns the target."""
+    from daybook.operators.incremental import read_loaded
+    run = run or run_folder(spark, "device_events")
+    load_events(spark, read_table(spark, tables, "app_events"), f"{run}/target", f"{run}/ledger",
+                _ts_value(DEFAULT_LOAD_TIME))
+    return read_loaded(spark, f"{run}/target", APP_EVENT_COLUMNS)
+
+
+def device_load_ledger(spark: SparkSession, tables: str, run: str | None = None) -> DataFrame:
+    """The ledger written by one load of all events into an empty target."""
+    run = run or run_folder(spark, "device_events")
+    load_events(spark, read_table(spark, tables, "app_events"), f"{run}/target", f"{run}/ledger",
+                _ts_value(DEFAULT_LOAD_TIME))
+    return spark.read.parquet(f"{run}/ledger").select(*LEDGER_COLUMNS)
+
+
+def usage_records_typed_load(spark: SparkSession, tables: str, run: str | None = None) -> DataFrame:
+    """Type and copy screen-time rows into a fresh target through the key-mark load."""
+    from daybook.operators.incremental import read_loaded
+    run = run or run_folder(spark, "usage_records")
+    load_usage_records(spark, read_table(spark, tables, "usage_records"), f"{run}/target",
+                       f"{run}/ledger", _ts_value(DEFAULT_LOAD_TIME))
+    return read_loaded(spark, f"{run}/target", USAGE_COLUMNS)
+
+
+def app_screen_time_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Foreground seconds per device, day and app from the typed screen-time table."""
+    return app_seconds_by_day(usage_records_typed_load(spark, tables))
+
+
+def _ts_value(text: str):
+    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+
+
+DISTINCT_EVENTS_SQL = """
+SELECT DISTINCT id, device_id, user_id, bucket_id, "timestamp", duration, datastr FROM app_events
+"""
+
+LOAD_LEDGER_SQL = """
+SELECT device_id, MAX(id) AS last_row, COUNT(DISTINCT id) AS rows_loaded,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS loaded_at
+FROM app_events GROUP BY device_id
+"""
+
+_SECS = ("CASE WHEN regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), "
+         "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+         "THEN make_timestamp(CAST(round((TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DECIMAL(38,9)) "
+         "+ 978307200) * 1000000) AS BIGINT)) END")
+
+TYPED_USAGE_SQL = f"""
+SELECT DISTINCT device_id, CAST(trim(z_pk) AS BIGINT) AS z_pk, zstreamname, zvaluestring,
+  {_SECS.format(c='zcreationdate')} AS zcreationdate, {_SECS.format(c='zenddate')} AS zenddate,
+  {_SECS.format(c='zlocalcreationdate')} AS zlocalcreationdate, {_SECS.format(c='zstartdate')} AS zstartdate
+FROM usage_records
+"""
+
+APP_SECONDS_SQL = f"""
+SELECT device_id, CAST(zstartdate AS DATE) AS date, zvaluestring AS app,
+       SUM(epoch_us(zenddate) - epoch_us(zstartdate)) / 1000000.0 AS seconds, COUNT(*) AS sessions
+FROM ({TYPED_USAGE_SQL}) u
+WHERE zstreamname = '/app/usage' AND zvaluestring IS NOT NULL AND zstartdate IS NOT NULL
+  AND zenddate IS NOT NULL AND zenddate >= zstartdate
+GROUP BY 1, 2, 3
+"""

@@ -13,7 +13,8 @@ from daybook.functions import number_text_problem, parse_number, utc_date
 from daybook.operators.windows import (
     capped_activity, period_start, rolling_row_mean, trailing_period,
 )
-from daybook.sources.sinks import overwrite_partitions, write_quarantine
+from daybook.operators.incremental import load_daily, read_daily
+from daybook.sources.sinks import write_quarantine
 from daybook.session import run_folder
 from daybook.tables import read_table
 
@@ -169,13 +170,18 @@ def daily_steps_percentiles(spark: SparkSession, tables: str, accuracy: int = 10
 
 
 def health_daily_rollup(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """Write the four daily series partitioned by date and read the table back.
+    """Write the four daily series and read the table back.
 
-    Re-running replaces the dates it covers instead of adding rows.
+    The table is partitioned by the month of ``date``; a rerun merges by
+    (user_id, metric, date) and rewrites only the months it touches, so the
+    days it covers are replaced, never duplicated, and other days stay.
     """
+    import datetime as dt
     target = target or run_folder(spark, "health_daily")
-    overwrite_partitions(daily_rollup(_samples(spark, tables)), target, ["date"])
-    return spark.read.parquet(target).select("user_id", "metric", "date", "value")
+    rows = daily_rollup(_samples(spark, tables)).withColumn(
+        "loaded_at", F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
+    load_daily(spark, rows, target, ["user_id", "metric", "date"], ["loaded_at"], entity="user_id")
+    return read_daily(spark, target).select("user_id", "metric", "date", "value")
 
 
 def health_sample_validation(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:

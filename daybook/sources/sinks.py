@@ -43,7 +43,13 @@ def sink_append(df: DataFrame, target: str, partition_by=None) -> int:
 
 
 def overwrite_partitions(df: DataFrame, target: str, partition_by) -> int:
-    """Replace only the partitions present in ``df`` (dynamic overwrite)."""
+    """Replace only the partitions present in ``df`` (dynamic overwrite).
+
+    A rebalance on the partition columns gives each folder few writers (AQE
+    splits a large partition and merges small ones), instead of every task
+    writing a file into every folder.
+    """
+    df = df.hint("rebalance", *partition_by)
     observed, obs = _observe(df, None)
     (observed.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

@@ -30,3 +30,18 @@ CASES = [
 def test_matches_duckdb(spark, data_root, folder, job, sql):
     tables = os.path.join(data_root, folder)
     assert_same_rows(job(spark, tables), duck(tables, sql))
+
+
+LOAD_CASES = [
+    (activity.device_events_incremental_load, activity.DISTINCT_EVENTS_SQL),
+    (activity.device_load_ledger, activity.LOAD_LEDGER_SQL),
+    (activity.usage_records_typed_load, activity.TYPED_USAGE_SQL),
+    (activity.app_screen_time_daily, activity.APP_SECONDS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", LOAD_CASES, ids=[c[0].__name__ for c in LOAD_CASES])
+def test_loads_match_duckdb(spark, data_root, folder, job, sql):
+    tables = os.path.join(data_root, folder)
+    assert_same_rows(job(spark, tables), duck(tables, sql))
