@@ -230,3 +230,241 @@ def html_place_labels(pages: DataFrame, votes_above: int = 15) -> DataFrame:
         F.when(has_paren & (votes_text != ""), votes_text.try_cast("bigint")).alias("votes"))
     return rows.dropna(subset=["name", "latitude", "longitude", "votes"]) \
         .filter(F.col("votes") > votes_above)
+
+
+# GeoJSON ------------------------------------------------------------------------
+
+GEOJSON_SCHEMA = ("struct<type:string,features:array<struct<type:string,"
+                  "properties:map<string,string>,geometry:string>>>")
+
+
+def boundary_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """GeoJSON feature collections to one row per named feature, the geometry
+    kept as JSON text."""
+    parsed = docs.select(id_col, F.from_json(text_col, GEOJSON_SCHEMA).alias("g"))
+    feats = parsed.select(id_col, F.posexplode("g.features").alias("pos", "f"))
+    return (feats.select(id_col, F.col("pos").cast("int").alias("feature_no"),
+                         F.col("f.properties").getItem("name").alias("name"),
+                         F.col("f.geometry").alias("geometry"))
+            .filter(F.col("name").isNotNull()))
+
+
+def read_geojson_files(spark, glob: str) -> DataFrame:
+    """GeoJSON files as (doc_id, text) rows, one whole file per row."""
+    return (spark.read.option("wholetext", True).text(glob)
+            .select(F.input_file_name().alias("doc_id"), F.col("value").alias("text")))
+
+
+# GPX routes -----------------------------------------------------------------------
+
+GPX_SCHEMA = ("trk array<struct<name:string,trkseg:array<struct<trkpt:array<struct<"
+              "_lat:double,_lon:double,ele:double,time:string>>>>>>")
+
+
+def route_downsample(docs: DataFrame, step: int = 50, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """Every ``step``-th point of each track segment, starting with the first,
+    in order: (doc_id, track_no, segment_no, point_no, lat, lon)."""
+    g = docs.select(id_col, F.from_xml(text_col, GPX_SCHEMA).alias("gpx"))
+    trk = g.select(id_col, F.posexplode("gpx.trk").alias("track_no", "t"))
+    seg = trk.select(id_col, "track_no", F.posexplode("t.trkseg").alias("segment_no", "s"))
+    pts = seg.select(id_col, "track_no", "segment_no", F.posexplode("s.trkpt").alias("point_no", "p"))
+    return (pts.filter(F.col("point_no") % step == 0)
+            .select(id_col, "track_no", "segment_no", "point_no",
+                    F.col("p._lat").alias("lat"), F.col("p._lon").alias("lon")))
+
+
+# Photo location tags ------------------------------------------------------------------
+
+
+def _exif_gps(data: bytes):
+    """(lat_ref, (d, m, s), lon_ref, (d, m, s)) from a JPEG's EXIF GPS directory, or None."""
+    import struct
+
+    if not data or data[:2] != b"\xff\xd8":
+        return None
+    i = 2
+    while i + 4 <= len(data):
+        if data[i] != 0xFF:
+            return None
+        marker = data[i + 1]
+        if marker in (0xD9, 0xDA):
+            return None
+        length = struct.unpack(">H", data[i + 2:i + 4])[0]
+        seg = data[i + 4:i + 2 + length]
+        if marker == 0xE1 and seg[:6] == b"Exif\x00\x00":
+            return _tiff_gps(seg[6:])
+        i += 2 + length
+    return None
+
+
+def _tiff_gps(t: bytes):
+    import struct
+
+    order = "<" if t[:2] == b"II" else ">"
+
+    def u16(o):
+        return struct.unpack(order + "H", t[o:o + 2])[0]
+
+    def u32(o):
+        return struct.unpack(order + "I", t[o:o + 4])[0]
+
+    def entries(ifd):
+        n = u16(ifd)
+        for k in range(n):
+            e = ifd + 2 + 12 * k
+            yield u16(e), u16(e + 2), u32(e + 4), e + 8
+
+    gps_ifd = None
+    for tag, _typ, _cnt, val in entries(u32(4)):
+        if tag == 0x8825:
+            gps_ifd = u32(val)
+    if gps_ifd is None:
+        return None
+    found = {}
+    for tag, typ, cnt, val in entries(gps_ifd):
+        if tag in (1, 3) and typ == 2:
+            raw = t[val:val + cnt] if cnt <= 4 else t[u32(val):u32(val) + cnt]
+            found[tag] = raw.split(b"\x00")[0].decode("ascii", "replace")
+        elif tag in (2, 4) and typ == 5 and cnt == 3:
+            off = u32(val)
+            found[tag] = tuple(u32(off + 8 * k) / u32(off + 8 * k + 4) for k in range(3))
+    if not all(k in found for k in (1, 2, 3, 4)):
+        return None
+    return found[1], found[2], found[3], found[4]
+
+
+PHOTO_TAG_SCHEMA = ("path string, lat_ref string, lat_d double, lat_m double, lat_s double, "
+                    "lon_ref string, lon_d double, lon_m double, lon_s double")
+
+
+def photo_gps_tags(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
+    """GPS tags 1 to 4 of each photo; nulls when the photo has none."""
+    def parse(batches):
+        for pdf in batches:
+            out = []
+            for path, content in zip(pdf[path_col], pdf[content_col]):
+                try:
+                    gps = _exif_gps(bytes(content) if content is not None else b"")
+                except Exception:
+                    gps = None
+                if gps:
+                    (lr, (ld, lm, ls), gr, (gd, gm, gs)) = gps
+                    out.append((path, lr, ld, lm, ls, gr, gd, gm, gs))
+                else:
+                    out.append((path,) + (None,) * 8)
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in PHOTO_TAG_SCHEMA.split(", ")])
+
+    return files.select(path_col, content_col).mapInPandas(parse, PHOTO_TAG_SCHEMA)
+
+
+def photo_locations(files: DataFrame) -> DataFrame:
+    """Signed decimal latitude and longitude of each photo, null when absent."""
+    from daybook.functions import dms_to_degrees
+    tags = photo_gps_tags(files)
+    return tags.select("path",
+                       dms_to_degrees("lat_d", "lat_m", "lat_s", "lat_ref").alias("latitude"),
+                       dms_to_degrees("lon_d", "lon_m", "lon_s", "lon_ref").alias("longitude"))
+
+
+# SQLite device stores ------------------------------------------------------------------------
+
+
+def scan_sqlite_files(files: DataFrame, table: str, columns: list[str],
+                      path_col: str = "path", content_col: str = "content") -> DataFrame:
+    """One table of many SQLite database files, every column read as text.
+
+    Each file is opened from its bytes in memory (no local copy), so a file
+    must fit in one task; a file that does not open yields no rows.
+    """
+    import re as _re
+    if not _re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", table) or not all(
+            _re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", c) for c in columns):
+        raise ValueError("table and column names must be plain identifiers")
+    names = [c.lower() for c in columns]
+    schema = ", ".join(["path string"] + [f"{n} string" for n in names])
+    select = ", ".join(f"CAST({c} AS TEXT)" for c in columns)
+
+    def read(batches):
+        import sqlite3
+        for pdf in batches:
+            out = []
+            for path, content in zip(pdf[path_col], pdf[content_col]):
+                try:
+                    con = sqlite3.connect(":memory:")
+                    con.deserialize(bytes(content))
+                    for row in con.execute(f"SELECT {select} FROM {table}"):
+                        out.append((path,) + tuple(row))
+                    con.close()
+                except Exception:
+                    continue
+            yield pd.DataFrame(out, columns=["path"] + names)
+
+    return files.select(path_col, content_col).mapInPandas(read, schema)
+
+
+# Settings values found in text -------------------------------------------------------------------
+
+
+def settings_values(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``NAME=value`` lines to (name, value): the text after the first ``=``,
+    with surrounding quotes removed; empty values are skipped."""
+    name = F.regexp_replace(F.split_part(F.col(line_col), F.lit("="), F.lit(1)), r"^\s+|\s+$", "")
+    raw = F.regexp_extract(F.col(line_col), r"^[^=]*=(.*)$", 1)
+    value = F.regexp_replace(F.regexp_replace(raw, r"^\s+|\s+$", ""), r"""^(["'])(.*)\1$""", "$2")
+    return (lines.filter(F.col(line_col).contains("="))
+            .select(name.alias("name"), value.alias("value"))
+            .filter(F.col("value") != ""))
+
+
+def known_value_scan(docs: DataFrame, settings: DataFrame, id_col: str = "doc_id",
+                     text_col: str = "text", max_values: int = 200_000) -> DataFrame:
+    """Lines of the documents that contain any setting value, literally.
+
+    Every document is split into lines natively; the values are matched with
+    one Aho-Corasick automaton per task. The value list is collected only
+    after its size is checked; a longer list is scanned in chunks of
+    ``max_values`` whose matches are unioned. Output names the setting, never
+    its value: (doc_id, line_no, name).
+    """
+    n = settings.count()
+    pairs = settings.select("name", "value").orderBy("name", "value")
+    chunks = max(1, -(-n // max_values))
+    lines = docs.select(id_col, F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "line"))
+    out = None
+    for c in range(chunks):
+        part = pairs.offset(c * max_values).limit(max_values).collect() if chunks > 1 else pairs.collect()
+        values = [(r["name"], r["value"]) for r in part]
+        found = _scan_lines(lines, values, id_col)
+        out = found if out is None else out.unionByName(found)
+    return out.distinct()
+
+
+def _scan_lines(lines: DataFrame, values: list[tuple[str, str]], id_col: str) -> DataFrame:
+    spark = lines.sparkSession
+    shared = spark.sparkContext.broadcast(values)
+    schema = f"{id_col} {dict(lines.dtypes)[id_col]}, line_no int, name string"
+
+    def scan(batches):
+        import ahocorasick
+        auto = ahocorasick.Automaton()
+        by_value: dict[str, set] = {}
+        for name, value in shared.value:
+            by_value.setdefault(value, set()).add(name)
+        for value in by_value:
+            auto.add_word(value, value)
+        if by_value:
+            auto.make_automaton()
+        for pdf in batches:
+            out = []
+            if by_value:
+                for doc, no, line in zip(pdf[id_col], pdf["line_no"], pdf["line"]):
+                    if not line:
+                        continue
+                    names = set()
+                    for _, value in auto.iter(line):
+                        names |= by_value[value]
+                    out.extend((doc, no, nm) for nm in names)
+            yield pd.DataFrame(out, columns=[id_col, "line_no", "name"])
+
+    return lines.mapInPandas(scan, schema)

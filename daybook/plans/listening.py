@@ -336,3 +336,27 @@ LISTENERS_PER_TRACK_MONTH_SQL = f"""
 SELECT track_uri, CAST(date_trunc('month', {_PDAY}) AS DATE) AS month, COUNT(DISTINCT user_id) AS listeners
 FROM plays WHERE track_uri IS NOT NULL GROUP BY 1, 2
 """
+
+
+def batch_keys(spark: SparkSession, tables: str, size: int = 100) -> DataFrame:
+    """Missing track URIs packed into lookup batches of at most 100."""
+    from daybook.operators.enrich import batch_keys as pack
+    return pack(missing_keys(spark, tables), "uri", size)
+
+
+def backfill_features(plays: DataFrame, cache: DataFrame, resolver, schema: str, cache_path: str,
+                      size: int = 100) -> DataFrame:
+    """Look up features for played URIs missing from the cache, one resolver
+    call per batch of ``size``, and append the replies to the cache.
+
+    Replies are written to a staging folder before they are appended, so a
+    retried lookup task cannot add a row twice. Returns the appended rows.
+    """
+    from daybook.operators.enrich import batch_keys as pack, enrich_batched
+    from daybook.sources.sinks import sink_append
+    batches = pack(uris_without_features(plays, cache), "uri", size)
+    staged = cache_path.rstrip("/") + "/_replies"
+    enrich_batched(batches, resolver, schema).write.mode("overwrite").parquet(staged)
+    replies = plays.sparkSession.read.parquet(staged)
+    sink_append(replies, cache_path + "/features")
+    return replies

@@ -169,3 +169,67 @@ UNCACHED_NAMES_SQL = """
 SELECT DISTINCT place FROM saved_places
 WHERE place NOT IN (SELECT query_name FROM place_details)
 """
+
+
+# Cached lookups --------------------------------------------------------------
+
+DETAIL_REPLY_SCHEMA = ("struct<status:string,result:struct<place_id:string,name:string,"
+                       "formatted_address:string,types:array<string>,url:string,website:string,"
+                       "rating:double,price_level:double,user_ratings_total:bigint,"
+                       "geometry:struct<location:struct<lat:double,lng:double>>>>")
+
+
+def lookup_ids_cached(names: DataFrame, id_cache: DataFrame, candidates: DataFrame,
+                      cache_path: str) -> DataFrame:
+    """Resolve each saved name missing from the id cache once, keep its first
+    candidate id, and append the new (place, place_id) rows to the cache.
+
+    ``candidates`` is the lookup service's answer table ``(name, pos,
+    candidate_id)``; names it cannot resolve stay uncached and are retried on
+    the next run. Returns the rows appended.
+    """
+    from daybook.operators.enrich import resolve_first_candidate, uncached
+    from daybook.sources.sinks import sink_append
+    todo = uncached(names, "place", id_cache, "place")
+    resolved = resolve_first_candidate(todo, "place", candidates)
+    staged = cache_path.rstrip("/") + "/_new"
+    resolved.write.mode("overwrite").parquet(staged)
+    new = names.sparkSession.read.parquet(staged)
+    sink_append(new, cache_path + "/ids")
+    return new
+
+
+def parse_detail_replies(replies: DataFrame) -> DataFrame:
+    """Detail replies (JSON text per id) to cache rows: status OK only, the
+    nested location lifted to lat and lon, the type list as a list literal."""
+    r = replies.select("place_id", "query_name", F.from_json("reply", DETAIL_REPLY_SCHEMA).alias("r"))
+    ok = r.filter(F.col("r.status") == "OK")
+    types = F.concat(F.lit("["), F.concat_ws(", ", F.transform(
+        "r.result.types", lambda t: F.concat(F.lit("'"), t, F.lit("'")))), F.lit("]"))
+    return ok.select("place_id", "query_name", F.col("r.result.name").alias("name"),
+                     F.col("r.result.formatted_address").alias("formatted_address"),
+                     types.alias("types"),
+                     F.col("r.result.geometry.location.lat").alias("lat"),
+                     F.col("r.result.geometry.location.lng").alias("lon"),
+                     F.col("r.result.rating").alias("rating"),
+                     F.col("r.result.price_level").alias("price_level"),
+                     F.col("r.result.user_ratings_total").alias("user_ratings_total"),
+                     F.col("r.result.url").alias("url"), F.col("r.result.website").alias("website"))
+
+
+def lookup_details_cached(ids: DataFrame, details_cache: DataFrame, fetch, cache_path: str) -> DataFrame:
+    """Fetch details for ids missing from the details cache, keep successful
+    replies and append them; failed lookups stay out so they are retried.
+
+    ``fetch`` turns a DataFrame of ``(place_id, query_name)`` into replies
+    ``(place_id, query_name, reply)``; it is called once per id. Returns the
+    rows appended.
+    """
+    from daybook.sources.sinks import sink_append
+    todo = ids.join(details_cache.select("place_id"), "place_id", "left_anti") \
+        .dropDuplicates(["place_id"])
+    staged = cache_path.rstrip("/") + "/_replies"
+    fetch(todo).write.mode("overwrite").parquet(staged)
+    rows = parse_detail_replies(ids.sparkSession.read.parquet(staged))
+    sink_append(rows, cache_path + "/details")
+    return ids.sparkSession.read.parquet(cache_path + "/details")
