@@ -360,3 +360,34 @@ def backfill_features(plays: DataFrame, cache: DataFrame, resolver, schema: str,
     replies = plays.sparkSession.read.parquet(staged)
     sink_append(replies, cache_path + "/features")
     return replies
+
+
+def _play_schema():
+    from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
+    kinds = {"ts": TimestampType(), "user_id": LongType(), "ms_played": LongType(),
+             "shuffle": BooleanType(), "skipped": BooleanType(), "offline": BooleanType(),
+             "incognito_mode": BooleanType()}
+    return StructType([StructField(c, kinds.get(c, StringType())) for c in PLAY_COLUMNS])
+
+
+# Declared type of the play table.
+PLAY_SCHEMA = _play_schema()
+
+
+def load_history_shards(spark: SparkSession, shards: str, target: str) -> int:
+    """Read export shards under the declared play schema (failing on a shard
+    whose columns differ), append them to the play table and return the row count."""
+    from daybook.sources.files import read_declared
+    from daybook.sources.sinks import sink_append
+    return sink_append(read_declared(spark, shards, PLAY_SCHEMA), target)
+
+
+def listening_history_load(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Load the play export into a fresh play table and read it back."""
+    from daybook.session import run_folder
+    target = target or run_folder(spark, "play_history")
+    load_history_shards(spark, f"{tables.rstrip('/')}/plays.parquet", target)
+    return spark.read.schema(PLAY_SCHEMA).parquet(target)
+
+
+ALL_PLAYS_SQL = "SELECT * FROM plays"
