@@ -115,6 +115,43 @@ def app_seconds_by_day(usage: DataFrame) -> DataFrame:
             .agg(F.sum(secs).alias("seconds"), F.count(F.lit(1)).alias("sessions")))
 
 
+def app_sessions_of(events: DataFrame, buckets=WINDOW_BUCKETS, gap_seconds: float = 300.0) -> DataFrame:
+    """Sessions of consecutive window events per device and UTC day.
+
+    Events are ordered by (timestamp, id); a new session starts when the app
+    changes or when an event starts more than ``gap_seconds`` after the
+    previous one ended. Windows are partitioned by (device, day), so the
+    busiest device is spread over its days, and a session running past
+    midnight is split there. Events whose JSON has no app are skipped.
+    """
+    from pyspark.sql import Window
+    app = F.variant_get(json_value("datastr"), "$.app", "string")
+    ev = (distinct_events(events.filter(F.col("bucket_id").isin(list(buckets))))
+          .select("device_id", "user_id", "id", "timestamp", "duration", app.alias("app"),
+                  utc_date("timestamp").alias("date"))
+          .filter(F.col("app").isNotNull()))
+    w = Window.partitionBy("device_id", "date").orderBy("timestamp", "id")
+    start_us = F.unix_micros("timestamp")
+    end_us = start_us + F.round(F.col("duration") * F.lit(1_000_000)).cast("long")
+    prev_end = F.lag(end_us).over(w)
+    prev_app = F.lag("app").over(w)
+    new = (prev_end.isNull() | (F.col("app") != prev_app)
+           | ((start_us - prev_end) > F.lit(int(gap_seconds * 1_000_000))))
+    flagged = ev.withColumn("_new", new.cast("int")).withColumn("_end", end_us)
+    numbered = flagged.withColumn("session_no", F.sum("_new").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (numbered.groupBy("device_id", "date", "session_no")
+            .agg(F.first("user_id").alias("user_id"), F.first("app").alias("app"),
+                 F.min("timestamp").alias("start"),
+                 F.timestamp_micros(F.max("_end")).alias("end"),
+                 F.count(F.lit(1)).alias("events"), F.sum("duration").alias("seconds")))
+
+
+def app_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions of consecutive window events per device and day."""
+    return app_sessions_of(read_table(spark, tables, "app_events"))
+
+
 # Jobs over a folder of tables -------------------------------------------
 
 def daily_app_hours(spark: SparkSession, tables: str) -> DataFrame:
@@ -260,3 +297,25 @@ WHERE zstreamname = '/app/usage' AND zvaluestring IS NOT NULL AND zstartdate IS
   AND zenddate IS NOT NULL AND zenddate >= zstartdate
 GROUP BY 1, 2, 3
 """
+
+APP_SESSIONS_SQL = """
+WITH ev AS (
+  SELECT DISTINCT device_id, user_id, id, "timestamp", duration,
+         json_extract_string(datastr, '$.app') AS app,
+         CAST(("timestamp" AT TIME ZONE 'UTC') AS DATE) AS date
+  FROM app_events
+  WHERE bucket_id IN (1, 5, 6, 7, 9, 10, 15, 16) AND json_valid(datastr)
+    AND json_extract_string(datastr, '$.app') IS NOT NULL),
+f AS (
+  SELECT *, epoch_us("timestamp") + CAST(duration * 1000000 AS BIGINT) AS end_us,
+         CASE WHEN lag(app) OVER w IS NULL OR app <> lag(app) OVER w
+                   OR epoch_us("timestamp") - lag(epoch_us("timestamp") + CAST(duration * 1000000 AS BIGINT)) OVER w > 300000000
+              THEN 1 ELSE 0 END AS is_new
+  FROM ev WINDOW w AS (PARTITION BY device_id, date ORDER BY "timestamp", id)),
+n AS (SELECT *, SUM(is_new) OVER (PARTITION BY device_id, date ORDER BY "timestamp", id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM f)
+SELECT device_id, date, session_no, ANY_VALUE(user_id) AS user_id, ANY_VALUE(app) AS app,
+       MIN("timestamp") AS start, make_timestamp(MAX(end_us)) AS "end", COUNT(*) AS events,
+       SUM(duration) AS seconds
+FROM n GROUP BY device_id, date, session_no
+"""

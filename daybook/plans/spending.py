@@ -74,6 +74,22 @@ def month_category_totals(txns: DataFrame) -> DataFrame:
             .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n")))
 
 
+def month_over_month(totals: DataFrame) -> DataFrame:
+    """Each month's total next to the previous month with data for the same
+    user and category, and the change between them."""
+    from pyspark.sql import Window
+    w = Window.partitionBy("user_id", "category").orderBy("month")
+    return (totals.select("user_id", "category", "month", "total")
+            .withColumn("previous_month", F.lag("month").over(w))
+            .withColumn("previous_total", F.lag("total").over(w))
+            .withColumn("change", F.col("total") - F.col("previous_total")))
+
+
+def spend_month_over_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly debit spend per category against the previous month with data."""
+    return month_over_month(month_category_totals(_txns(spark, tables)))
+
+
 # Jobs over a folder of tables -------------------------------------------
 
 def _txns(spark, tables):
@@ -156,3 +172,11 @@ SELECT user_id, CAST(date_trunc('month', d) AS DATE) AS month, category, SUM(amo
 FROM (SELECT *, {_DATE} AS d FROM (SELECT DISTINCT * FROM bank_transactions WHERE transaction_type = 'debit'))
 WHERE d IS NOT NULL GROUP BY 1, 2, 3
 """
+
+MONTH_OVER_MONTH_SQL = f"""
+SELECT user_id, category, month, total,
+       lag(month) OVER w AS previous_month, lag(total) OVER w AS previous_total,
+       total - lag(total) OVER w AS change
+FROM ({MONTH_CATEGORY_TOTALS_SQL}) t
+WINDOW w AS (PARTITION BY user_id, category ORDER BY month)
+"""

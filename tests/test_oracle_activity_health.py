@@ -45,3 +45,10 @@ LOAD_CASES = [
 def test_loads_match_duckdb(spark, data_root, folder, job, sql):
     tables = os.path.join(data_root, folder)
     assert_same_rows(job(spark, tables), duck(tables, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_app_sessions(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    got = activity.app_sessions(spark, tables)
+    assert_same_rows(got, duck(tables, activity.APP_SESSIONS_SQL), columns=got.columns)

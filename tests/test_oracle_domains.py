@@ -45,3 +45,9 @@ def test_place_details_cache_one_row_per_place(spark, data_root):
     assert cache.count() == cache.select("place_id").distinct().count()
     ok = duck(tables, "SELECT COUNT(DISTINCT place_id) AS n FROM place_details WHERE status = 'OK'")
     assert cache.count() == int(ok.n[0])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_month_over_month(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    assert_same_rows(SP.spend_month_over_month(spark, tables), duck(tables, SP.MONTH_OVER_MONTH_SQL))
