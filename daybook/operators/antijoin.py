@@ -22,8 +22,16 @@ def not_in(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
     """
     by = list(by)
     values = right.select(*by, F.col(right_col).alias("_v"))
-    cond = [left[b] == values[b] for b in by] + [left[left_col] == values["_v"]]
-    kept = left.join(values, cond, "left_anti")
+    # A left join to the distinct non-null values, keeping misses, instead of
+    # a plain anti join: Catalyst pushes anti joins below aggregates, which
+    # would make a de-duplicated left side probe with every raw row.
+    probe = (values.filter(F.col("_v").isNotNull()).distinct()
+             .withColumnRenamed("_v", "_probe").withColumn("_hit", F.lit(True)))
+    for b in by:
+        probe = probe.withColumnRenamed(b, f"_by_{b}")
+    cond = [left[b] == probe[f"_by_{b}"] for b in by] + [left[left_col] == probe["_probe"]]
+    kept = (left.join(probe, cond, "left").filter(F.col("_hit").isNull())
+            .drop("_hit", "_probe", *[f"_by_{b}" for b in by]))
     summary = values.groupBy(*by).agg(
         (F.count(F.lit(1)) > 0).alias("_any"),
         F.max(F.col("_v").isNull()).alias("_has_null"))
