@@ -156,9 +156,12 @@ def load_daily(spark: SparkSession, batch: DataFrame, target: str, keys: Sequenc
         raise ValueError(f"unknown mode {mode}")
     rows = batch
     if exists:
-        stored = spark.read.parquet(target).select(*batch.columns)
-        touched = batch.select(MONTH_PARTITION).distinct()
-        rows = stored.join(touched, MONTH_PARTITION, "left_semi").unionByName(batch)
+        # The touched months are a short list (one per calendar month); as a
+        # literal filter they prune the stored table to those partitions.
+        months = [r[0] for r in batch.select(MONTH_PARTITION).distinct().collect()]
+        stored = (spark.read.parquet(target).select(*batch.columns)
+                  .filter(F.col(MONTH_PARTITION).isin(months)))
+        rows = stored.unionByName(batch)
     staging = run_folder(spark, "staging")
     latest_per_key(rows, keys, order).write.parquet(staging)
     staged = spark.read.parquet(staging)

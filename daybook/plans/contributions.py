@@ -34,6 +34,13 @@ def load_calendar(spark: SparkSession, payloads: DataFrame, target: str, mode: s
     return read_daily(spark, target)
 
 
+def calendar_daily(payloads: DataFrame) -> DataFrame:
+    """The rows a full load of ``payloads`` into an empty daily table holds:
+    the latest fetch of each (account, date), computed without writing."""
+    return latest_per_key(calendar_batch(payloads), ["account", "date"], LATEST_FIRST) \
+        .select(*CALENDAR_COLUMNS)
+
+
 def epoch_map_latest(payloads: DataFrame) -> DataFrame:
     """Submission-calendar counts reduced to the latest fetch per (account, date)."""
     rows = P.flatten_epoch_map(payloads).select(
@@ -77,7 +84,7 @@ def contribution_calendar_load(spark: SparkSession, tables: str, target: str | N
 def merge_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Daily activity per user over accounts and both providers."""
     payloads = _payloads(spark, tables)
-    return merged_daily_counts(contribution_calendar_load(spark, tables), epoch_map_latest(payloads))
+    return merged_daily_counts(calendar_daily(payloads), epoch_map_latest(payloads))
 
 
 def capped_contributions(spark: SparkSession, tables: str) -> DataFrame:
@@ -86,10 +93,12 @@ def capped_contributions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def lookback_range(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Next range to load per account for both daily tables."""
+    """Next range to load per account for both daily tables, as they stand
+    after loading every payload."""
     from daybook.plans import traffic
-    calendar = contribution_calendar_load(spark, tables)
-    daily_traffic = traffic.traffic_daily_load(spark, tables)
+    payloads = _payloads(spark, tables)
+    calendar = calendar_daily(payloads)
+    daily_traffic = traffic.traffic_daily(payloads)
     a = lookback_ranges(calendar, "account", "date", CONTRIBUTION_LOOKBACK_DAYS, as_of) \
         .withColumn("source", F.lit("contributions"))
     b = lookback_ranges(daily_traffic, "account", "date", traffic.TRAFFIC_LOOKBACK_DAYS, as_of) \

@@ -28,6 +28,13 @@ def load_traffic(spark: SparkSession, payloads: DataFrame, target: str, mode: st
     return read_daily(spark, target)
 
 
+def traffic_daily(payloads: DataFrame) -> DataFrame:
+    """The rows a full load of ``payloads`` into an empty daily table holds,
+    computed without writing."""
+    from daybook.operators.incremental import latest_per_key
+    return latest_per_key(traffic_batch(payloads), ["account", "date"], LATEST_FIRST).select(*DAILY_COLUMNS)
+
+
 def weighted_running(rows: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Running request average from the newest day backwards, each day's
     summed requests weighted by its number of stored rows."""
@@ -89,7 +96,7 @@ def traffic_range(spark: SparkSession, tables: str) -> DataFrame:
 
 def cache_ratio(spark: SparkSession, tables: str) -> DataFrame:
     """Share of bytes served from cache per account."""
-    return cached_share(traffic_daily_load(spark, tables))
+    return cached_share(traffic_daily(_payloads(spark, tables)))
 
 
 # DuckDB statements over the raw tables, used to test the jobs above.

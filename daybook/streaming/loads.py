@@ -50,18 +50,37 @@ def _run(query_builder, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 
 def stream_append_events(stream: DataFrame, target: str, checkpoint: str,
-                         keys=("device_id", "id"), available_now: bool = True) -> StreamingQuery:
-    """Copy each event into ``target`` once across restarts; copies of an event land once."""
-    keys = list(keys)
+                         keys=("device_id", "id"), available_now: bool = True,
+                         ledger: str | None = None) -> StreamingQuery:
+    """Copy each event into ``target`` once across restarts; copies of an event land once.
+
+    A small ledger keeps the highest id written per device and batch. Rows
+    above their device's mark are new without looking at the target; only
+    rows at or below it (files landing out of order) are checked against the
+    stored keys of their devices. Batch ``N`` writes its own data and ledger
+    folders in overwrite mode, so a replay of ``N`` rewrites them. The ledger
+    defaults to a folder next to ``target`` named ``<target>_ledger``.
+    """
+    entity, key = keys
+    ledger = ledger or f"{target.rstrip('/')}_ledger"
 
     def write_batch(batch: DataFrame, batch_id: int):
         spark = batch.sparkSession
-        rows = batch.dropDuplicates(keys)
-        if _has_data(spark, target):
+        rows = batch.dropDuplicates([entity, key])
+        if _has_data(spark, ledger):
+            marks = (spark.read.parquet(ledger).filter(F.col("batch_id") != batch_id)
+                     .groupBy(entity).agg(F.max("last_row").alias("_mark")))
+            rows = rows.join(marks, entity, "left")
+            fresh = rows.filter(F.col("_mark").isNull() | (F.col(key) > F.col("_mark"))).drop("_mark")
+            older = rows.filter(F.col(key) <= F.col("_mark")).drop("_mark")
             stored = (spark.read.parquet(target).filter(F.col("batch_id") != batch_id)
-                      .select(*keys))
-            rows = rows.join(stored, keys, "left_anti")
-        rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+                      .select(entity, key)
+                      .join(older.select(entity).distinct(), entity, "left_semi"))
+            rows = fresh.unionByName(older.join(stored, [entity, key], "left_anti"))
+        folder = f"{target.rstrip('/')}/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(folder)
+        (spark.read.parquet(folder).groupBy(entity).agg(F.max(key).alias("last_row"))
+         .write.mode("overwrite").parquet(f"{ledger}/batch_id={batch_id}"))
 
     return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
