@@ -154,6 +154,34 @@ def listeners_per_track_month(plays: DataFrame, lg_k: int = 12) -> DataFrame:
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("listeners")))
 
 
+def day_streaks(days: DataFrame, by: str = "user_id", date_col: str = "date") -> DataFrame:
+    """Runs of consecutive days per entity: the longest (the earliest on ties)
+    and the latest run, each with its first and last day.
+
+    Distinct days are numbered per entity; a run is a set of days whose date
+    minus its number is constant (gaps and islands). Windows hold one
+    entity's days, never its raw rows.
+    """
+    w = Window.partitionBy(by).orderBy(date_col)
+    numbered = days.select(by, date_col).distinct().withColumn("_rn", F.row_number().over(w))
+    runs = (numbered.groupBy(by, F.date_sub(date_col, F.col("_rn")).alias("_island"))
+            .agg(F.min(date_col).alias("start"), F.max(date_col).alias("end"),
+                 F.count(F.lit(1)).alias("days")))
+    run = F.struct("days", "start", "end")
+    longest = F.max_by(run, F.struct(F.col("days"), -F.unix_date("start")))
+    latest = F.max_by(run, F.col("end"))
+    return (runs.groupBy(by).agg(longest.alias("l"), latest.alias("r"))
+            .select(by, F.col("l.days").alias("longest_days"), F.col("l.start").alias("longest_start"),
+                    F.col("l.end").alias("longest_end"), F.col("r.days").alias("latest_days"),
+                    F.col("r.start").alias("latest_start"), F.col("r.end").alias("latest_end")))
+
+
+def listening_streaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Longest and latest runs of consecutive listening days per user."""
+    plays = _plays(spark, tables).select("user_id", utc_date("ts").alias("date"))
+    return day_streaks(plays)
+
+
 # Jobs over a folder of tables -------------------------------------------
 
 def _plays(spark, tables):
@@ -391,3 +419,14 @@ def listening_history_load(spark: SparkSession, tables: str, target: str | None
 
 
 ALL_PLAYS_SQL = "SELECT * FROM plays"
+
+LISTENING_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT user_id, {_PDAY} AS date FROM plays),
+n AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY user_id ORDER BY date) AS INTEGER) AS island FROM d),
+r AS (SELECT user_id, MIN(date) AS s, MAX(date) AS e, COUNT(*) AS days FROM n GROUP BY user_id, island),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY days DESC, s) AS k FROM r) WHERE k = 1),
+t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY e DESC) AS k FROM r) WHERE k = 1)
+SELECT l.user_id, l.days AS longest_days, l.s AS longest_start, l.e AS longest_end,
+       t.days AS latest_days, t.s AS latest_start, t.e AS latest_end
+FROM l JOIN t USING (user_id)
+"""

@@ -45,3 +45,18 @@ def test_plays_column_peek(spark, data_root):
     df = L.plays_column_peek(spark, os.path.join(data_root, "sf0.01"))
     assert df.columns == ["ts", "user_id", "track_uri"]
     assert df.count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_listening_streaks(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    assert_same_rows(L.listening_streaks(spark, tables), duck(tables, L.LISTENING_STREAKS_SQL))
+
+
+def test_day_streaks_small(spark):
+    import datetime as dt
+    days = [1, 2, 3, 5, 6, 7, 9]
+    df = spark.createDataFrame([(1, dt.date(2024, 1, d)) for d in days], "user_id long, date date")
+    r = L.day_streaks(df).first()
+    assert (r.longest_days, r.longest_start.day, r.longest_end.day) == (3, 1, 3)
+    assert (r.latest_days, r.latest_start.day, r.latest_end.day) == (1, 9, 9)
