@@ -92,6 +92,13 @@ def capped_contributions(spark: SparkSession, tables: str) -> DataFrame:
     return heat_map_days(merge_daily_counts(spark, tables))
 
 
+def contribution_streaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Longest and latest runs of consecutive days with a positive merged count per user."""
+    from daybook.plans.listening import day_streaks
+    active = merge_daily_counts(spark, tables).filter(F.col("contributions") > 0)
+    return day_streaks(active)
+
+
 def lookback_range(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Next range to load per account for both daily tables, as they stand
     after loading every payload."""
@@ -157,3 +164,14 @@ HEAT_MAP_DAYS_SQL = f"""
 SELECT user_id, date, LEAST(contributions, 5) AS contributions FROM ({MERGED_DAILY_COUNTS_SQL}) m
 WHERE contributions > 0 AND date > DATE '2025-01-01' - INTERVAL 90 DAY
 """
+
+CONTRIBUTION_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT user_id, date FROM ({MERGED_DAILY_COUNTS_SQL}) m WHERE contributions > 0),
+n AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY user_id ORDER BY date) AS INTEGER) AS island FROM d),
+r AS (SELECT user_id, MIN(date) AS s, MAX(date) AS e, COUNT(*) AS days FROM n GROUP BY user_id, island),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY days DESC, s) AS k FROM r) WHERE k = 1),
+t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY e DESC) AS k FROM r) WHERE k = 1)
+SELECT l.user_id, l.days AS longest_days, l.s AS longest_start, l.e AS longest_end,
+       t.days AS latest_days, t.s AS latest_start, t.e AS latest_end
+FROM l JOIN t USING (user_id)
+"""

@@ -115,6 +115,18 @@ def sample_problems(samples: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
+def weekly_summary(daily: DataFrame) -> DataFrame:
+    """Per user and week (starting Monday): step total, mean of the daily
+    resting heart rate, active minutes and the number of days with steps,
+    from the (user_id, metric, date, value) daily table."""
+    metric = F.col("metric")
+    return (daily.groupBy("user_id", F.date_trunc("week", "date").cast("date").alias("week_start"))
+            .agg(F.sum(F.when(metric == "step_count", F.col("value"))).alias("steps"),
+                 F.avg(F.when(metric == "resting_heart_rate", F.col("value"))).alias("resting_hr"),
+                 F.sum(F.when(metric == "exercise_minutes", F.col("value"))).alias("active_minutes"),
+                 F.count(F.when(metric == "step_count", F.lit(1))).alias("days_with_steps")))
+
+
 # Jobs over a folder of tables -------------------------------------------
 
 def _samples(spark, tables):
@@ -169,6 +181,11 @@ def daily_steps_percentiles(spark: SparkSession, tables: str, accuracy: int = 10
             .select("user_id", "days", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
+def weekly_health_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per user and week with steps, resting heart rate and active minutes."""
+    return weekly_summary(daily_rollup(_samples(spark, tables)))
+
+
 def health_daily_rollup(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Write the four daily series and read the table back.
 
@@ -276,3 +293,12 @@ SELECT * FROM (
                  WHEN NOT {_USABLE} THEN 'not_numeric' END AS reason
   FROM health_samples) WHERE reason IS NOT NULL
 """
+
+WEEKLY_SUMMARY_SQL = f"""
+SELECT user_id, CAST(date_trunc('week', date) AS DATE) AS week_start,
+  SUM(value) FILTER (WHERE metric = 'step_count') AS steps,
+  AVG(value) FILTER (WHERE metric = 'resting_heart_rate') AS resting_hr,
+  SUM(value) FILTER (WHERE metric = 'exercise_minutes') AS active_minutes,
+  COUNT(*) FILTER (WHERE metric = 'step_count') AS days_with_steps
+FROM ({DAILY_ROLLUP_SQL}) d GROUP BY 1, 2
+"""

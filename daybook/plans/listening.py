@@ -410,6 +410,12 @@ def load_history_shards(spark: SparkSession, shards: str, target: str) -> int:
     return sink_append(read_declared(spark, shards, PLAY_SCHEMA), target)
 
 
+def read_history_json(spark: SparkSession, glob: str) -> DataFrame:
+    """Listening-history export shards in JSON under the declared play schema."""
+    from daybook.sources.files import scan_json_shards
+    return scan_json_shards(spark, glob, PLAY_SCHEMA, multi_line=False)
+
+
 def listening_history_load(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Load the play export into a fresh play table and read it back."""
     from daybook.session import run_folder

@@ -90,6 +90,23 @@ def spend_month_over_month(spark: SparkSession, tables: str) -> DataFrame:
     return month_over_month(month_category_totals(_txns(spark, tables)))
 
 
+BANK_EXPORT_COLUMNS = ["user_id", "date", "description", "original_description", "amount",
+                       "transaction_type", "category", "account_name", "labels", "notes"]
+
+
+def read_bank_export(spark: SparkSession, path: str) -> DataFrame:
+    """Bank export CSV files (headed, every column read as text, no inference
+    pass) as typed transactions; rows whose date does not parse are left out."""
+    from daybook.sources.files import scan_csv
+    schema = ", ".join(f"`{c}` string" for c in BANK_EXPORT_COLUMNS)
+    raw = scan_csv(spark, path, schema)
+    typed = raw.select(
+        F.col("user_id").try_cast("bigint").alias("user_id"), parse_mdy_date("date").alias("date"),
+        "description", "original_description", F.col("amount").try_cast("decimal(18,2)").alias("amount"),
+        "transaction_type", "category", "account_name", "labels", "notes")
+    return typed.filter(F.col("date").isNotNull())
+
+
 # Jobs over a folder of tables -------------------------------------------
 
 def _txns(spark, tables):

@@ -78,9 +78,11 @@ def sink_typed(df: DataFrame, target: str, schema: StructType, partition_by=None
 
 
 def sink_csv(df: DataFrame, path: str) -> None:
-    """UTF-8 CSV with a header row; quotes are escaped by doubling."""
+    """UTF-8 CSV with a header row; quotes are escaped by doubling and edge
+    spaces are kept."""
     (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
-     .option("escape", '"').csv(path))
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def sink_json_snapshot(df: DataFrame, target: str, key_cols, as_of, fields) -> int:

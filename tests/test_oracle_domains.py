@@ -51,3 +51,11 @@ def test_place_details_cache_one_row_per_place(spark, data_root):
 def test_month_over_month(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     assert_same_rows(SP.spend_month_over_month(spark, tables), duck(tables, SP.MONTH_OVER_MONTH_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_added_health_and_contribution_queries(spark, data_root, folder):
+    from daybook.plans import contributions as C, health as H
+    tables = os.path.join(data_root, folder)
+    assert_same_rows(H.weekly_health_summary(spark, tables), duck(tables, H.WEEKLY_SUMMARY_SQL))
+    assert_same_rows(C.contribution_streaks(spark, tables), duck(tables, C.CONTRIBUTION_STREAKS_SQL))
