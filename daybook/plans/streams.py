@@ -3,7 +3,7 @@ are consumed and then read back from its target."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from daybook.operators.incremental import read_daily
 from daybook.plans import activity, contributions, traffic
@@ -47,7 +47,8 @@ def plays_daily_stream(spark: SparkSession, tables: str, run: str | None = None)
     run = run or run_folder(spark, "plays_stream")
     _await(S.stream_daily_plays(S.file_stream(spark, table_path(tables, "plays")),
                                 f"{run}/target", f"{run}/checkpoint"))
-    return read_daily(spark, f"{run}/target").select("user_id", "date", "plays", "minutes")
+    return read_daily(spark, f"{run}/target").select(
+        "user_id", "date", "plays", (F.col("ms") / F.lit(60000.0)).alias("minutes"))
 
 
 DAILY_PLAYS_SQL = """

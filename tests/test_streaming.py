@@ -81,5 +81,18 @@ def test_play_counts_stream_updates_late_days(spark, data_root, scratch):
         _land(spark, [p], landing)
         S.stream_daily_plays(spark.readStream.schema(plays.schema).parquet(landing), target,
                              ckpt).awaitTermination()
-    got = read_daily(spark, target).select("user_id", "date", "plays", "minutes")
+    got = read_daily(spark, target).select("user_id", "date", "plays",
+                                           (F.col("ms") / 60000.0).alias("minutes"))
     assert_same_rows(got, duck(tables, streams.DAILY_PLAYS_SQL))
+
+
+def test_daily_totals_replay_adds_nothing(spark, scratch):
+    import datetime as dt
+    partial = spark.createDataFrame([(1, dt.date(2024, 1, 1), 2, 100)], "user_id long, date date, plays long, ms long")
+    later = spark.createDataFrame([(1, dt.date(2024, 1, 1), 1, 50), (2, dt.date(2024, 1, 2), 1, 10)],
+                                  "user_id long, date date, plays long, ms long")
+    S.add_daily_totals(spark, partial, f"{scratch}/t", 0)
+    S.add_daily_totals(spark, later, f"{scratch}/t", 1)
+    S.add_daily_totals(spark, later, f"{scratch}/t", 1)     # replay of batch 1
+    got = sorted((r.user_id, r.plays, r.ms) for r in read_daily(spark, f"{scratch}/t").collect())
+    assert got == [(1, 3, 150), (2, 1, 10)]
