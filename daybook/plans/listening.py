@@ -182,6 +182,36 @@ def listening_streaks(spark: SparkSession, tables: str) -> DataFrame:
     return day_streaks(plays)
 
 
+def sessions_of_plays(plays: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
+    """Listening sessions per user and UTC day of the play's end.
+
+    A play starts ``ms_played`` before its end time; a new session starts
+    when a play begins more than ``gap_minutes`` after the previous play of
+    the same user ended. Windows are partitioned by (user, day), so the
+    busiest user is spread over their days; a session past midnight is split.
+    """
+    w = Window.partitionBy("user_id", "date").orderBy("end_us", "start_us")
+    p = plays.select("user_id", utc_date("ts").alias("date"),
+                     F.unix_micros("ts").alias("end_us"),
+                     (F.unix_micros("ts") - F.col("ms_played") * F.lit(1000)).alias("start_us"),
+                     "ms_played", "skipped")
+    gap = F.col("start_us") - F.lag("end_us").over(w)
+    new = (F.lag("end_us").over(w).isNull() | (gap > F.lit(int(gap_minutes * 60_000_000)))).cast("int")
+    numbered = p.withColumn("_new", new).withColumn(
+        "session_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (numbered.groupBy("user_id", "date", "session_no")
+            .agg(F.timestamp_micros(F.min("start_us")).alias("start"),
+                 F.timestamp_micros(F.max("end_us")).alias("end"),
+                 F.count(F.lit(1)).alias("tracks"),
+                 (F.sum("ms_played") / F.lit(60000.0)).alias("minutes"),
+                 F.count(F.when(F.col("skipped"), 1)).alias("skips")))
+
+
+def listening_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Listening sessions per user with tracks, minutes and skips."""
+    return sessions_of_plays(_plays(spark, tables))
+
+
 # Jobs over a folder of tables -------------------------------------------
 
 def _plays(spark, tables):
@@ -436,3 +466,16 @@ SELECT l.user_id, l.days AS longest_days, l.s AS longest_start, l.e AS longest_e
        t.days AS latest_days, t.s AS latest_start, t.e AS latest_end
 FROM l JOIN t USING (user_id)
 """
+
+LISTENING_SESSIONS_SQL = f"""
+WITH p AS (SELECT user_id, {_PDAY} AS date, epoch_us(ts) AS end_us, epoch_us(ts) - ms_played * 1000 AS start_us,
+                  ms_played, skipped FROM plays),
+f AS (SELECT *, CASE WHEN lag(end_us) OVER w IS NULL OR start_us - lag(end_us) OVER w > 1800000000
+                     THEN 1 ELSE 0 END AS is_new
+      FROM p WINDOW w AS (PARTITION BY user_id, date ORDER BY end_us, start_us)),
+n AS (SELECT *, SUM(is_new) OVER (PARTITION BY user_id, date ORDER BY end_us, start_us
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM f)
+SELECT user_id, date, session_no, make_timestamp(MIN(start_us)) AS start, make_timestamp(MAX(end_us)) AS "end",
+       COUNT(*) AS tracks, SUM(ms_played) / 60000.0 AS minutes, COUNT(*) FILTER (WHERE skipped) AS skips
+FROM n GROUP BY 1, 2, 3
+"""

@@ -60,3 +60,10 @@ def test_day_streaks_small(spark):
     r = L.day_streaks(df).first()
     assert (r.longest_days, r.longest_start.day, r.longest_end.day) == (3, 1, 3)
     assert (r.latest_days, r.latest_start.day, r.latest_end.day) == (1, 9, 9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_listening_sessions(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    got = L.listening_sessions(spark, tables)
+    assert_same_rows(got, duck(tables, L.LISTENING_SESSIONS_SQL), columns=got.columns)
