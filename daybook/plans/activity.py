@@ -49,7 +49,7 @@ def app_hours_by_day(events: DataFrame, buckets=WINDOW_BUCKETS, app: str = DEFAU
     kept = (events
             .select("device_id", "id", "user_id", "bucket_id", "timestamp", "duration", "datastr")
             .filter(F.col("bucket_id").isin(list(buckets)) & (F.col("timestamp") >= since_ts))
-            .filter(F.variant_get(json_value("datastr"), "$.app", "string") == F.lit(app)))
+            .filter(F.try_variant_get(json_value("datastr"), "$.app", "string") == F.lit(app)))
     return (distinct_events(kept)
             .groupBy("user_id", utc_date("timestamp").alias("date"))
             .agg((F.sum("duration") / F.lit(3600.0)).alias("hours_coding")))
@@ -125,7 +125,7 @@ def app_sessions_of(events: DataFrame, buckets=WINDOW_BUCKETS, gap_seconds: floa
     midnight is split there. Events whose JSON has no app are skipped.
     """
     from pyspark.sql import Window
-    app = F.variant_get(json_value("datastr"), "$.app", "string")
+    app = F.try_variant_get(json_value("datastr"), "$.app", "string")
     ev = (distinct_events(events.filter(F.col("bucket_id").isin(list(buckets))))
           .select("device_id", "user_id", "id", "timestamp", "duration", app.alias("app"),
                   utc_date("timestamp").alias("date"))
