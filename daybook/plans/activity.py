@@ -94,10 +94,12 @@ def typed_usage_records(raw: DataFrame) -> DataFrame:
 
     ``z_pk`` becomes a bigint so that 10 sorts above 9; each date becomes
     2001-01-01 UTC plus its seconds, null when the text is not a finite number.
+    A key that is not an integer becomes null; such rows cannot be tracked by
+    a key mark, and the load leaves them out.
     """
     return raw.select(
         "device_id",
-        strip_ws("z_pk").cast("bigint").alias("z_pk"),
+        strip_ws("z_pk").try_cast("bigint").alias("z_pk"),
         "zstreamname", "zvaluestring",
         *[epoch_to_timestamp(c).alias(c) for c in USAGE_DATE_COLUMNS])
 
@@ -229,7 +231,8 @@ def load_events(spark: SparkSession, events: DataFrame, target: str, ledger: str
 def load_usage_records(spark: SparkSession, raw: DataFrame, target: str, ledger: str, as_of=None) -> dict:
     """Type raw screen-time rows and append those above each device's key mark."""
     from daybook.operators.incremental import load_above_marks
-    return load_above_marks(spark, typed_usage_records(raw), target, ledger, "device_id", "z_pk", as_of)
+    typed = typed_usage_records(raw).filter(F.col("z_pk").isNotNull())
+    return load_above_marks(spark, typed, target, ledger, "device_id", "z_pk", as_of)
 
 
 def device_events_incremental_load(spark: SparkSession, tables: str, run: str | None = None) -> DataFrame:
