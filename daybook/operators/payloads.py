@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from daybook.functions import json_value, strip_ws, utc_date
+from daybook.functions import json_value, seconds_to_timestamp, strip_ws, utc_date
 
 PAYLOAD_META = ["payload_id", "user_id", "account", "fetched_at"]
 
@@ -70,7 +70,7 @@ def flatten_epoch_map(payloads: DataFrame, tz: str = "UTC") -> DataFrame:
     text = _get(SUBMISSION_CALENDAR, "string")
     docs = docs.select(*PAYLOAD_META, text.alias("cal")).filter(json_value("cal").isNotNull())
     entries = docs.select(*PAYLOAD_META, F.posexplode(F.from_json("cal", "map<string,bigint>")))
-    instant = F.timestamp_seconds(strip_ws("key").try_cast("bigint"))
+    instant = seconds_to_timestamp(strip_ws("key").try_cast("bigint"))
     local = instant if tz.upper() == "UTC" else F.from_utc_timestamp(instant, tz)
     return (entries.select(*PAYLOAD_META, utc_date(local).alias("date"), "pos", "value")
             .filter(F.col("date").isNotNull())
@@ -188,7 +188,7 @@ def flatten_scrobbles(payloads: DataFrame, max_pages: int = 0) -> DataFrame:
         F.col("t.artist").getField("#text").alias("artist"), F.col("t.artist.mbid").alias("artist_mbid"),
         F.col("t.album").getField("#text").alias("album"), F.col("t.album.mbid").alias("album_mbid"),
         F.col("t.name").alias("track"), F.col("t.mbid").alias("track_mbid"),
-        uts.alias("timestamp"), F.timestamp_seconds(strip_ws(uts).try_cast("bigint")).alias("datetime"))
+        uts.alias("timestamp"), seconds_to_timestamp(strip_ws(uts).try_cast("bigint")).alias("datetime"))
 
 
 # Chart kinds: source, kind label and the list inside the document.

@@ -40,7 +40,7 @@ def markers(cat: DataFrame) -> DataFrame:
     """Map-marker rows: '$' per whole price level and a star for a first rating of 4 or more."""
     level = F.col("price_level")
     whole = level.isNotNull() & ~F.isnan(level) & (level > 0) & (level == F.floor(level))
-    price = F.when(whole, F.repeat(F.lit("$"), level.cast("int"))).otherwise(F.lit(""))
+    price = F.coalesce(F.when(whole, F.repeat(F.lit("$"), level.try_cast("int"))), F.lit(""))
     rating = F.col("rating_a")
     starred = F.when(rating.isNull() | F.isnan(rating), F.lit(False)).otherwise(rating >= 4)
     return cat.select(*MARKER_COLUMNS, price.alias("price"), starred.alias("starred"))

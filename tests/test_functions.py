@@ -79,3 +79,12 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date("t")).first()[0] == dt.date(2024, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_out_of_range_epochs_give_null_not_errors(spark):
+    from daybook.functions import seconds_to_timestamp
+    for text in ["1e28", "-5e20", "99999999999999999999"]:
+        assert one(spark, epoch_to_timestamp("x"), text) is None
+    df = spark.createDataFrame([(10 ** 15,), (86400,)], "s long")
+    got = [r[0] for r in df.select(seconds_to_timestamp("s")).collect()]
+    assert got == [None, dt.datetime(1970, 1, 2)]
