@@ -27,13 +27,17 @@ def usable_payloads(payloads: DataFrame, sources: Sequence[str]) -> DataFrame:
     return kept.withColumn("doc", json_value("body")).filter(F.col("doc").isNotNull())
 
 
+def payload_problem() -> Column:
+    """Why a payload cannot load: 'status', 'null_body', 'invalid_json', or null when it loads."""
+    return (F.when(F.col("http_status") != 200, F.lit("status"))
+            .when(F.col("body").isNull(), F.lit("null_body"))
+            .when(json_value("body").isNull(), F.lit("invalid_json")))
+
+
 def payload_problems(payloads: DataFrame) -> DataFrame:
-    """Payloads that cannot load, with the reason: 'status', 'null_body' or 'invalid_json'."""
-    reason = (F.when(F.col("http_status") != 200, F.lit("status"))
-              .when(F.col("body").isNull(), F.lit("null_body"))
-              .when(json_value("body").isNull(), F.lit("invalid_json")))
+    """Payloads that cannot load, with the reason."""
     return (payloads.select("payload_id", "source", "account", "fetched_at", "http_status",
-                            reason.alias("reason"))
+                            payload_problem().alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
 

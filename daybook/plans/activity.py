@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from daybook.functions import epoch_to_timestamp, json_value, strip_ws, utc_date
-from daybook.operators.windows import newest_per_group, period_start, trailing_period
+from daybook.operators.windows import period_start, trailing_period
 from daybook.session import run_folder
 from daybook.tables import read_table
 

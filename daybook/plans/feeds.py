@@ -97,11 +97,8 @@ def payload_quarantine(spark: SparkSession, tables: str, target: str | None = No
     """Write payloads that cannot load to a quarantine table and read it back."""
     target = target or run_folder(spark, "payload_quarantine")
     payloads = _payloads(spark, tables)
-    reason = (F.when(F.col("http_status") != 200, F.lit("status"))
-              .when(F.col("body").isNull(), F.lit("null_body"))
-              .when(P.json_value("body").isNull(), F.lit("invalid_json")))
     rows = payloads.select("payload_id", "source", "account", "fetched_at", "http_status",
-                           reason.alias("reason"))
+                           P.payload_problem().alias("reason"))
     write_quarantine(rows, F.col("reason").isNotNull(), target)
     return spark.read.parquet(target)
 
