@@ -135,10 +135,17 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 4, seed: int = 4
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
+    from pyspark import StorageLevel
+
     features = list(features)
     vec = VectorAssembler(inputCols=features, outputCol="_features").transform(
-        df.select(*[F.col(c).cast("double").alias(c) for c in features]))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features").fit(vec)
+        df.select(*[F.col(c).cast("double").alias(c) for c in features])).select("_features")
+    # Every iteration scans the vectors; keep them (spilling to disk) for the fit only.
+    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features").fit(vec)
+    finally:
+        vec.unpersist()
     centres = sorted([list(map(float, c)) for c in model.clusterCenters()])
     return Clusters(features, centres)
 
