@@ -39,8 +39,9 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 def app_hours_by_day(events: DataFrame, buckets=WINDOW_BUCKETS, app: str = DEFAULT_APP,
-                     since: str = DEFAULT_SINCE) -> DataFrame:
-    """Hours per (user_id, date) in ``app``; an event counts wholly to its UTC start date.
+                     since: str = DEFAULT_SINCE, by=("user_id",)) -> DataFrame:
+    """Hours per entity (the user by default) and date in ``app``; an event
+    counts wholly to its UTC start date.
 
     The bucket and date filters reach the Parquet scan; the JSON test runs on
     the surviving rows only.
@@ -51,7 +52,7 @@ def app_hours_by_day(events: DataFrame, buckets=WINDOW_BUCKETS, app: str = DEFAU
             .filter(F.col("bucket_id").isin(list(buckets)) & (F.col("timestamp") >= since_ts))
             .filter(F.try_variant_get(json_value("datastr"), "$.app", "string") == F.lit(app)))
     return (distinct_events(kept)
-            .groupBy("user_id", utc_date("timestamp").alias("date"))
+            .groupBy(*by, utc_date("timestamp").alias("date"))
             .agg((F.sum("duration") / F.lit(3600.0)).alias("hours_coding")))
 
 
@@ -60,11 +61,11 @@ def active_days_of(daily: DataFrame, as_of=DEFAULT_AS_OF, floor: float = 0.25) -
     return trailing_period(daily, "date", "90 days", as_of).filter(F.col("hours_coding") > floor)
 
 
-def hours_pace_of(daily: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per user: hours in the last 90 days, in the last year and the yearly hours per day."""
+def hours_pace_of(daily: DataFrame, as_of=DEFAULT_AS_OF, by=("user_id",)) -> DataFrame:
+    """Per entity: hours in the last 90 days, in the last year and the yearly hours per day."""
     in_90 = F.col("date") > period_start(as_of, "90 days")
     in_year = F.col("date") > period_start(as_of, "1 year")
-    return (daily.groupBy("user_id")
+    return (daily.groupBy(*by)
             .agg(F.sum(F.when(in_90, F.col("hours_coding"))).alias("total_hours"),
                  F.sum(F.when(in_year, F.col("hours_coding"))).alias("previous_year"))
             .withColumn("daily_need", F.col("previous_year") / F.lit(365.0)))

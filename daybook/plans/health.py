@@ -28,55 +28,61 @@ SAMPLE_COLUMNS = ["user_id", "metric", "source_name", "unit", "startdate", "endd
                   "creationdate", "value"]
 
 
-def steps_by_day(samples: DataFrame) -> DataFrame:
-    """Sum of step counts per (user_id, date); unusable values are skipped."""
+USER = ("user_id",)
+
+
+def steps_by_day(samples: DataFrame, by=USER) -> DataFrame:
+    """Sum of step counts per entity and date; unusable values are skipped."""
     v = parse_number("value", "decimal(38,6)")
     return (samples.filter(F.col("metric") == "step_count")
-            .select("user_id", utc_date("startdate").alias("date"), v.alias("v"))
+            .select(*by, utc_date("startdate").alias("date"), v.alias("v"))
             .filter(F.col("v").isNotNull())
-            .groupBy("user_id", "date")
+            .groupBy(*by, "date")
             .agg(F.sum("v").cast("bigint").alias("steps")))
 
 
-def active_minutes_by_day(samples: DataFrame) -> DataFrame:
-    """Exercise minutes per (user_id, date) as a row count (one row per active minute)."""
+def active_minutes_by_day(samples: DataFrame, by=USER) -> DataFrame:
+    """Exercise minutes per entity and date as a row count (one row per active minute)."""
     return (samples.filter(F.col("metric") == "exercise_minutes")
-            .groupBy("user_id", utc_date("startdate").alias("date"))
+            .groupBy(*by, utc_date("startdate").alias("date"))
             .agg(F.count(F.lit(1)).alias("mins_active")))
 
 
-def mean_by_day(samples: DataFrame, metrics=("resting_heart_rate", "hrv_sdnn")) -> DataFrame:
-    """Mean of usable values per (user_id, metric, date)."""
+def mean_by_day(samples: DataFrame, metrics=("resting_heart_rate", "hrv_sdnn"), by=USER) -> DataFrame:
+    """Mean of usable values per entity, metric and date."""
     v = parse_number("value", "double")
     return (samples.filter(F.col("metric").isin(list(metrics)))
-            .select("user_id", "metric", utc_date("startdate").alias("date"), v.alias("v"))
+            .select(*by, "metric", utc_date("startdate").alias("date"), v.alias("v"))
             .filter(F.col("v").isNotNull())
-            .groupBy("user_id", "metric", "date")
+            .groupBy(*by, "metric", "date")
             .agg(F.avg("v").alias("value")))
 
 
 def rolling_history(daily_mean: DataFrame, as_of=DEFAULT_AS_OF, rows: int = 7,
-                    metric: str = "resting_heart_rate") -> DataFrame:
+                    metric: str = "resting_heart_rate", by=USER) -> DataFrame:
     """Row-frame mean over all history, cut to the last 90 days afterwards."""
-    series = daily_mean.filter(F.col("metric") == metric).select("user_id", "date", "value")
-    rolled = rolling_row_mean(series, ["user_id"], "date", "value", "avg_", rows)
-    return trailing_period(rolled, "date", "90 days", as_of).select("user_id", "date", "avg_")
+    series = daily_mean.filter(F.col("metric") == metric).select(*by, "date", "value")
+    rolled = rolling_row_mean(series, list(by), "date", "value", "avg_", rows)
+    return trailing_period(rolled, "date", "90 days", as_of).select(*by, "date", "avg_")
 
 
-def rolling_recent(daily_steps: DataFrame, as_of=DEFAULT_AS_OF, rows: int = 7) -> DataFrame:
+def rolling_recent(daily_steps: DataFrame, as_of=DEFAULT_AS_OF, rows: int = 7, by=USER) -> DataFrame:
     """Cut to the last 90 days first, then the row-frame mean of steps."""
     recent = trailing_period(daily_steps, "date", "90 days", as_of)
-    return (rolling_row_mean(recent, ["user_id"], "date", "steps", "rolling_weekly_avg", rows)
-            .select("user_id", "date", "rolling_weekly_avg"))
+    return (rolling_row_mean(recent, list(by), "date", "steps", "rolling_weekly_avg", rows)
+            .select(*by, "date", "rolling_weekly_avg"))
 
 
-def reference_lines(daily_steps: DataFrame, rolling_hr: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per user: six-month mean of raw daily steps and mean of the rolling heart rate."""
+def reference_lines(daily_steps: DataFrame, rolling_hr: DataFrame, as_of=DEFAULT_AS_OF, by=USER) -> DataFrame:
+    """Per entity: six-month mean of raw daily steps and mean of the rolling heart rate."""
     recent = F.col("date") > period_start(as_of, "6 months")
-    steps = (daily_steps.groupBy("user_id")
+    steps = (daily_steps.groupBy(*by)
              .agg(F.avg(F.when(recent, F.col("steps").cast("double"))).alias("avg_steps_6m")))
-    hr = rolling_hr.groupBy("user_id").agg(F.avg("avg_").alias("avg_hr"))
-    return steps.join(hr, "user_id", "full")
+    hr = rolling_hr.groupBy(*by).agg(F.avg("avg_").alias("avg_hr"))
+    if not by:
+        # Two one-row aggregates side by side.
+        return steps.join(F.broadcast(hr), F.lit(True), "full")
+    return steps.join(hr, list(by), "full")
 
 
 def band_label(value, bands) -> F.Column:

@@ -35,18 +35,18 @@ def _ts(value: str):
     return F.lit(dt.datetime.fromisoformat(value).replace(tzinfo=dt.timezone.utc)).cast("timestamp")
 
 
-def top_track_each_month(plays: DataFrame) -> DataFrame:
-    """Most played title per user and 'YYYY-MM' month; all tied titles kept."""
-    counts = (plays.groupBy("user_id", F.date_format(utc_date("ts"), "yyyy-MM").alias("month"),
+def top_track_each_month(plays: DataFrame, by=("user_id",)) -> DataFrame:
+    """Most played title per entity and 'YYYY-MM' month; all tied titles kept."""
+    counts = (plays.groupBy(*by, F.date_format(utc_date("ts"), "yyyy-MM").alias("month"),
                             F.col("track_name").alias("song"))
               .agg(F.count(F.lit(1)).alias("plays")))
-    w = Window.partitionBy("user_id", "month").orderBy(F.col("plays").desc())
+    w = Window.partitionBy(*by, "month").orderBy(F.col("plays").desc())
     return counts.withColumn("_r", F.rank().over(w)).filter(F.col("_r") == 1).drop("_r")
 
 
-def play_spans(plays: DataFrame, plays_above: int = 15) -> DataFrame:
-    """First play, last play and count per (user, title, URI) played often."""
-    return (plays.groupBy("user_id", F.col("track_name").alias("song"), "track_uri")
+def play_spans(plays: DataFrame, plays_above: int = 15, by=("user_id",)) -> DataFrame:
+    """First play, last play and count per (entity, title, URI) played often."""
+    return (plays.groupBy(*by, F.col("track_name").alias("song"), "track_uri")
             .agg(F.min("ts").alias("min_"), F.max("ts").alias("max_"),
                  F.count(F.lit(1)).alias("c"))
             .filter(F.col("c") > plays_above))
@@ -117,10 +117,10 @@ def latest_play_epochs(plays: DataFrame, offset: str = "-06:00") -> DataFrame:
     return latest.select("user_id", F.inline(zones))
 
 
-def newest_plays(plays: DataFrame, n: int = 50, until: str = DEFAULT_UNTIL) -> DataFrame:
-    """Newest n plays per user at or before ``until``; repeats are separate plays."""
+def newest_plays(plays: DataFrame, n: int = 50, until: str = DEFAULT_UNTIL, by=("user_id",)) -> DataFrame:
+    """Newest n plays per entity at or before ``until``; repeats are separate plays."""
     recent = plays.filter(F.col("ts") <= _ts(until))
-    return newest_per_group(recent, ["user_id"], [F.col("ts").desc()], n).select(*PLAY_COLUMNS)
+    return newest_per_group(recent, list(by), [F.col("ts").desc()], n).select(*PLAY_COLUMNS)
 
 
 def saved_joined_features(saved: DataFrame, features: DataFrame, how: str = "inner") -> DataFrame:
@@ -131,7 +131,7 @@ def saved_joined_features(saved: DataFrame, features: DataFrame, how: str = "inn
     return j.select(*SAVED_FEATURE_COLUMNS, "track_uri")
 
 
-def taste_profiles(plays: DataFrame, features: DataFrame) -> DataFrame:
+def taste_profiles(plays: DataFrame, features: DataFrame, by=("user_id",)) -> DataFrame:
     """Per user, the play-weighted mean of the seven mood features.
 
     Plays are first counted per (user, URI) so the join with the feature
@@ -139,12 +139,12 @@ def taste_profiles(plays: DataFrame, features: DataFrame) -> DataFrame:
     track then costs one row per listener.
     """
     per_track = (plays.filter(F.col("track_uri").isNotNull())
-                 .groupBy("user_id", "track_uri").agg(F.count(F.lit(1)).alias("n")))
+                 .groupBy(*by, "track_uri").agg(F.count(F.lit(1)).alias("n")))
     f = features.distinct().select("uri", *MOOD_FEATURES)
     j = per_track.join(f, per_track["track_uri"] == f["uri"])
     sums = [F.sum(F.col("n") * F.col(c).cast("double")).alias(c) for c in MOOD_FEATURES]
-    agg = j.groupBy("user_id").agg(F.sum("n").alias("plays"), *sums)
-    return agg.select("user_id", "plays", *[(F.col(c) / F.col("plays")).alias(c) for c in MOOD_FEATURES])
+    agg = j.groupBy(*by).agg(F.sum("n").alias("plays"), *sums)
+    return agg.select(*by, "plays", *[(F.col(c) / F.col("plays")).alias(c) for c in MOOD_FEATURES])
 
 
 def listeners_per_track_month(plays: DataFrame, lg_k: int = 12) -> DataFrame:
@@ -154,7 +154,7 @@ def listeners_per_track_month(plays: DataFrame, lg_k: int = 12) -> DataFrame:
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("listeners")))
 
 
-def day_streaks(days: DataFrame, by: str = "user_id", date_col: str = "date") -> DataFrame:
+def day_streaks(days: DataFrame, by=("user_id",), date_col: str = "date") -> DataFrame:
     """Runs of consecutive days per entity: the longest (the earliest on ties)
     and the latest run, each with its first and last day.
 
@@ -162,16 +162,17 @@ def day_streaks(days: DataFrame, by: str = "user_id", date_col: str = "date") ->
     minus its number is constant (gaps and islands). Windows hold one
     entity's days, never its raw rows.
     """
-    w = Window.partitionBy(by).orderBy(date_col)
-    numbered = days.select(by, date_col).distinct().withColumn("_rn", F.row_number().over(w))
-    runs = (numbered.groupBy(by, F.date_sub(date_col, F.col("_rn")).alias("_island"))
+    by = [by] if isinstance(by, str) else list(by)
+    w = Window.partitionBy(*by).orderBy(date_col)
+    numbered = days.select(*by, date_col).distinct().withColumn("_rn", F.row_number().over(w))
+    runs = (numbered.groupBy(*by, F.date_sub(date_col, F.col("_rn")).alias("_island"))
             .agg(F.min(date_col).alias("start"), F.max(date_col).alias("end"),
                  F.count(F.lit(1)).alias("days")))
     run = F.struct("days", "start", "end")
     longest = F.max_by(run, F.struct(F.col("days"), -F.unix_date("start")))
     latest = F.max_by(run, F.col("end"))
-    return (runs.groupBy(by).agg(longest.alias("l"), latest.alias("r"))
-            .select(by, F.col("l.days").alias("longest_days"), F.col("l.start").alias("longest_start"),
+    return (runs.groupBy(*by).agg(longest.alias("l"), latest.alias("r"))
+            .select(*by, F.col("l.days").alias("longest_days"), F.col("l.start").alias("longest_start"),
                     F.col("l.end").alias("longest_end"), F.col("r.days").alias("latest_days"),
                     F.col("r.start").alias("latest_start"), F.col("r.end").alias("latest_end")))
 

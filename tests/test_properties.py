@@ -37,3 +37,24 @@ def test_rolling_steps_independent_of_partitioning_and_entities(spark, rows, par
         sub = df.filter(df.user_id == u)
         per_user |= {tuple(r) for r in health.rolling_recent(health.steps_by_day(sub)).collect()}
     assert whole == per_user
+
+
+def test_by_entity_and_single_person_forms(spark, data_root):
+    import os
+    from pyspark.sql import functions as F
+    from daybook.plans import activity, listening
+    from daybook.tables import read_table
+    tables = os.path.join(data_root, "odd")
+    samples = read_table(spark, tables, "health_samples")
+    per_user = health.steps_by_day(samples)
+    one_user = per_user.agg(F.min("user_id")).first()[0]
+    alone = health.steps_by_day(samples.filter(F.col("user_id") == one_user), by=())
+    assert alone.columns == ["date", "steps"]
+    assert sorted(alone.collect()) == sorted(per_user.filter(F.col("user_id") == one_user).drop("user_id").collect())
+    lines = health.reference_lines(alone, health.rolling_history(
+        health.mean_by_day(samples.filter(F.col("user_id") == one_user), by=()), by=()), by=())
+    assert lines.count() == 1
+    by_device = activity.app_hours_by_day(read_table(spark, tables, "app_events"), by=("device_id",))
+    assert by_device.columns == ["device_id", "date", "hours_coding"]
+    plays = read_table(spark, tables, "plays")
+    assert listening.top_track_each_month(plays, by=()).columns == ["month", "song", "plays"]
