@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Pages and payloads are large text: keep Arrow batches to Python small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
