@@ -1,7 +1,7 @@
 """Column expressions used across the jobs; all run inside the JVM."""
 
 from daybook.functions.time import (
-    DEVICE_EPOCH_OFFSET, epoch_to_timestamp, month_end, parse_mdy_date, seconds_to_timestamp, utc_date,
+    DEVICE_EPOCH_OFFSET, epoch_to_timestamp, month_end, parse_mdy_date, seconds_to_timestamp, utc_date, utc_instant, utc_timestamp,
     week_ending_monday,
 )
 from daybook.functions.numbers import number_text_problem, parse_number, strip_ws

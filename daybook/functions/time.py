@@ -6,6 +6,8 @@ result does not depend on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, functions as F
 
 from daybook.functions.numbers import strip_ws
@@ -66,3 +68,17 @@ def week_ending_monday(d) -> Column:
 
 def month_end(d) -> Column:
     return F.last_day(_col(d))
+
+
+def utc_instant(value) -> dt.datetime:
+    """An ISO text (``2025-01-01`` or ``2025-01-01 00:00:00``) or datetime as a UTC instant."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+
+
+def utc_timestamp(value) -> Column:
+    """A timestamp literal for a UTC instant given as text or datetime."""
+    return F.lit(utc_instant(value)).cast("timestamp")

@@ -7,11 +7,11 @@ day and app.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from daybook.functions import epoch_to_timestamp, json_value, strip_ws, utc_date
+from daybook.functions import (
+    epoch_to_timestamp, json_value, strip_ws, utc_date, utc_instant, utc_timestamp,
+)
 from daybook.operators.windows import period_start, trailing_period
 from daybook.session import run_folder
 from daybook.tables import read_table
@@ -27,12 +27,6 @@ DEFAULT_UNTIL = "2025-01-01 00:00:00"
 APP_EVENT_COLUMNS = ["id", "device_id", "user_id", "bucket_id", "timestamp", "duration", "datastr"]
 
 
-def _ts_literal(value) -> F.Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value).replace(tzinfo=dt.timezone.utc)
-    return F.lit(value).cast("timestamp")
-
-
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per (device_id, id): re-copied events are identical rows."""
     return events.dropDuplicates(["device_id", "id"])
@@ -46,7 +40,7 @@ def app_hours_by_day(events: DataFrame, buckets=WINDOW_BUCKETS, app: str = DEFAU
     The bucket and date filters reach the Parquet scan; the JSON test runs on
     the surviving rows only.
     """
-    since_ts = _ts_literal(f"{since} 00:00:00")
+    since_ts = utc_timestamp(since)
     kept = (events
             .select("device_id", "id", "user_id", "bucket_id", "timestamp", "duration", "datastr")
             .filter(F.col("bucket_id").isin(list(buckets)) & (F.col("timestamp") >= since_ts))
@@ -79,7 +73,7 @@ def latest_events(events: DataFrame, n: int = 50, until=DEFAULT_UNTIL) -> DataFr
     """
     from pyspark.sql import Window
     w = Window.partitionBy("device_id").orderBy(F.col("timestamp").desc(), F.col("id").desc())
-    ranked = (events.filter(F.col("timestamp") <= _ts_literal(until))
+    ranked = (events.filter(F.col("timestamp") <= utc_timestamp(until))
               .withColumn("rank", F.dense_rank().over(w))
               .filter(F.col("rank") <= n))
     return distinct_events(ranked).select(*APP_EVENT_COLUMNS, "rank")
@@ -241,7 +235,7 @@ def device_events_incremental_load(spark: SparkSession, tables: str, run: str |
     from daybook.operators.incremental import read_loaded
     run = run or run_folder(spark, "device_events")
     load_events(spark, read_table(spark, tables, "app_events"), f"{run}/target", f"{run}/ledger",
-                _ts_value(DEFAULT_LOAD_TIME))
+                utc_instant(DEFAULT_LOAD_TIME))
     return read_loaded(spark, f"{run}/target", APP_EVENT_COLUMNS)
 
 
@@ -249,7 +243,7 @@ def device_load_ledger(spark: SparkSession, tables: str, run: str | None = None)
     """The ledger written by one load of all events into an empty target."""
     run = run or run_folder(spark, "device_events")
     load_events(spark, read_table(spark, tables, "app_events"), f"{run}/target", f"{run}/ledger",
-                _ts_value(DEFAULT_LOAD_TIME))
+                utc_instant(DEFAULT_LOAD_TIME))
     return spark.read.parquet(f"{run}/ledger").select(*LEDGER_COLUMNS)
 
 
@@ -258,7 +252,7 @@ def usage_records_typed_load(spark: SparkSession, tables: str, run: str | None =
     from daybook.operators.incremental import read_loaded
     run = run or run_folder(spark, "usage_records")
     load_usage_records(spark, read_table(spark, tables, "usage_records"), f"{run}/target",
-                       f"{run}/ledger", _ts_value(DEFAULT_LOAD_TIME))
+                       f"{run}/ledger", utc_instant(DEFAULT_LOAD_TIME))
     return read_loaded(spark, f"{run}/target", USAGE_COLUMNS)
 
 
@@ -267,10 +261,6 @@ def app_screen_time_daily(spark: SparkSession, tables: str) -> DataFrame:
     return app_seconds_by_day(usage_records_typed_load(spark, tables))
 
 
-def _ts_value(text: str):
-    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
-
-
 DISTINCT_EVENTS_SQL = """
 SELECT DISTINCT id, device_id, user_id, bucket_id, "timestamp", duration, datastr FROM app_events
 """

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from daybook.functions import month_end, utc_date, week_ending_monday
+from daybook.functions import month_end, utc_date, utc_timestamp, week_ending_monday
 from daybook.operators.antijoin import not_in
 from daybook.operators.windows import newest_per_group
 from daybook.tables import read_table
@@ -30,11 +30,6 @@ SAVED_FEATURE_COLUMNS = ["user_id", "track_name", "album_name", "release_date",
 DEFAULT_UNTIL = "2025-01-01 00:00:00"
 
 
-def _ts(value: str):
-    import datetime as dt
-    return F.lit(dt.datetime.fromisoformat(value).replace(tzinfo=dt.timezone.utc)).cast("timestamp")
-
-
 def top_track_each_month(plays: DataFrame, by=("user_id",)) -> DataFrame:
     """Most played title per entity and 'YYYY-MM' month; all tied titles kept."""
     counts = (plays.groupBy(*by, F.date_format(utc_date("ts"), "yyyy-MM").alias("month"),
@@ -119,7 +114,7 @@ def latest_play_epochs(plays: DataFrame, offset: str = "-06:00") -> DataFrame:
 
 def newest_plays(plays: DataFrame, n: int = 50, until: str = DEFAULT_UNTIL, by=("user_id",)) -> DataFrame:
     """Newest n plays per entity at or before ``until``; repeats are separate plays."""
-    recent = plays.filter(F.col("ts") <= _ts(until))
+    recent = plays.filter(F.col("ts") <= utc_timestamp(until))
     return newest_per_group(recent, list(by), [F.col("ts").desc()], n).select(*PLAY_COLUMNS)
 
 
