@@ -38,8 +38,9 @@ def not_in(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
     if by:
         kept = kept.join(summary, by, "left")
     else:
-        # An ungrouped aggregate has exactly one row: broadcasting it is bounded.
-        kept = kept.join(F.broadcast(summary), F.lit(True), "left")
+        # An ungrouped aggregate is one row: read it as two scalar subqueries.
+        kept = (kept.withColumn("_any", summary.select("_any").scalar())
+                .withColumn("_has_null", summary.select("_has_null").scalar()))
     any_right = F.coalesce(F.col("_any"), F.lit(False))
     passes = ~any_right | (F.col(left_col).isNotNull() & ~F.coalesce(F.col("_has_null"), F.lit(False)))
     return kept.filter(passes).drop("_any", "_has_null")

@@ -41,8 +41,8 @@ def app_hours_by_day(events: DataFrame, buckets=WINDOW_BUCKETS, app: str = DEFAU
     the surviving rows only.
     """
     since_ts = utc_timestamp(since)
-    kept = (events
-            .select("device_id", "id", "user_id", "bucket_id", "timestamp", "duration", "datastr")
+    cols = list(dict.fromkeys([*by, "device_id", "id", "bucket_id", "timestamp", "duration", "datastr"]))
+    kept = (events.select(*cols)
             .filter(F.col("bucket_id").isin(list(buckets)) & (F.col("timestamp") >= since_ts))
             .filter(F.try_variant_get(json_value("datastr"), "$.app", "string") == F.lit(app)))
     return (distinct_events(kept)

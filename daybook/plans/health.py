@@ -81,7 +81,7 @@ def reference_lines(daily_steps: DataFrame, rolling_hr: DataFrame, as_of=DEFAULT
     hr = rolling_hr.groupBy(*by).agg(F.avg("avg_").alias("avg_hr"))
     if not by:
         # Two one-row aggregates side by side.
-        return steps.join(F.broadcast(hr), F.lit(True), "full")
+        return steps.withColumn("avg_hr", hr.select("avg_hr").scalar())
     return steps.join(hr, list(by), "full")
 
 
