@@ -54,8 +54,10 @@ CALENDAR_WEEKS_TYPE = "array<struct<contributionDays:array<struct<date:string,co
 def flatten_calendar(payloads: DataFrame) -> DataFrame:
     """Weeks, then days, of contribution calendars: one row per payload and day."""
     docs = usable_payloads(payloads, ["contribution_calendar"])
-    days = F.flatten(F.transform(_get(CALENDAR_WEEKS, CALENDAR_WEEKS_TYPE),
-                                 lambda w: w["contributionDays"]))
+    # A week without its day list must not null out the whole payload's days.
+    weeks = F.filter(F.transform(_get(CALENDAR_WEEKS, CALENDAR_WEEKS_TYPE), lambda w: w["contributionDays"]),
+                     lambda d: d.isNotNull())
+    days = F.flatten(weeks)
     return (docs.select(*PAYLOAD_META, F.explode(days).alias("d"))
             .select(*PAYLOAD_META, F.try_to_date(F.col("d.date"), "yyyy-MM-dd").alias("date"),
                     F.col("d.contributionCount").alias("contributions")))

@@ -154,3 +154,17 @@ def test_batch_keys_sizes(spark):
     assert sorted(r.batch_no for r in got) == [0, 1, 2]
     assert sorted(k for r in got for k in r["keys"]) == sorted(f"k{i:03d}" for i in range(250))
     assert all(list(r["keys"]) == sorted(r["keys"]) for r in got)
+
+
+def test_calendar_week_without_days_keeps_other_days(spark):
+    from daybook.operators.payloads import flatten_calendar
+    body = ('{"data": {"user": {"contributionsCollection": {"contributionCalendar": {"weeks": ['
+            '{"contributionDays": [{"date": "2024-01-01", "contributionCount": 3}]}, {}, '
+            '{"contributionDays": [{"date": "2024-01-08", "contributionCount": 0}]}]}}}}}')
+    rows = [(1, "contribution_calendar", 7, "acct", dt.datetime(2024, 1, 9, tzinfo=UTC), 200, body),
+            (2, "contribution_calendar", 7, "acct", dt.datetime(2024, 1, 9, tzinfo=UTC), 200, body[:40]),
+            (3, "contribution_calendar", 7, "acct", dt.datetime(2024, 1, 9, tzinfo=UTC), 429, None)]
+    df = spark.createDataFrame(rows, "payload_id long, source string, user_id long, account string, "
+                                     "fetched_at timestamp, http_status long, body string")
+    got = sorted((r.payload_id, r.date, r.contributions) for r in flatten_calendar(df).collect())
+    assert got == [(1, dt.date(2024, 1, 1), 3), (1, dt.date(2024, 1, 8), 0)]
