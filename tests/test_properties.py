@@ -58,3 +58,21 @@ def test_by_entity_and_single_person_forms(spark, data_root):
     assert by_device.columns == ["device_id", "date", "hours_coding"]
     plays = read_table(spark, tables, "plays")
     assert listening.top_track_each_month(plays, by=()).columns == ["month", "song", "plays"]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    import os
+    from daybook.plans import activity, contributions, listening
+    tables = os.path.join(data_root, "odd")
+    jobs = [activity.daily_app_hours, listening.plays_per_period, listening.monthly_top_track,
+            contributions.flatten_epoch_map, health.weekly_health_summary]
+    results = {}
+    try:
+        for tz in ("UTC", "Asia/Kolkata", "America/Chicago"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            for job in jobs:
+                results.setdefault(job.__name__, []).append(sorted(map(str, job(spark, tables).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, runs in results.items():
+        assert all(r == runs[0] for r in runs), name
