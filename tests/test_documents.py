@@ -30,6 +30,7 @@ AREA_PAGE = """<html><body><div>3 places</div><ul>
 
 
 def test_html_table_rows(spark):
+    # Page 3 is deliberately broken markup, made up for the test.
     pages = spark.createDataFrame([(1, MATCH_PAGE), (2, "<html><body>429 Too Many</body></html>"),
                                    (3, "<table id='matchlogs_all'><tr><td>broken")],
                                   "page_id long, html string")

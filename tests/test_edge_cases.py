@@ -116,6 +116,7 @@ def test_trailing_period_and_caps(spark):
 
 
 def test_daily_app_hours_counts_whole_event_to_start_date(spark):
+    # Made-up events; the last one carries deliberately truncated JSON.
     rows = [(1, 7, 1, 1, dt.datetime(2024, 3, 1, 23, 30, tzinfo=UTC), 7200.0, '{"app": "Code"}'),
             (1, 7, 1, 1, dt.datetime(2024, 3, 1, 23, 30, tzinfo=UTC), 7200.0, '{"app": "Code"}'),
             (2, 7, 1, 1, dt.datetime(2024, 3, 1, 10, 0, tzinfo=UTC), 3600.0, '{"app": "code"}'),
@@ -157,6 +158,7 @@ def test_batch_keys_sizes(spark):
 
 
 def test_calendar_week_without_days_keeps_other_days(spark):
+    # A made-up calendar reply; payload 2 is the same body deliberately truncated.
     from daybook.operators.payloads import flatten_calendar
     body = ('{"data": {"user": {"contributionsCollection": {"contributionCalendar": {"weeks": ['
             '{"contributionDays": [{"date": "2024-01-01", "contributionCount": 3}]}, {}, '

@@ -60,6 +60,7 @@ def test_number_text(spark):
 
 
 def test_json_value_rejects_truncated_and_trailing_text(spark):
+    # Deliberately broken JSON, made up for the test.
     assert one(spark, json_value("x").isNotNull(), '{"app": "Code"}')
     assert not one(spark, json_value("x").isNotNull(), '{"app": "Co')
     assert not one(spark, json_value("x").isNotNull(), '{"app": "Code"} junk')
