@@ -20,14 +20,17 @@ from daybook.shipping import ship_by_value
 ship_by_value(__name__)
 
 
-def batch_keys(keys: DataFrame, key: str, size: int = 100, shards: int = 64) -> DataFrame:
+def batch_keys(keys: DataFrame, key: str, size: int = 100, shards: int | None = None) -> DataFrame:
     """Pack distinct keys into batches of at most ``size``: ``(batch_no, keys)``.
 
     Every batch but the last is full, so there are ceil(n / size) batches.
-    Keys are hashed into ``shards`` and numbered within each shard; shard
+    Keys are hashed into ``shards`` (by default the shuffle partition count)
+    and numbered within each shard; shard
     offsets come from a window over the per-shard counts (one row per shard),
     so no task ever numbers all keys.
     """
+    if shards is None:
+        shards = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     k = keys.select(F.col(key).alias("k")).filter(F.col("k").isNotNull()).distinct()
     k = k.withColumn("_shard", F.pmod(F.xxhash64("k"), F.lit(shards)))
     k = k.withColumn("_rn", F.row_number().over(Window.partitionBy("_shard").orderBy("k")))
