@@ -50,6 +50,23 @@ def app_hours_by_day(events: DataFrame, buckets=WINDOW_BUCKETS, app: str = DEFAU
             .agg((F.sum("duration") / F.lit(3600.0)).alias("hours_coding")))
 
 
+def app_hours_by_hour_of_week(events: DataFrame, buckets=WINDOW_BUCKETS, app: str = DEFAULT_APP,
+                              since: str = DEFAULT_SINCE, by=("user_id",)) -> DataFrame:
+    """Hours in ``app`` per entity, ISO weekday (1 = Monday) and UTC hour of
+    the event's start, for a week heat map; an event counts wholly to its
+    start hour."""
+    since_ts = utc_timestamp(since)
+    cols = list(dict.fromkeys([*by, "device_id", "id", "bucket_id", "timestamp", "duration", "datastr"]))
+    kept = (events.select(*cols)
+            .filter(F.col("bucket_id").isin(list(buckets)) & (F.col("timestamp") >= since_ts))
+            .filter(F.try_variant_get(json_value("datastr"), "$.app", "string") == F.lit(app)))
+    micros_of_day = F.pmod(F.unix_micros("timestamp"), F.lit(86_400_000_000))
+    hour = F.floor(micros_of_day / F.lit(3_600_000_000)).cast("int")
+    weekday = (F.pmod(F.dayofweek(utc_date("timestamp")) + 5, F.lit(7)) + 1).cast("int")
+    return (distinct_events(kept).groupBy(*by, weekday.alias("weekday"), hour.alias("hour"))
+            .agg((F.sum("duration") / F.lit(3600.0)).alias("hours")))
+
+
 def active_days_of(daily: DataFrame, as_of=DEFAULT_AS_OF, floor: float = 0.25) -> DataFrame:
     """Days in the trailing 90 with more than ``floor`` hours."""
     return trailing_period(daily, "date", "90 days", as_of).filter(F.col("hours_coding") > floor)
@@ -166,6 +183,11 @@ def hours_pace(spark: SparkSession, tables: str) -> DataFrame:
     return hours_pace_of(daily_app_hours(spark, tables))
 
 
+def app_hour_heat_map(spark: SparkSession, tables: str) -> DataFrame:
+    """Coding hours per user by weekday and hour of day since 2023."""
+    return app_hours_by_hour_of_week(read_table(spark, tables, "app_events"))
+
+
 def latest_device_events(spark: SparkSession, tables: str) -> DataFrame:
     """Newest 50 events per device up to the cut-off."""
     return latest_events(read_table(spark, tables, "app_events"))
@@ -313,3 +335,15 @@ SELECT device_id, date, session_no, ANY_VALUE(user_id) AS user_id, ANY_VALUE(app
        SUM(duration) AS seconds
 FROM n GROUP BY device_id, date, session_no
 """
+
+APP_HOUR_HEAT_MAP_SQL = """
+WITH kept AS (
+  SELECT DISTINCT device_id, id, user_id, "timestamp", duration
+  FROM app_events
+  WHERE bucket_id IN (1, 5, 6, 7, 9, 10, 15, 16) AND json_valid(datastr)
+    AND json_extract_string(datastr, '$.app') = 'Code'
+    AND CAST(("timestamp" AT TIME ZONE 'UTC') AS DATE) >= DATE '2023-01-01')
+SELECT user_id, CAST(isodow(("timestamp" AT TIME ZONE 'UTC')) AS INTEGER) AS weekday,
+       CAST(hour(("timestamp" AT TIME ZONE 'UTC')) AS INTEGER) AS hour, SUM(duration) / 3600.0 AS hours
+FROM kept GROUP BY 1, 2, 3
+"""

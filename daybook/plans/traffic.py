@@ -62,6 +62,22 @@ def cached_share(daily: DataFrame) -> DataFrame:
                      F.nullif(F.sum("bytes"), F.lit(0)).cast("double")).alias("cached_fraction"))
 
 
+def country_shares(payloads: DataFrame, as_of=DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """Share of each country in an account's requests over the trailing days,
+    counting each day once from its latest fetch."""
+    winners = (P.flatten_traffic(payloads)
+               .groupBy("account", "date")
+               .agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id")))
+    rows = (P.flatten_traffic_breakdowns(payloads).filter(F.col("dimension") == "country")
+            .join(winners, ["payload_id", "account", "date"], "left_semi"))
+    recent = trailing_period(rows, "date", f"{days} days", as_of)
+    per_country = recent.groupBy("account", F.col("key").alias("country")).agg(
+        F.sum("requests").alias("requests"))
+    total = F.sum("requests").over(Window.partitionBy("account"))
+    return per_country.withColumn("share", F.try_divide(F.col("requests").cast("double"),
+                                                        F.nullif(total, F.lit(0)).cast("double")))
+
+
 # Jobs over a folder of tables -------------------------------------------
 
 def _payloads(spark, tables):
@@ -94,6 +110,11 @@ def traffic_range(spark: SparkSession, tables: str) -> DataFrame:
     return request_range(P.flatten_traffic(_payloads(spark, tables)))
 
 
+def traffic_country_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests per country and their share per account over the last 90 days."""
+    return country_shares(_payloads(spark, tables))
+
+
 def cache_ratio(spark: SparkSession, tables: str) -> DataFrame:
     """Share of bytes served from cache per account."""
     return cached_share(traffic_daily(_payloads(spark, tables)))
@@ -146,3 +167,22 @@ CACHED_SHARE_SQL = f"""
 SELECT account, CAST(SUM(cached_bytes) AS DOUBLE) / NULLIF(SUM(bytes), 0) AS cached_fraction
 FROM ({TRAFFIC_LOAD_SQL}) t GROUP BY 1
 """
+
+COUNTRY_SHARES_SQL = """
+WITH docs AS (SELECT payload_id, account, fetched_at, body FROM landed_payloads
+              WHERE source = 'traffic_daily' AND http_status = 200 AND json_valid(body)),
+g AS (SELECT payload_id, account, fetched_at,
+             unnest(CAST(json_extract(body, '$.data.viewer.accounts[0].httpRequests1dGroups') AS JSON[])) AS g
+      FROM docs),
+d AS (SELECT payload_id, account, fetched_at, CAST(json_extract_string(g, '$.dimensions.date') AS DATE) AS date,
+             json_extract(g, '$.sum.countryMap') AS cm FROM g),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account, date ORDER BY fetched_at DESC, payload_id DESC) AS rn
+                     FROM d) WHERE rn = 1),
+c AS (SELECT account, date, unnest(CAST(cm AS JSON[])) AS e FROM w
+      WHERE cm IS NOT NULL AND date > DATE '2025-01-01' - INTERVAL 90 DAY),
+s AS (SELECT account, json_extract_string(e, '$.clientCountryName') AS country,
+             SUM(CAST(json_extract(e, '$.requests') AS BIGINT)) AS requests FROM c GROUP BY 1, 2)
+SELECT account, country, requests,
+       CAST(requests AS DOUBLE) / NULLIF(SUM(requests) OVER (PARTITION BY account), 0) AS share
+FROM s
+"""

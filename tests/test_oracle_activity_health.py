@@ -52,3 +52,9 @@ def test_app_sessions(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     got = activity.app_sessions(spark, tables)
     assert_same_rows(got, duck(tables, activity.APP_SESSIONS_SQL), columns=got.columns)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_app_hour_heat_map(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    assert_same_rows(activity.app_hour_heat_map(spark, tables), duck(tables, activity.APP_HOUR_HEAT_MAP_SQL))

@@ -39,3 +39,9 @@ def test_scrobble_history_keys(spark, data_root):
     got = FD.scrobble_history_load(spark, tables)
     cols = ["user_id", "datetime", "artist", "track", "album"]
     assert_same_rows(got.select(*cols), duck(tables, FD.SCROBBLE_HISTORY_SQL), cols)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_traffic_country_share(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    assert_same_rows(T.traffic_country_share(spark, tables), duck(tables, T.COUNTRY_SHARES_SQL))
