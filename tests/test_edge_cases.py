@@ -170,3 +170,17 @@ def test_calendar_week_without_days_keeps_other_days(spark):
                                      "fetched_at timestamp, http_status long, body string")
     got = sorted((r.payload_id, r.date, r.contributions) for r in flatten_calendar(df).collect())
     assert got == [(1, dt.date(2024, 1, 1), 3), (1, dt.date(2024, 1, 8), 0)]
+
+
+def test_epoch_map_dates_in_a_zone_and_last_entry_wins(spark):
+    from daybook.operators.payloads import flatten_epoch_map
+    # A made-up submission calendar: two entries on one UTC date, the later one in the text wins.
+    cal = '{\\"1700000000\\": 4, \\"1699990000\\": 9, \\"1700040000\\": 1}'
+    body = '{"data": {"matchedUser": {"submissionCalendar": "' + cal + '"}}}'
+    df = spark.createDataFrame([(1, "submission_calendar", 7, "a", dt.datetime(2024, 1, 1, tzinfo=UTC), 200, body)],
+                               "payload_id long, source string, user_id long, account string, "
+                               "fetched_at timestamp, http_status long, body string")
+    utc = sorted((r.date, r["count"]) for r in flatten_epoch_map(df).collect())
+    assert utc == [(dt.date(2023, 11, 14), 9), (dt.date(2023, 11, 15), 1)]
+    ist = sorted((r.date, r["count"]) for r in flatten_epoch_map(df, tz="Asia/Kolkata").collect())
+    assert ist == [(dt.date(2023, 11, 15), 1)]
