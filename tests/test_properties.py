@@ -76,3 +76,62 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     for name, runs in results.items():
         assert all(r == runs[0] for r in runs), name
+
+
+values = st.lists(st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d"])), max_size=6)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(left=values, right=values)
+def test_not_in_matches_sql_three_valued_logic(spark, left, right):
+    from daybook.operators.antijoin import not_in
+    l_df = spark.createDataFrame([(v,) for v in left], "k string")
+    r_df = spark.createDataFrame([(v,) for v in right], "k string")
+    got = sorted((r.k for r in not_in(l_df, r_df, "k", "k").collect()), key=str)
+
+    def passes(v):
+        if not right:
+            return True
+        if v is None or None in right:
+            return False
+        return v not in right
+    assert got == sorted((v for v in left if passes(v)), key=str)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(n=st.integers(0, 260), size=st.integers(1, 120), shards=st.integers(1, 9))
+def test_batch_keys_pack_any_count(spark, n, size, shards):
+    import math
+    from daybook.operators.enrich import batch_keys
+    keys = spark.createDataFrame([(f"k{i}",) for i in range(n)], "k string")
+    got = batch_keys(keys, "k", size, shards).collect()
+    assert len(got) == math.ceil(n / size)
+    assert sorted(r.batch_no for r in got) == list(range(len(got)))
+    assert sorted(k for r in got for k in r["keys"]) == sorted(f"k{i}" for i in range(n))
+    assert all(len(r["keys"]) == size for r in got if r.batch_no < len(got) - 1)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["x", "y"]), st.integers(0, 3), st.integers(0, 9),
+                               st.integers(0, 5)), min_size=1, max_size=12),
+       cuts=st.lists(st.integers(0, 12), max_size=2), order=st.permutations(range(3)))
+def test_daily_loads_in_any_order_keep_latest_fetch(spark, tmp_path_factory, rows, cuts, order):
+    from daybook.operators.incremental import load_daily, read_daily
+    base = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    data = [(acct, dt.date(2024, 1, 1) + dt.timedelta(days=30 * d), value, base + dt.timedelta(hours=fetch), i)
+            for i, (acct, d, value, fetch) in enumerate(rows)]
+    bounds = sorted(set([0, len(data)] + [min(c, len(data)) for c in cuts]))
+    parts = [data[a:b] for a, b in zip(bounds, bounds[1:])]
+    target = str(tmp_path_factory.mktemp("daily"))
+    schema = "account string, date date, v long, fetched_at timestamp, payload_id long"
+    for i in order:
+        if i < len(parts) and parts[i]:
+            load_daily(spark, spark.createDataFrame(parts[i], schema), target,
+                       ["account", "date"], ["fetched_at", "payload_id"], "account")
+    got = sorted((r.account, r.date, r.v) for r in read_daily(spark, target).collect())
+    best = {}
+    for acct, day, value, fetched, pid in data:
+        key = (acct, day)
+        if key not in best or (fetched, pid) > best[key][1]:
+            best[key] = (value, (fetched, pid))
+    assert got == sorted((k[0], k[1], v[0]) for k, v in best.items())
