@@ -112,6 +112,15 @@ def read_loaded(spark: SparkSession, target: str, columns: Sequence[str]) -> Dat
 MONTH_PARTITION = "month_partition"
 
 
+def period_partition(date_col: str, grain: str) -> "F.Column":
+    """The partition value of a row: its month (default) or its day."""
+    if grain == "month":
+        return F.trunc(date_col, "month")
+    if grain == "day":
+        return F.col(date_col)
+    raise ValueError(f"unknown partition grain {grain}")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (later fetch wins,
     ties to the larger id). ``max_by`` keeps it a partial-then-final aggregate."""
@@ -130,11 +139,12 @@ def lookback_ranges(stored: DataFrame, entity: str, date_col: str, days: int, as
 
 def load_daily(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str],
                order: Sequence[str], entity: str, date_col: str = "date", mode: str = "replace",
-               lookback_days: int | None = None, as_of=None) -> int:
+               lookback_days: int | None = None, as_of=None, grain: str = "month") -> int:
     """Load daily rows into a table partitioned by month of ``date_col``.
 
     Month partitions keep the file count low (one folder per month, not per
-    day) while a load still rewrites only the months it touches.
+    day) while a load still rewrites only the months it touches; ``grain='day'``
+    gives one folder per day instead. A table keeps the grain it was created with.
 
     ``replace`` (default) keeps, per key, the row of the latest fetch, so a
     re-fetched day revises the stored value and other entities' rows on the
@@ -148,7 +158,7 @@ def load_daily(spark: SparkSession, batch: DataFrame, target: str, keys: Sequenc
         bad = ranges.filter(~F.col("valid")).join(batch.select(entity).distinct(), entity, "left_semi")
         if bad.limit(1).count():
             raise ValueError("load range starts after its end for some entities")
-    batch = batch.withColumn(MONTH_PARTITION, F.trunc(date_col, "month"))
+    batch = batch.withColumn(MONTH_PARTITION, period_partition(date_col, grain))
     if mode == "append":
         batch.write.mode("append").partitionBy(MONTH_PARTITION).parquet(target)
         return -1

@@ -192,18 +192,21 @@ def weekly_health_summary(spark: SparkSession, tables: str) -> DataFrame:
     return weekly_summary(daily_rollup(_samples(spark, tables)))
 
 
-def health_daily_rollup(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+def health_daily_rollup(spark: SparkSession, tables: str, target: str | None = None,
+                        grain: str = "month") -> DataFrame:
     """Write the four daily series and read the table back.
 
-    The table is partitioned by the month of ``date``; a rerun merges by
-    (user_id, metric, date) and rewrites only the months it touches, so the
-    days it covers are replaced, never duplicated, and other days stay.
+    The table is partitioned by the month of ``date`` (``grain='day'`` for one
+    folder per day); a rerun merges by (user_id, metric, date) and rewrites
+    only the partitions it touches, so the days it covers are replaced, never
+    duplicated, and other days stay.
     """
     import datetime as dt
     target = target or run_folder(spark, "health_daily")
     rows = daily_rollup(_samples(spark, tables)).withColumn(
         "loaded_at", F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
-    load_daily(spark, rows, target, ["user_id", "metric", "date"], ["loaded_at"], entity="user_id")
+    load_daily(spark, rows, target, ["user_id", "metric", "date"], ["loaded_at"], entity="user_id",
+               grain=grain)
     return read_daily(spark, target).select("user_id", "metric", "date", "value")
 
 

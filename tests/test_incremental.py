@@ -81,3 +81,16 @@ def test_daily_rejects_range_starting_after_end(spark, scratch):
     with pytest.raises(ValueError):
         load_daily(spark, df, f"{scratch}/t", ["account", "date"], ["fetched_at", "payload_id"], "account",
                    lookback_days=30, as_of="2025-01-01")
+
+
+def test_daily_rollup_by_day_partitions_and_rerun_replaces(spark, data_root, scratch):
+    import glob
+    from daybook.plans import health
+    tables = os.path.join(data_root, "odd")
+    target = f"{scratch}/rollup"
+    first = health.health_daily_rollup(spark, tables, target=target, grain="day")
+    n = first.count()
+    again = health.health_daily_rollup(spark, tables, target=target, grain="day")
+    assert again.count() == n
+    folders = glob.glob(f"{target}/month_partition=*")
+    assert len(folders) == again.select("date").distinct().count()
