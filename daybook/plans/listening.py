@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from daybook.functions import month_end, utc_date, utc_timestamp, week_ending_monday
 from daybook.operators.antijoin import not_in
+from daybook.operators.skew import skew_split_join
 from daybook.operators.windows import newest_per_group
 from daybook.tables import read_table
 
@@ -120,9 +121,11 @@ def newest_plays(plays: DataFrame, n: int = 50, until: str = DEFAULT_UNTIL, by=(
 
 def saved_joined_features(saved: DataFrame, features: DataFrame, how: str = "inner") -> DataFrame:
     """Saved tracks with their audio features by exact URI."""
-    f = features.select("uri", "danceability", "energy", "key", "loudness", "mode", "speechiness",
-                        "acousticness", "instrumentalness", "liveness", "valence", "tempo")
-    j = saved.join(f, saved["track_uri"] == f["uri"], how)
+    f = features.select(F.col("uri").alias("track_uri"), "danceability", "energy", "key", "loudness",
+                        "mode", "speechiness", "acousticness", "instrumentalness", "liveness", "valence",
+                        "tempo")
+    # A track saved by a large share of users joins map-side instead of in one task.
+    j = skew_split_join(saved, f, ["track_uri"], how)
     return j.select(*SAVED_FEATURE_COLUMNS, "track_uri")
 
 
@@ -135,8 +138,8 @@ def taste_profiles(plays: DataFrame, features: DataFrame, by=("user_id",)) -> Da
     """
     per_track = (plays.filter(F.col("track_uri").isNotNull())
                  .groupBy(*by, "track_uri").agg(F.count(F.lit(1)).alias("n")))
-    f = features.distinct().select("uri", *MOOD_FEATURES)
-    j = per_track.join(f, per_track["track_uri"] == f["uri"])
+    f = features.distinct().select(F.col("uri").alias("track_uri"), *MOOD_FEATURES)
+    j = skew_split_join(per_track, f, ["track_uri"])
     sums = [F.sum(F.col("n") * F.col(c).cast("double")).alias(c) for c in MOOD_FEATURES]
     agg = j.groupBy(*by).agg(F.sum("n").alias("plays"), *sums)
     return agg.select(*by, "plays", *[(F.col(c) / F.col("plays")).alias(c) for c in MOOD_FEATURES])

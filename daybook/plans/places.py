@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from daybook.functions import clean_tags
+from daybook.operators.skew import skew_split_join
 from daybook.operators.documents import html_place_labels as place_labels
 from daybook.sources.sinks import sink_csv
 from daybook.session import run_folder
@@ -31,9 +32,10 @@ def successful_details(details: DataFrame) -> DataFrame:
 
 def catalog(saved: DataFrame, details: DataFrame) -> DataFrame:
     """Saved places joined to their details by exact name."""
-    d = successful_details(details)
-    j = saved.join(d, saved["place"] == d["query_name"], "inner")
-    return j.select(*[saved[c] if c in saved.columns else d[c] for c in CATALOG_COLUMNS])
+    d = (successful_details(details).drop("status", "icon", "url")
+         .withColumnRenamed("query_name", "place"))
+    # A place saved by a large share of users joins map-side instead of in one task.
+    return skew_split_join(saved, d, ["place"]).select(*CATALOG_COLUMNS)
 
 
 def markers(cat: DataFrame) -> DataFrame:
