@@ -66,13 +66,13 @@ def rows_above_marks(source: DataFrame, marks: DataFrame | None, entity: str, ke
     """Source rows whose key is strictly above their entity's mark; an entity
     without a mark loads all its rows. Copies of one (entity, key) land once.
 
-    The marks table has one row per entity; Spark broadcasts it when its
-    measured size is under the broadcast threshold and otherwise runs a
-    sort-merge join whose hot entity AQE splits.
+    The marks table has one row per entity; an entity holding a large share
+    of the source rows joins its mark map-side (see ``skew_split_join``).
     """
+    from daybook.operators.skew import skew_split_join
     rows = source
     if marks is not None:
-        rows = (source.join(marks, entity, "left")
+        rows = (skew_split_join(source, marks, [entity], "left")
                 .filter(F.col("_mark").isNull() | (F.col(key) > F.col("_mark")))
                 .drop("_mark"))
     return rows.dropDuplicates([entity, key])
