@@ -36,9 +36,10 @@ def not_in(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
         (F.count(F.lit(1)) > 0).alias("_any"),
         F.max(F.col("_v").isNull()).alias("_has_null"))
     if by:
-        # One summary row per group; a group holding many left rows joins map-side.
-        from daybook.operators.skew import skew_split_join
-        kept = skew_split_join(kept, summary, by, "left")
+        # One summary row per group. The left side is usually derived (an
+        # aggregate), so a hot group is left to AQE's runtime skew split rather
+        # than found by recomputing the left side.
+        kept = kept.join(summary, by, "left")
     else:
         # An ungrouped aggregate is one row: read it as two scalar subqueries.
         kept = (kept.withColumn("_any", summary.select("_any").scalar())

@@ -8,6 +8,11 @@ the hot rows join map-side with no shuffle while the rest takes the ordinary
 join. When the hot part of the other side is too large to broadcast, the join
 is left to Spark, whose adaptive execution splits skewed partitions at
 runtime.
+
+Finding the hot keys costs one aggregate over the left side, so this fits
+joins whose left side is a table scan; a left side that is itself an
+expensive aggregate would be computed twice, and there AQE's runtime split
+is the better tool.
 """
 
 from __future__ import annotations

@@ -139,7 +139,9 @@ def taste_profiles(plays: DataFrame, features: DataFrame, by=("user_id",)) -> Da
     per_track = (plays.filter(F.col("track_uri").isNotNull())
                  .groupBy(*by, "track_uri").agg(F.count(F.lit(1)).alias("n")))
     f = features.distinct().select(F.col("uri").alias("track_uri"), *MOOD_FEATURES)
-    j = skew_split_join(per_track, f, ["track_uri"])
+    # per_track is derived from all plays; finding hot tracks up front would
+    # recompute it, so their skew is left to AQE's runtime split.
+    j = per_track.join(f, ["track_uri"])
     sums = [F.sum(F.col("n") * F.col(c).cast("double")).alias(c) for c in MOOD_FEATURES]
     agg = j.groupBy(*by).agg(F.sum("n").alias("plays"), *sums)
     return agg.select(*by, "plays", *[(F.col(c) / F.col("plays")).alias(c) for c in MOOD_FEATURES])
