@@ -72,7 +72,7 @@ def rows_above_marks(source: DataFrame, marks: DataFrame | None, entity: str, ke
     from daybook.operators.skew import skew_split_join
     rows = source
     if marks is not None:
-        rows = (skew_split_join(source, marks, [entity], "left")
+        rows = (skew_split_join(source, marks, [entity], "left", detect_on=source.select(entity))
                 .filter(F.col("_mark").isNull() | (F.col(key) > F.col("_mark")))
                 .drop("_mark"))
     return rows.dropDuplicates([entity, key])

@@ -36,16 +36,18 @@ def hot_keys(df: DataFrame, keys: Sequence[str], share: float = 0.05, max_keys:
 
 def skew_split_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
                     share: float = 0.05, max_keys: int = 1000,
-                    max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                    max_broadcast_rows: int = 1_000_000, detect_on: DataFrame | None = None) -> DataFrame:
     """``left.join(right, keys, how)`` with the hot keys of ``left`` joined map-side.
 
     ``how`` must keep the left side's rows intact ("inner" or "left"); both
-    sides name the keys alike.
+    sides name the keys alike. ``detect_on`` counts keys on a cheaper frame
+    with the same key distribution (for example the raw rows ``left`` was
+    de-duplicated from).
     """
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins split by left-side keys")
     keys = list(keys)
-    hot = hot_keys(left, keys, share, max_keys)
+    hot = hot_keys(left if detect_on is None else detect_on, keys, share, max_keys)
     if not hot:
         return left.join(right, keys, how)
     spark = left.sparkSession

@@ -71,7 +71,7 @@ def stream_append_events(stream: DataFrame, target: str, checkpoint: str,
         if _has_data(spark, ledger):
             marks = (spark.read.parquet(ledger).filter(F.col("batch_id") != batch_id)
                      .groupBy(entity).agg(F.max("last_row").alias("_mark")))
-            rows = skew_split_join(rows, marks, [entity], "left")
+            rows = skew_split_join(rows, marks, [entity], "left", detect_on=batch.select(entity))
             fresh = rows.filter(F.col("_mark").isNull() | (F.col(key) > F.col("_mark"))).drop("_mark")
             older = rows.filter(F.col(key) <= F.col("_mark")).drop("_mark")
             stored = (spark.read.parquet(target).filter(F.col("batch_id") != batch_id)
