@@ -418,14 +418,15 @@ def settings_values(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def known_value_scan(docs: DataFrame, settings: DataFrame, id_col: str = "doc_id",
-                     text_col: str = "text", max_values: int = 200_000) -> DataFrame:
+                     text_col: str = "text", max_values: int = 200_000, regex: bool = False) -> DataFrame:
     """Lines of the documents that contain any setting value, literally.
 
     Every document is split into lines natively; the values are matched with
     one Aho-Corasick automaton per task. The value list is collected only
     after its size is checked; a longer list is scanned in chunks of
     ``max_values`` whose matches are unioned. Output names the setting, never
-    its value: (doc_id, line_no, name).
+    its value: (doc_id, line_no, name). With ``regex=True`` each value is a
+    regular expression searched in the line instead (invalid ones are skipped).
     """
     n = settings.count()
     pairs = settings.select("name", "value").orderBy("name", "value")
@@ -435,16 +436,32 @@ def known_value_scan(docs: DataFrame, settings: DataFrame, id_col: str = "doc_id
     for c in range(chunks):
         part = pairs.offset(c * max_values).limit(max_values).collect() if chunks > 1 else pairs.collect()
         values = [(r["name"], r["value"]) for r in part]
-        found = _scan_lines(lines, values, id_col)
+        found = _scan_lines(lines, values, id_col, regex)
         out = found if out is None else out.unionByName(found)
     return out.distinct()
 
 
-def _scan_lines(lines: DataFrame, values: list[tuple[str, str]], id_col: str) -> DataFrame:
+def _scan_lines(lines: DataFrame, values: list[tuple[str, str]], id_col: str, regex: bool = False) -> DataFrame:
     spark = lines.sparkSession
     shared = spark.sparkContext.broadcast(values)
     schema = f"{id_col} {dict(lines.dtypes)[id_col]}, line_no int, name string"
 
+    def scan_patterns(batches):
+        import re
+        patterns = []
+        for name, value in shared.value:
+            try:
+                patterns.append((name, re.compile(value)))
+            except re.error:
+                continue
+        for pdf in batches:
+            out = []
+            for doc, no, line in zip(pdf[id_col], pdf["line_no"], pdf["line"]):
+                if line:
+                    names = {name for name, p in patterns if p.search(line)}
+                    out.extend((doc, no, nm) for nm in names)
+            yield pd.DataFrame(out, columns=[id_col, "line_no", "name"])
+
     def scan(batches):
         import ahocorasick
         auto = ahocorasick.Automaton()
@@ -467,4 +484,4 @@ def _scan_lines(lines: DataFrame, values: list[tuple[str, str]], id_col: str) ->
                     out.extend((doc, no, nm) for nm in names)
             yield pd.DataFrame(out, columns=[id_col, "line_no", "name"])
 
-    return lines.mapInPandas(scan, schema)
+    return lines.mapInPandas(scan_patterns if regex else scan, schema)

@@ -118,3 +118,12 @@ def test_photo_locations(spark):
     got = sorted(tuple(r) for r in D.photo_locations(files).collect())
     assert got[0][0] == "a.jpg" and np.isclose(got[0][1], -10.5) and np.isclose(got[0][2], -1.01)
     assert got[1] == ("b.jpg", None, None)
+
+
+def test_known_value_scan_regex_mode(spark):
+    # Made-up settings and text for the test.
+    settings = spark.createDataFrame([('ID="ab[0-9]+"',), ('BAD="("',)], "line string")
+    pairs = D.settings_values(settings)
+    docs = spark.createDataFrame([(1, "x ab12 y\nab only\n(")], "doc_id long, text string")
+    assert sorted(tuple(r) for r in D.known_value_scan(docs, pairs, regex=True).collect()) == [(1, 0, "ID")]
+    assert sorted(tuple(r) for r in D.known_value_scan(docs, pairs).collect()) == [(1, 2, "BAD")]
