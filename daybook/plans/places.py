@@ -181,18 +181,26 @@ DETAIL_REPLY_SCHEMA = ("struct<status:string,result:struct<place_id:string,name:
                        "geometry:struct<location:struct<lat:double,lng:double>>>>")
 
 
-def lookup_ids_cached(names: DataFrame, id_cache: DataFrame, candidates: DataFrame,
-                      cache_path: str) -> DataFrame:
+def lookup_ids_cached(names: DataFrame, id_cache: DataFrame, candidates,
+                      cache_path: str, batch_size: int = 100) -> DataFrame:
     """Resolve each saved name missing from the id cache once, keep its first
     candidate id, and append the new (place, place_id) rows to the cache.
 
-    ``candidates`` is the lookup service's answer table ``(name, pos,
-    candidate_id)``; names it cannot resolve stay uncached and are retried on
-    the next run. Returns the rows appended.
+    ``candidates`` is the lookup service: either its answer table ``(name,
+    pos, candidate_id)`` or a callable that answers a list of names with such
+    rows as a pandas frame, called once per batch of ``batch_size`` names.
+    Names it cannot resolve stay uncached and are retried on the next run.
+    Returns the rows appended.
     """
-    from daybook.operators.enrich import resolve_first_candidate, uncached
+    from daybook.operators.enrich import batch_keys, enrich_batched, resolve_first_candidate, uncached
     from daybook.sources.sinks import sink_append
     todo = uncached(names, "place", id_cache, "place")
+    if callable(candidates):
+        replies = enrich_batched(batch_keys(todo, "place", batch_size), candidates,
+                                 "name string, pos int, candidate_id string")
+        staged_replies = cache_path.rstrip("/") + "/_candidates"
+        replies.write.mode("overwrite").parquet(staged_replies)
+        candidates = names.sparkSession.read.parquet(staged_replies)
     resolved = resolve_first_candidate(todo, "place", candidates)
     staged = cache_path.rstrip("/") + "/_new"
     resolved.write.mode("overwrite").parquet(staged)

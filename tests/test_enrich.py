@@ -61,3 +61,17 @@ def test_enrich_batched_calls_once_per_batch_and_drops_empty_replies(spark):
     got = enrich_batched(batches, resolver, "uri string, value double", partitions=3).collect()
     assert len(got) == 125
     assert all(int(r.uri[1:]) % 2 == 0 and r.value == int(r.uri[1:]) for r in got)
+
+
+def test_lookup_ids_with_a_callable_service(spark, scratch):
+    saved = spark.createDataFrame([("Cafe",), ("Bar",), ("Nowhere",)], "place string")
+    cache = spark.createDataFrame([], "place string, place_id string")
+
+    def search(names):
+        # A made-up search service: two candidates for each name it knows.
+        known = {"Cafe": ["c1", "c2"], "Bar": ["b1"]}
+        rows = [(n, i, c) for n in names for i, c in enumerate(known.get(n, []))]
+        return pd.DataFrame(rows, columns=["name", "pos", "candidate_id"]).astype({"pos": "int32"})
+
+    new = places.lookup_ids_cached(saved, cache, search, scratch)
+    assert sorted(tuple(r) for r in new.collect()) == [("Bar", "b1"), ("Cafe", "c1")]
