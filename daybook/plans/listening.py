@@ -101,16 +101,19 @@ def plays_by_period(plays: DataFrame, shift_days: int = 7) -> DataFrame:
             .groupBy("grain", "period", "track_name").agg(F.count(F.lit(1)).alias("plays")))
 
 
-def latest_play_epochs(plays: DataFrame, offset: str = "-06:00") -> DataFrame:
-    """Latest play per user as Unix seconds read in UTC and as a fixed-offset wall clock."""
-    latest = plays.groupBy("user_id").agg(F.max("ts").alias("m"))
+def latest_play_epochs(plays: DataFrame, offsets=("-06:00",), by=("user_id",)) -> DataFrame:
+    """Latest play per entity as Unix seconds read in UTC, and for each fixed
+    offset the epoch of the instant whose wall clock at that offset equals the
+    UTC wall clock (no daylight saving); one row per zone."""
+    latest = plays.groupBy(*by).agg(F.max("ts").alias("m"))
     utc_epoch = F.round(F.unix_micros("m").cast("decimal(20,0)") / F.lit(1_000_000), 0).cast("bigint")
-    sign = -1 if offset.startswith("-") else 1
-    hh, mm = offset.lstrip("+-").split(":")
-    shift = -sign * (int(hh) * 3600 + int(mm) * 60)
-    zones = F.array(F.struct(F.lit("UTC").alias("zone"), utc_epoch.alias("epoch")),
-                    F.struct(F.lit(offset).alias("zone"), (utc_epoch + F.lit(shift)).alias("epoch")))
-    return latest.select("user_id", F.inline(zones))
+    zones = [F.struct(F.lit("UTC").alias("zone"), utc_epoch.alias("epoch"))]
+    for offset in offsets:
+        sign = -1 if offset.startswith("-") else 1
+        hh, mm = offset.lstrip("+-").split(":")
+        shift = -sign * (int(hh) * 3600 + int(mm) * 60)
+        zones.append(F.struct(F.lit(offset).alias("zone"), (utc_epoch + F.lit(shift)).alias("epoch")))
+    return latest.select(*by, F.inline(F.array(*zones)))
 
 
 def newest_plays(plays: DataFrame, n: int = 50, until: str = DEFAULT_UNTIL, by=("user_id",)) -> DataFrame:

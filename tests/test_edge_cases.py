@@ -184,3 +184,9 @@ def test_epoch_map_dates_in_a_zone_and_last_entry_wins(spark):
     assert utc == [(dt.date(2023, 11, 14), 9), (dt.date(2023, 11, 15), 1)]
     ist = sorted((r.date, r["count"]) for r in flatten_epoch_map(df, tz="Asia/Kolkata").collect())
     assert ist == [(dt.date(2023, 11, 15), 1)]
+
+
+def test_latest_epochs_for_several_offsets(spark):
+    rows = [(dt.datetime(2024, 7, 1, 12, tzinfo=UTC), 1, "T", "a", "u")]
+    got = {r.zone: r.epoch for r in listening.latest_play_epochs(_plays(spark, rows), ("-06:00", "+05:30")).collect()}
+    assert got["-06:00"] - got["UTC"] == 21600 and got["UTC"] - got["+05:30"] == 19800
