@@ -48,10 +48,14 @@ def epoch_map_latest(payloads: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["account", "date"], LATEST_FIRST).select(*CALENDAR_COLUMNS)
 
 
-def merged_daily_counts(calendar_days: DataFrame, epoch_days: DataFrame) -> DataFrame:
-    """Counts per user and date summed over accounts and both providers; zero days stay."""
-    both = calendar_days.select(*CALENDAR_COLUMNS).unionByName(epoch_days.select(*CALENDAR_COLUMNS))
-    return both.groupBy("user_id", "date").agg(F.sum("contributions").alias("contributions"))
+def merged_daily_counts(*calendars: DataFrame) -> DataFrame:
+    """Counts per user and date summed over accounts and any number of
+    providers' daily tables; days whose counts are all zero stay."""
+    rows = None
+    for cal in calendars:
+        part = cal.select(*CALENDAR_COLUMNS)
+        rows = part if rows is None else rows.unionByName(part)
+    return rows.groupBy("user_id", "date").agg(F.sum("contributions").alias("contributions"))
 
 
 def heat_map_days(daily: DataFrame, as_of=DEFAULT_AS_OF, floor: int = 0, cap: int = 5) -> DataFrame:
