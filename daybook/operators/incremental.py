@@ -91,17 +91,22 @@ def load_above_marks(spark: SparkSession, source: DataFrame, target: str, ledger
     batch = rows_above_marks(source, current_marks(spark, ledger, entity), entity, key)
     folder = f"{target.rstrip('/')}/load_version={version}"
     batch.write.mode("overwrite").parquet(folder)
-    written = spark.read.parquet(folder)
-    ledger_rows = (written.groupBy(entity)
-                   .agg(F.max(key).alias("last_row"), F.count(F.lit(1)).alias("rows_loaded"))
-                   .withColumn("loaded_at", F.lit(as_of).cast("timestamp"))
-                   .withColumn("load_version", F.lit(version)))
+    ledger_rows = cursor_ledger(spark.read.parquet(folder), entity, key, as_of, version)
     ledger_rows.write.mode("append").parquet(ledger)
     total = spark.read.parquet(ledger).filter(F.col("load_version") == version) \
         .agg(F.sum("rows_loaded")).first()[0]
     return {"version": version, "rows": int(total or 0)}
 
 
+def cursor_ledger(written: DataFrame, entity: str, key: str, as_of, version: int) -> DataFrame:
+    """Ledger rows for a written batch: per entity the highest key and the
+    number of rows, stamped with the load time and version."""
+    return (written.groupBy(entity)
+            .agg(F.max(key).alias("last_row"), F.count(F.lit(1)).alias("rows_loaded"))
+            .withColumn("loaded_at", F.lit(as_of).cast("timestamp"))
+            .withColumn("load_version", F.lit(version)))
+
+
 def read_loaded(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
     """The loaded rows, without the load-version folder column."""
     return spark.read.parquet(target).select(*columns)

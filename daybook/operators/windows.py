@@ -46,6 +46,14 @@ def trailing_period(df: DataFrame, date_col: str, period: str, as_of) -> DataFra
     return df.filter(F.col(date_col) > period_start(as_of, period))
 
 
+def trailing_mean(df: DataFrame, value: str, period: str, as_of, by: Sequence[str] = (),
+                  date_col: str = "date", out: str | None = None) -> DataFrame:
+    """Mean of ``value`` over rows strictly after ``as_of`` minus ``period``,
+    per entity; an entity whose rows all fall earlier gets null."""
+    recent = F.col(date_col) > period_start(as_of, period)
+    return df.groupBy(*by).agg(F.avg(F.when(recent, F.col(value).cast("double"))).alias(out or f"avg_{value}"))
+
+
 def capped_activity(df: DataFrame, value: str, floor, cap) -> DataFrame:
     """Rows whose value is above ``floor``, with the value capped at ``cap``."""
     return df.filter(F.col(value) > F.lit(floor)).withColumn(value, F.least(F.col(value), F.lit(cap)))

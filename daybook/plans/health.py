@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from daybook.functions import number_text_problem, parse_number, utc_date
 from daybook.operators.windows import (
-    capped_activity, period_start, rolling_row_mean, trailing_period,
+    capped_activity, rolling_row_mean, trailing_mean, trailing_period,
 )
 from daybook.operators.incremental import load_daily, read_daily
 from daybook.sources.sinks import write_quarantine
@@ -75,9 +75,7 @@ def rolling_recent(daily_steps: DataFrame, as_of=DEFAULT_AS_OF, rows: int = 7, b
 
 def reference_lines(daily_steps: DataFrame, rolling_hr: DataFrame, as_of=DEFAULT_AS_OF, by=USER) -> DataFrame:
     """Per entity: six-month mean of raw daily steps and mean of the rolling heart rate."""
-    recent = F.col("date") > period_start(as_of, "6 months")
-    steps = (daily_steps.groupBy(*by)
-             .agg(F.avg(F.when(recent, F.col("steps").cast("double"))).alias("avg_steps_6m")))
+    steps = trailing_mean(daily_steps, "steps", "6 months", as_of, by, out="avg_steps_6m")
     hr = rolling_hr.groupBy(*by).agg(F.avg("avg_").alias("avg_hr"))
     if not by:
         # Two one-row aggregates side by side.

@@ -41,3 +41,12 @@ def test_newest_per_group_keeps_n_per_group(spark):
     out = newest_per_group(df, ["g"], [F.col("i").desc()], 2, rank_col="rank")
     got = sorted((r.g, r.i, r["rank"]) for r in out.collect())
     assert got == [("a", 3, 2), ("a", 4, 1), ("b", 3, 2), ("b", 4, 1), ("c", 1, 1)]
+
+
+def test_trailing_mean(spark):
+    from daybook.operators.windows import trailing_mean
+    rows = [(1, dt.date(2024, 1, 1), 100), (1, dt.date(2024, 12, 1), 10), (1, dt.date(2024, 12, 2), 20),
+            (2, dt.date(2023, 1, 1), 5)]
+    df = spark.createDataFrame(rows, "u long, date date, steps long")
+    got = sorted(tuple(r) for r in trailing_mean(df, "steps", "6 months", "2025-01-01", ["u"]).collect())
+    assert got == [(1, 15.0), (2, None)]
