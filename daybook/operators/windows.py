@@ -70,6 +70,15 @@ def rolling_row_mean(df: DataFrame, by: Sequence[str], order: str, value: str,
     return df.withColumn(out, F.avg(F.col(value).cast("double")).over(w))
 
 
+def latest_rows(df: DataFrame, ts: str, n: int, until, by: Sequence[str] = (),
+                 tie_breakers: Sequence[Column] = ()) -> DataFrame:
+    """The ``n`` newest rows per entity at or before ``until`` (a UTC instant
+    or ISO text); ``tie_breakers`` order rows with equal times."""
+    from daybook.functions import utc_timestamp
+    recent = df.filter(F.col(ts) <= utc_timestamp(until))
+    return newest_per_group(recent, list(by), [F.col(ts).desc(), *tie_breakers], n)
+
+
 def newest_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int,
                      rank_col: str | None = None) -> DataFrame:
     """The ``n`` first rows of each group in ``order``.

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from daybook.functions import month_end, utc_date, utc_timestamp, week_ending_monday
+from daybook.functions import month_end, utc_date, week_ending_monday
 from daybook.operators.antijoin import not_in
 from daybook.operators.skew import skew_split_join
-from daybook.operators.windows import newest_per_group
+from daybook.operators.windows import latest_rows
 from daybook.tables import read_table
 
 PLAY_COLUMNS = ["ts", "user_id", "track_name", "artist_name", "album_name", "track_uri",
@@ -118,8 +118,7 @@ def latest_play_epochs(plays: DataFrame, offsets=("-06:00",), by=("user_id",)) -
 
 def newest_plays(plays: DataFrame, n: int = 50, until: str = DEFAULT_UNTIL, by=("user_id",)) -> DataFrame:
     """Newest n plays per entity at or before ``until``; repeats are separate plays."""
-    recent = plays.filter(F.col("ts") <= utc_timestamp(until))
-    return newest_per_group(recent, list(by), [F.col("ts").desc()], n).select(*PLAY_COLUMNS)
+    return latest_rows(plays, "ts", n, until, by).select(*PLAY_COLUMNS)
 
 
 def saved_joined_features(saved: DataFrame, features: DataFrame, how: str = "inner") -> DataFrame:
