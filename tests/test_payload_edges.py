@@ -57,3 +57,26 @@ def test_current_or_last_track_falls_back_to_latest_recent_play(spark):
     got = sorted(tuple(r) for r in P.current_or_last_track(_frame(spark, rows)).collect())
     assert got == [(7, "r1", "A", "Al", None, "web/r1", False),
                    (8, "live", "A", "Al", "img/live", "web/live", True)]
+
+
+def test_saved_tracks_keep_artist_order_and_missing_fields(spark):
+    body = {"items": [
+        {"added_at": "2023-06-10T06:38:08Z",
+         "track": {"name": "S", "uri": "u1", "explicit": True, "popularity": 5,
+                   "album": {"name": "Al", "release_date": "1999"},
+                   "artists": [{"name": "Z"}, {"name": "A"}, {"name": "Z"}]}},
+        {"added_at": "2023-06-11T00:00:00Z", "track": {"name": "T", "uri": "u2"}}]}
+    got = [tuple(r) for r in P.flatten_saved_tracks(_frame(spark, [(1, "saved_tracks_page", 7, 1, 200, body)]))
+           .orderBy("pos").collect()]
+    assert got[0] == (1, 7, dt.datetime(2023, 6, 10, 6, 38, 8), True, "S", "u1", 5, "Al", "1999", ["Z", "A", "Z"], 0)
+    assert got[1] == (1, 7, dt.datetime(2023, 6, 11), None, "T", "u2", None, None, None, None, 1)
+
+
+def test_traffic_uses_first_account_only(spark):
+    day = {"dimensions": {"date": "2024-01-02"}, "uniq": {"uniques": 3}, "sum": {"requests": 10, "bytes": 5}}
+    other = {"dimensions": {"date": "2024-01-03"}, "sum": {"requests": 99}}
+    body = {"data": {"viewer": {"accounts": [{"httpRequests1dGroups": [day]}, {"httpRequests1dGroups": [other]}]}}}
+    none = {"data": {"viewer": {"accounts": []}}}
+    df = _frame(spark, [(1, "traffic_daily", 7, 1, 200, body), (2, "traffic_daily", 7, 2, 200, none)])
+    got = [(r.payload_id, r.date, r.requests, r.bytes, r.uniques, r.threats) for r in P.flatten_traffic(df).collect()]
+    assert got == [(1, dt.date(2024, 1, 2), 10, 5, 3, None)]
