@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # JSON objects that repeat a key still parse (the last value wins), as in
+    # most JSON readers.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Pages and payloads are large text: keep Arrow batches to Python small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
