@@ -1 +1 @@
-"""Readers and writers."""
+"""Readers (``files``) and writers that report what they wrote (``sinks``)."""
