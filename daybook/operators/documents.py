@@ -251,7 +251,7 @@ def boundary_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def read_geojson_files(spark, glob: str) -> DataFrame:
     """GeoJSON files as (doc_id, text) rows, one whole file per row."""
-    return (spark.read.option("wholetext", True).text(glob)
+    return (spark.read.text(glob, wholetext=True)
             .select(F.input_file_name().alias("doc_id"), F.col("value").alias("text")))
 
 

@@ -127,3 +127,19 @@ def test_known_value_scan_regex_mode(spark):
     docs = spark.createDataFrame([(1, "x ab12 y\nab only\n(")], "doc_id long, text string")
     assert sorted(tuple(r) for r in D.known_value_scan(docs, pairs, regex=True).collect()) == [(1, 0, "ID")]
     assert sorted(tuple(r) for r in D.known_value_scan(docs, pairs).collect()) == [(1, 2, "BAD")]
+
+
+def test_geojson_files_read_whole(spark, scratch):
+    import json as _json
+    import os
+    folder = os.path.join(scratch, "geo")
+    os.makedirs(folder)
+    for i in range(2):
+        doc = {"type": "FeatureCollection", "features": [
+            {"type": "Feature", "properties": {"name": f"area {i}"},
+             "geometry": {"type": "Point", "coordinates": [i, i]}}]}
+        with open(os.path.join(folder, f"b{i}.geojson"), "w") as f:
+            f.write(_json.dumps(doc, indent=2))          # multi-line files
+    docs = D.read_geojson_files(spark, f"{folder}/*.geojson")
+    got = sorted(r.name for r in D.boundary_features(docs).collect())
+    assert got == ["area 0", "area 1"]
