@@ -85,3 +85,12 @@ def test_flatten_structs_names_paths(spark):
     out = P.flatten_structs(df)
     assert out.columns == ["s.a", "s.b.c", "s.b.d"]
     assert out.first() == (1, 2, [3])
+
+
+def test_overwrite_partitions_replaces_only_present_ones(spark, scratch):
+    target = f"{scratch}/parts"
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "v long, p string")
+    assert sinks.overwrite_partitions(first, target, ["p"]) == 2
+    sinks.overwrite_partitions(spark.createDataFrame([(3, "a")], "v long, p string"), target, ["p"])
+    got = sorted((r.p, r.v) for r in spark.read.parquet(target).collect())
+    assert got == [("a", 3), ("b", 2)]
