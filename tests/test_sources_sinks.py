@@ -94,3 +94,14 @@ def test_overwrite_partitions_replaces_only_present_ones(spark, scratch):
     sinks.overwrite_partitions(spark.createDataFrame([(3, "a")], "v long, p string"), target, ["p"])
     got = sorted((r.p, r.v) for r in spark.read.parquet(target).collect())
     assert got == [("a", 3), ("b", 2)]
+
+
+def test_union_csv_folder_strips_a_byte_order_mark(spark, scratch):
+    folder = f"{scratch}/bom"
+    os.makedirs(folder)
+    with open(f"{folder}/a.csv", "w", encoding="utf-8-sig") as f:
+        f.write("name,n\nx,1\n")
+    with open(f"{folder}/b.csv", "w", encoding="utf-8") as f:
+        f.write("n,name\n2,y\n")
+    got = sorted((r.name, r.n) for r in files.union_csv_folder(spark, folder).collect())
+    assert got == [("x", "1"), ("y", "2")]
