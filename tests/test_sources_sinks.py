@@ -105,3 +105,8 @@ def test_union_csv_folder_strips_a_byte_order_mark(spark, scratch):
         f.write("n,name\n2,y\n")
     got = sorted((r.name, r.n) for r in files.union_csv_folder(spark, folder).collect())
     assert got == [("x", "1"), ("y", "2")]
+
+
+def test_jdbc_partitioned_read_needs_bounds(spark):
+    with pytest.raises(ValueError):
+        files.scan_jdbc(spark, "jdbc:none://host/db", "events", partition_column="id")
