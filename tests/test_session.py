@@ -14,3 +14,9 @@ def test_recommended_settings_cover_time_zone_and_adaptive_execution():
     assert conf["spark.sql.session.timeZone"] == "UTC"
     assert conf["spark.sql.adaptive.enabled"] == "true"
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_checkpoints_go_to_a_shared_folder(spark):
+    session.ensure_checkpoint_dir(spark)
+    assert spark.sparkContext.getCheckpointDir() is not None
+    assert spark.range(5).checkpoint().count() == 5
