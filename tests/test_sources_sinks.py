@@ -110,3 +110,12 @@ def test_union_csv_folder_strips_a_byte_order_mark(spark, scratch):
 def test_jdbc_partitioned_read_needs_bounds(spark):
     with pytest.raises(ValueError):
         files.scan_jdbc(spark, "jdbc:none://host/db", "events", partition_column="id")
+
+
+def test_read_declared_accepts_matching_and_rejects_missing_columns(spark, scratch):
+    schema = StructType([StructField("a", LongType()), StructField("b", StringType())])
+    spark.createDataFrame([(1, "x")], "a long, b string").write.parquet(f"{scratch}/ok")
+    spark.createDataFrame([(1,)], "a long").write.parquet(f"{scratch}/short")
+    assert files.read_declared(spark, f"{scratch}/ok", schema).collect() == [(1, "x")]
+    with pytest.raises(ValueError):
+        files.read_declared(spark, f"{scratch}/short", schema)
