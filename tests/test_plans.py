@@ -53,3 +53,10 @@ def test_counts_aggregate_before_the_shuffle(spark, tables):
     plan = plan_of(listening.missing_keys(spark, tables))
     first_join = plan.index("Join")
     assert plan.index("HashAggregate(keys=[uri") < first_join or "LeftOuter" in plan
+
+
+def test_play_scans_read_only_needed_columns(spark, tables):
+    plan = plan_of(listening.monthly_top_track(spark, tables))
+    assert "ReadSchema: struct<ts:timestamp,user_id:bigint,track_name:string>" in plan
+    plan = plan_of(listening.missing_keys(spark, tables))
+    assert "ReadSchema: struct<track_uri:string>" in plan
