@@ -32,6 +32,8 @@ SEQUENCE, END_ID = 4096, 1
 REMEMBERED = 1 << 19
 #: Bytes of text tokenized together.
 TEXT_BYTES = 4 << 20
+#: A mark after a word is a token of its own; set apart, it leaves fewer distinct words.
+WORD_END = r"([a-z])([.,])(\s|$)"
 #: Rank groups for each length, so that a very common length is ranked in many tasks.
 RANK_GROUPS = 64
 
@@ -72,7 +74,7 @@ class WordTokenizer:
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's begin (one more bound than texts)."""
-        parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        parts = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), WORD_END, r"\1 \2\3"))
         coded = parts.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
