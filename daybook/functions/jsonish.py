@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_json(c) -> Column:
+    """Whether a text is exactly one JSON value; repeated keys are fine.
+
+    The text must be the only item of an array and leave the object around it
+    intact, so neither a second value nor a stray bracket passes.
+    """
+    t = _col(c)
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    whole = F.get_json_object(F.concat(F.lit('{"value":'), t, F.lit(',"end":true}')), "$.end") == "true"
+    return F.coalesce(alone & whole, F.lit(False))
+
+
 def json_value(c) -> Column:
-    """Parse JSON text once into a VARIANT; null when it is not one JSON value.
+    """Parse JSON text into a VARIANT; null when it is not one JSON value.
 
-    Truncated documents, bodies with text after the closing bracket and
-    non-JSON text all give null.
+    Truncated documents, text after the value and non-JSON text all give null. Of
+    repeated keys the last counts, which Spark allows by a setting of the session.
     """
-    t = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    first = F.substring(t, 1, 1)
-    last = F.substring(t, -1, 1)
-    closed = (F.when(first == "{", last == "}")
-              .when(first == "[", last == "]")
-              .otherwise(F.lit(True)))
-    return F.when(closed, F.try_parse_json(t))
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.when(is_json(c), F.try_parse_json(_col(c)))
 
 
 def list_literal_items(c) -> Column:

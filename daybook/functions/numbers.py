@@ -21,7 +21,7 @@ def strip_ws(c) -> Column:
 def parse_number(c, to: str = "double") -> Column:
     """Text to a number of type ``to``; null unless it is a finite decimal."""
     t = strip_ws(c)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(to))
+    return F.when(t.rlike(DECIMAL_TEXT) & (F.abs(t.try_cast("double")) < float("inf")), t.try_cast(to))
 
 
 def number_text_problem(c) -> Column:

@@ -17,9 +17,6 @@ MICROS_PER_DAY = 86_400_000_000
 # Seconds between 1970-01-01 and 2001-01-01 UTC: device stores count from 2001.
 DEVICE_EPOCH_OFFSET = 978_307_200
 
-# Seconds beyond which an epoch value is not a date (about the year 5138).
-MAX_EPOCH_SECONDS = 100_000_000_000
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -36,19 +33,17 @@ def epoch_to_timestamp(text, offset: int = DEVICE_EPOCH_OFFSET) -> Column:
 
     ``offset`` is the epoch in seconds after 1970-01-01 UTC; the default is the
     2001 epoch of device stores, 0 reads Unix seconds. Null, empty, blank and
-    non-finite text (``NaN``, ``inf``) give null. Fractions are kept to the
-    microsecond (rounded half up).
+    non-finite text (``NaN``, ``inf``) give null, as do instants beyond what a
+    timestamp holds. Fractions are kept to the microsecond (rounded half up).
     """
-    secs = strip_ws(_col(text)).try_cast("decimal(38,9)")
-    in_range = F.abs(secs) < F.lit(MAX_EPOCH_SECONDS)
+    secs = strip_ws(_col(text)).try_cast("decimal(28,9)")
     micros = F.round((secs + F.lit(offset)) * F.lit(1_000_000), 0).try_cast("long")
-    return F.when(in_range, F.timestamp_micros(micros))
+    return F.timestamp_micros(micros)
 
 
 def seconds_to_timestamp(seconds) -> Column:
-    """Whole Unix seconds to a timestamp; null outside years 1 to 9999."""
-    s = _col(seconds)
-    return F.when(F.abs(s) < F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(s))
+    """Whole Unix seconds to a timestamp; null beyond what a timestamp holds."""
+    return F.timestamp_micros(F.try_multiply(_col(seconds).cast("long"), F.lit(1_000_000).cast("long")))
 
 
 def parse_mdy_date(text) -> Column:

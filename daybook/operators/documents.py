@@ -28,7 +28,7 @@ class _TableParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.table_id = table_id
         self.depth = 0            # nesting depth of tables inside the wanted one
-        self.section = None       # 'thead' or 'tbody'
+        self.section = None       # 'thead', 'tbody' or 'tfoot'
         self.headers: list[str] | None = None
         self.rows: list[list[str]] = []
         self._row: list[str] | None = None
@@ -48,37 +48,52 @@ class _TableParser(HTMLParser):
             return
         if self.depth != 1:
             return
-        if tag in ("thead", "tbody"):
+        # End tags of cells, rows and sections may be left out.
+        if tag in ("thead", "tbody", "tfoot"):
+            self._end_row()
             self.section = tag
         elif tag == "tr":
+            self._end_row()
             classless = "class" not in a
             if self.section == "thead":
                 self._labels = [] if (classless and self.headers is None) else None
             elif self.section == "tbody" or self.section is None:
                 self._row = [] if classless else None
         elif tag in ("th", "td"):
+            self._end_cell()
             if self._labels is not None and tag == "th":
                 self._labels.append(a.get("aria-label") or "")
             if self._row is not None:
                 self._cell = []
 
+    def _end_cell(self):
+        if self._cell is not None and self._row is not None:
+            self._row.append("".join(self._cell).strip())
+        self._cell = None
+
+    def _end_row(self):
+        self._end_cell()
+        if self._labels is not None:
+            self.headers = self._labels
+            self._labels = None
+        if self._row is not None:
+            self.rows.append(self._row)
+            self._row = None
+
     def handle_endtag(self, tag):
         if tag == "table" and self.depth:
+            if self.depth == 1:
+                self._end_row()
             self.depth -= 1
             return
         if self.depth != 1:
             return
-        if tag in ("th", "td") and self._cell is not None and self._row is not None:
-            self._row.append("".join(self._cell).strip())
-            self._cell = None
+        if tag in ("th", "td"):
+            self._end_cell()
         elif tag == "tr":
-            if self._labels is not None:
-                self.headers = self._labels
-                self._labels = None
-            if self._row is not None:
-                self.rows.append(self._row)
-                self._row = None
-        elif tag in ("thead", "tbody"):
+            self._end_row()
+        elif tag in ("thead", "tbody", "tfoot"):
+            self._end_row()
             self.section = None
 
     def handle_data(self, data):

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from daybook.session import run_folder
+from daybook.sources.sinks import sink_append
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -37,12 +38,14 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder was committed; what a stopped write leaves starts with ``_`` or ``.``."""
     if not path_exists(spark, path):
         return False
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return len(p.getFileSystem(conf).listStatus(p)) > 0
+    names = [x.getPath().getName() for x in p.getFileSystem(conf).listStatus(p)]
+    return any(not name.startswith(("_", ".")) for name in names)
 
 
 # Key marks --------------------------------------------------------------------
@@ -165,8 +168,7 @@ def load_daily(spark: SparkSession, batch: DataFrame, target: str, keys: Sequenc
             raise ValueError("load range starts after its end for some entities")
     batch = batch.withColumn(MONTH_PARTITION, period_partition(date_col, grain))
     if mode == "append":
-        batch.write.mode("append").partitionBy(MONTH_PARTITION).parquet(target)
-        return -1
+        return sink_append(batch, target, partition_by=[MONTH_PARTITION])
     if mode != "replace":
         raise ValueError(f"unknown mode {mode}")
     rows = batch

@@ -127,7 +127,7 @@ def html_place_labels(spark: SparkSession, tables: str, target: str | None = Non
     target = target or run_folder(spark, "area_labels")
     pages = read_table(spark, tables, "scraped_pages").filter(F.col("http_status") == 200)
     sink_csv(place_labels(pages), target)
-    return spark.read.option("header", True).option("escape", '"').schema(LABEL_SCHEMA).csv(target)
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).schema(LABEL_SCHEMA).csv(target)
 
 
 # DuckDB statements over the raw tables, used to test the jobs above. NaN is

@@ -7,6 +7,7 @@ schema: inference costs a scan and silently changes types between loads.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
@@ -29,7 +30,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     """Headed CSV. Without a schema every column is read as text (no inference
     pass); dates given as month/day/year are best parsed afterwards with
     :func:`daybook.functions.parse_mdy_date`, which accepts unpadded values."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
     if schema is not None:
         reader = reader.schema(schema)
     if date_format:
@@ -44,18 +45,24 @@ def scan_json_shards(spark: SparkSession, glob: str, schema: StructType | str,
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read files under a declared schema, failing when a file's own columns
-    differ from it by name or type (footers only; no data is scanned)."""
-    found = spark.read.format(fmt).load(path).schema
+    """Read files under a declared schema, failing when the columns of any file
+    differ from it by name or type. Each file's footer is read by a small task of
+    its own, many at a time; no data is scanned."""
     want = {f.name: f.dataType for f in schema.fields}
-    have = {f.name: f.dataType for f in found.fields}
-    if set(want) != set(have):
-        raise ValueError(f"columns differ: missing {sorted(set(want) - set(have))}, "
-                         f"unexpected {sorted(set(have) - set(want))}")
-    wrong = [n for n in want if want[n] != have[n]]
-    if wrong:
-        raise ValueError(f"column types differ from the declared schema: {wrong}")
-    return spark.read.format(fmt).schema(schema).load(path)
+
+    def check(file: str) -> None:
+        have = {f.name: f.dataType for f in spark.read.format(fmt).load(file).schema.fields}
+        if set(want) != set(have):
+            raise ValueError(f"columns of {file} differ: missing {sorted(set(want) - set(have))}, "
+                             f"unexpected {sorted(set(have) - set(want))}")
+        wrong = [n for n in want if want[n] != have[n]]
+        if wrong:
+            raise ValueError(f"column types of {file} differ from the declared schema: {wrong}")
+
+    declared = spark.read.format(fmt).schema(schema).load(path)
+    with ThreadPoolExecutor(32) as pool:
+        list(pool.map(check, declared.inputFiles()))
+    return declared
 
 
 def scan_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: dict | None = None,
@@ -115,20 +122,20 @@ def union_csv_folder(spark: SparkSession, folder: str, suffix: str = ".csv") ->
     """Stack every CSV file of a folder by column name.
 
     Files are grouped by their header so each group is one parallel read;
-    groups are stacked by name, missing columns null, duplicates kept. All
-    columns are text.
+    groups are stacked by name, missing columns null, duplicates kept. Empty
+    files are skipped. All columns are text.
     """
     import csv
     groups: dict[tuple, list[str]] = {}
     for f in list_files(spark, folder, suffix):
-        header = tuple(next(csv.reader([first_line(spark, f)])))
-        groups.setdefault(header, []).append(f)
+        if line := first_line(spark, f):
+            groups.setdefault(tuple(next(csv.reader([line]))), []).append(f)
     if not groups:
         raise ValueError(f"no CSV files in {folder}")
     out = None
     for header, files in groups.items():
         schema = ", ".join(f"`{c}` string" for c in header)
-        part = (spark.read.option("header", True).option("escape", '"')
+        part = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
                 .option("enforceSchema", False).schema(schema).csv(files))
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out

@@ -13,21 +13,29 @@ def _sides(spark):
 
 def test_hot_keys_are_the_big_ones(spark):
     left, _ = _sides(spark)
-    assert hot_keys(left, ["k"], share=0.3) == [("hot",)]
-    assert hot_keys(left, ["k"], share=0.99) == []
+    assert [tuple(r) for r in hot_keys(left, ["k"], share=0.3).collect()] == [("hot", 3)]
+    assert hot_keys(left, ["k"], share=0.99).count() == 0
 
 
 def test_split_join_equals_plain_join(spark):
     left, right = _sides(spark)
     for how in ("inner", "left"):
         want = sorted(map(tuple, left.join(right, ["k"], how).collect()), key=str)
-        got = sorted(map(tuple, skew_split_join(left, right, ["k"], how, share=0.3).collect()), key=str)
-        assert got == want
-        fallback = skew_split_join(left, right, ["k"], how, share=0.3, max_broadcast_rows=1)
-        assert sorted(map(tuple, fallback.collect()), key=str) == want
+        for share in (0.3, 0.01):
+            got = sorted(map(tuple, skew_split_join(left, right, ["k"], how, share=share).collect()), key=str)
+            assert got == want
 
 
-def test_split_join_plans_a_broadcast_for_hot_rows(spark):
+def test_hot_key_on_both_sides_is_split(spark):
+    left = spark.range(400).selectExpr("if(id < 300, 'hot', string(id)) AS k", "id AS v")
+    right = spark.range(50).selectExpr("if(id < 40, 'hot', string(id + 300)) AS k", "id AS r")
+    joined = skew_split_join(left, right, ["k"], share=0.05)
+    assert joined.count() == left.join(right, "k").count()
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
+
+
+def test_empty_sides(spark):
     left, right = _sides(spark)
-    plan = skew_split_join(left, right, ["k"], share=0.3)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "Union" in plan
+    assert skew_split_join(left.limit(0), right, ["k"]).count() == 0
+    assert skew_split_join(left, right.limit(0), ["k"], "left").count() == left.count()
