@@ -137,7 +137,7 @@ def perplexity(docs: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> Dat
                     size = end - first
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).slice(first, size), batch.column(1).slice(first, size),
-                         pa.array(np.bincount(text, score, size)), pa.array(np.bincount(text, minlength=size))],
+                         pa.array(np.bincount(text, score, size), pa.float64()), pa.array(np.bincount(text, minlength=size))],
                         names=["doc_id", "version", "score", "n"])
 
         return (docs.select("doc_id", text_key(F.col("text")), "text")

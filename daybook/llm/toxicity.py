@@ -74,7 +74,7 @@ def _common_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             term, place = np.unique(term, return_inverse=True)
             is_toxic = toxic[first:end][text]
             sums = [np.bincount(place, w, len(term)) for w in (is_toxic, value * is_toxic, value * ~is_toxic)]
-            yield pa.RecordBatch.from_arrays([pa.array(term), *map(pa.array, sums)], names=["term", "n", "p", "u"])
+            yield pa.RecordBatch.from_arrays([pa.array(term), *[pa.array(x, pa.float64()) for x in sums]], names=["term", "n", "p", "u"])
 
 
 def _vectors(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.RecordBatch]:
