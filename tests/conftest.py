@@ -15,7 +15,7 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="daybook-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
