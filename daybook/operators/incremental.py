@@ -1,4 +1,4 @@
-"""Incremental loads: per-entity key marks and date-keyed replacement.
+"""Incremental loads: per-entity key marks and daily tables.
 
 Plain Parquet cannot commit data and a cursor together, so both loads are
 written to survive a stop at any point:
@@ -6,9 +6,9 @@ written to survive a stop at any point:
 * Key-mark loads write each batch to a folder named by its load version in
   overwrite mode, then append the ledger. A replay after a stop recomputes
   the same version and rewrites that folder.
-* Date-keyed loads stage the merged rows of the touched dates first and then
-  overwrite exactly those date partitions. A replay merges again and gets
-  the same rows, because the merge keeps the latest fetch per key.
+* Daily tables keep each load in a folder of its own. Readers see only loads
+  whose files are all in place and pick the rows that count, so a load never
+  rewrites or deletes what is stored. ``merge_loads`` shortens what they read.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from daybook.session import run_folder
-from daybook.sources.sinks import sink_append
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -29,14 +26,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created in the same run."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
-
-
 def _has_data(spark: SparkSession, path: str) -> bool:
     """Whether a write to the folder was committed; what a stopped write leaves starts with ``_`` or ``.``."""
     if not path_exists(spark, path):
@@ -115,7 +104,7 @@ def read_loaded(spark: SparkSession, target: str, columns: Sequence[str]) -> Dat
     return spark.read.parquet(target).select(*columns)
 
 
-# Date-keyed replacement ---------------------------------------------------------
+# Daily tables -------------------------------------------------------------------
 
 MONTH_PARTITION = "month_partition"
 
@@ -145,53 +134,90 @@ def lookback_ranges(stored: DataFrame, entity: str, date_col: str, days: int, as
             .withColumn("valid", F.col("start_date") <= F.col("end_date")))
 
 
+def committed_loads(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
+    """Number of each finished load, and whether it merges all loads up to it.
+
+    Spark puts ``_SUCCESS`` into a folder once all its files are in place.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/load=*/merged=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    folders = [x.getPath().getParent() for x in found or []]
+    return sorted((int(x.getParent().getName().split("=")[1]), x.getName() == "merged=true") for x in folders)
+
+
+def _load_folder(table: str, number: int, merged: bool) -> str:
+    return f"{table.rstrip('/')}/load={number}/merged={str(merged).lower()}"
+
+
+def write_load(rows: DataFrame, table: str, number: int, date_col: str = "date", grain: str = "month",
+               merged: bool = False) -> int:
+    """Write one load of a daily table and return its row count; the same number again replaces that load.
+
+    The rebalance gives each period folder few files, however many tasks there are.
+    """
+    rows = rows.withColumn(MONTH_PARTITION, period_partition(date_col, grain)).hint("rebalance", MONTH_PARTITION)
+    observed, obs = _count_rows(rows)
+    (observed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(MONTH_PARTITION).parquet(_load_folder(table, number, merged)))
+    return obs.get["rows"]
+
+
+def read_loads(spark: SparkSession, table: str) -> DataFrame:
+    """All rows of the finished loads with their ``load`` number, starting from the last merged one."""
+    done = committed_loads(spark, table)
+    base = max((number for number, merged in done if merged), default=-1)
+    folders = [_load_folder(table, number, merged) for number, merged in done
+               if (number == base if merged else number > base)]
+    if not folders:
+        raise ValueError(f"no finished load in {table}")
+    return spark.read.option("basePath", table).parquet(*folders).drop("merged", MONTH_PARTITION)
+
+
+def merge_loads(spark: SparkSession, table: str, rows: DataFrame, date_col: str = "date", grain: str = "month") -> int:
+    """Store ``rows``, the table as its reader returns it now, in place of all loads so far.
+
+    Run it between loads, for example daily. Earlier folders stay, as queries may still read them.
+    """
+    return write_load(rows, table, committed_loads(spark, table)[-1][0], date_col, grain, merged=True)
+
+
 def load_daily(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str],
                order: Sequence[str], entity: str, date_col: str = "date", mode: str = "replace",
-               lookback_days: int | None = None, as_of=None, grain: str = "month") -> int:
-    """Load daily rows into a table partitioned by month of ``date_col``.
-
-    Month partitions keep the file count low (one folder per month, not per
-    day) while a load still rewrites only the months it touches; ``grain='day'``
-    gives one folder per day instead. A table keeps the grain it was created with.
+               lookback_days: int | None = None, as_of=None, grain: str = "month", number: int | None = None) -> int:
+    """Add a batch of daily rows to a table and return how many were written.
 
-    ``replace`` (default) keeps, per key, the row of the latest fetch, so a
-    re-fetched day revises the stored value and other entities' rows on the
-    same dates are carried over untouched. ``append`` keeps every fetched row.
+    ``replace`` (default) stores, per key, the row of the latest fetch; read with
+    the same keys and order, a re-fetched day revises the stored value and other
+    entities' rows on that date stay. ``append`` stores every fetched row.
     With ``lookback_days`` and ``as_of`` the next range of every entity in the
     batch is checked first, and a range starting after its end is rejected.
+    ``number`` names the load (a stream's batch id); by default it is the next one.
     """
-    exists = _has_data(spark, target)
-    if exists and lookback_days is not None and as_of is not None:
+    if mode not in ("replace", "append"):
+        raise ValueError(f"unknown mode {mode}")
+    done = committed_loads(spark, target)
+    if done and lookback_days is not None and as_of is not None:
         ranges = lookback_ranges(read_daily(spark, target), entity, date_col, lookback_days, as_of)
         bad = ranges.filter(~F.col("valid")).join(batch.select(entity).distinct(), entity, "left_semi")
         if bad.limit(1).count():
             raise ValueError("load range starts after its end for some entities")
-    batch = batch.withColumn(MONTH_PARTITION, period_partition(date_col, grain))
-    if mode == "append":
-        return sink_append(batch, target, partition_by=[MONTH_PARTITION])
-    if mode != "replace":
-        raise ValueError(f"unknown mode {mode}")
-    rows = batch
-    if exists:
-        # The touched months are a short list (one per calendar month); as a
-        # literal filter they prune the stored table to those partitions.
-        months = [r[0] for r in batch.select(MONTH_PARTITION).distinct().collect()]
-        stored = (spark.read.parquet(target).select(*batch.columns)
-                  .filter(F.col(MONTH_PARTITION).isin(months)))
-        rows = stored.unionByName(batch)
-    staging = run_folder(spark, "staging")
-    latest_per_key(rows, keys, order).write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    observed, obs = _count_rows(staged)
-    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH_PARTITION).parquet(target))
-    remove_own_folder(spark, staging)
-    return obs.get["rows"]
+    if number is None:
+        number = done[-1][0] + 1 if done else 0
+    rows = latest_per_key(batch, keys, order) if mode == "replace" else batch
+    return write_load(rows, target, number, date_col, grain)
+
+
+def read_daily(spark: SparkSession, target: str, keys: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
+    """The daily table: per key the row of the latest fetch, or without keys every stored row."""
+    rows = read_loads(spark, target).drop("load")
+    return latest_per_key(rows, keys, order) if keys else rows
 
 
-def read_daily(spark: SparkSession, target: str) -> DataFrame:
-    """The daily table without its month partition column."""
-    return spark.read.parquet(target).drop(MONTH_PARTITION)
+def read_latest_days(spark: SparkSession, target: str, date_col: str = "date") -> DataFrame:
+    """A daily table whose loads replace whole days: each date's rows from the last load that has the date."""
+    rows = read_loads(spark, target)
+    last = rows.groupBy(F.col(date_col).alias("_date")).agg(F.max("load").alias("_load"))
+    return rows.join(last, rows[date_col].eqNullSafe(last["_date"]) & (rows["load"] == last["_load"]), "left_semi").drop("load")
 
 
 def _count_rows(df: DataFrame):

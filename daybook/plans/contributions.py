@@ -18,6 +18,7 @@ from daybook.tables import read_table
 CONTRIBUTION_LOOKBACK_DAYS = 30
 DEFAULT_AS_OF = "2025-01-01"
 CALENDAR_COLUMNS = ["account", "date", "user_id", "contributions"]
+DAILY_KEYS = ["account", "date"]
 LATEST_FIRST = ["fetched_at", "payload_id"]
 
 
@@ -29,15 +30,15 @@ def calendar_batch(payloads: DataFrame) -> DataFrame:
 def load_calendar(spark: SparkSession, payloads: DataFrame, target: str, mode: str = "replace",
                   as_of=None) -> DataFrame:
     """Load contribution calendars into the daily table at ``target`` and read it back."""
-    load_daily(spark, calendar_batch(payloads), target, ["account", "date"], LATEST_FIRST,
+    load_daily(spark, calendar_batch(payloads), target, DAILY_KEYS, LATEST_FIRST,
                entity="account", mode=mode, lookback_days=CONTRIBUTION_LOOKBACK_DAYS, as_of=as_of)
-    return read_daily(spark, target)
+    return read_daily(spark, target, DAILY_KEYS, LATEST_FIRST) if mode == "replace" else read_daily(spark, target)
 
 
 def calendar_daily(payloads: DataFrame) -> DataFrame:
     """The rows a full load of ``payloads`` into an empty daily table holds:
     the latest fetch of each (account, date), computed without writing."""
-    return latest_per_key(calendar_batch(payloads), ["account", "date"], LATEST_FIRST) \
+    return latest_per_key(calendar_batch(payloads), DAILY_KEYS, LATEST_FIRST) \
         .select(*CALENDAR_COLUMNS)
 
 
@@ -45,7 +46,7 @@ def epoch_map_latest(payloads: DataFrame) -> DataFrame:
     """Submission-calendar counts reduced to the latest fetch per (account, date)."""
     rows = P.flatten_epoch_map(payloads).select(
         "account", "date", "user_id", F.col("count").alias("contributions"), *LATEST_FIRST)
-    return latest_per_key(rows, ["account", "date"], LATEST_FIRST).select(*CALENDAR_COLUMNS)
+    return latest_per_key(rows, DAILY_KEYS, LATEST_FIRST).select(*CALENDAR_COLUMNS)
 
 
 def merged_daily_counts(*calendars: DataFrame) -> DataFrame:
@@ -79,10 +80,14 @@ def flatten_epoch_map(spark: SparkSession, tables: str) -> DataFrame:
     return P.flatten_epoch_map(_payloads(spark, tables)).drop("fetched_at")
 
 
-def contribution_calendar_load(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """Load every calendar payload into a fresh daily table; re-fetched days replace earlier ones."""
+def contribution_calendar_load(spark: SparkSession, tables: str, target: str | None = None,
+                               as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Load every calendar payload into a daily table; re-fetched days replace earlier ones.
+
+    The next range of each stored account must start by ``as_of``.
+    """
     target = target or run_folder(spark, "contribution_daily")
-    return load_calendar(spark, _payloads(spark, tables), target).select(*CALENDAR_COLUMNS)
+    return load_calendar(spark, _payloads(spark, tables), target, as_of=as_of).select(*CALENDAR_COLUMNS)
 
 
 def merge_daily_counts(spark: SparkSession, tables: str) -> DataFrame:

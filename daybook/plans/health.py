@@ -13,7 +13,7 @@ from daybook.functions import number_text_problem, parse_number, utc_date
 from daybook.operators.windows import (
     capped_activity, rolling_row_mean, trailing_mean, trailing_period,
 )
-from daybook.operators.incremental import load_daily, read_daily
+from daybook.operators.incremental import load_daily, read_latest_days
 from daybook.sources.sinks import write_quarantine
 from daybook.session import run_folder
 from daybook.tables import read_table
@@ -102,15 +102,24 @@ def banded_metrics(rolling_steps: DataFrame, rolling_hr: DataFrame) -> DataFrame
     return steps.unionByName(hr)
 
 
+def daily_values(samples: DataFrame) -> DataFrame:
+    """One (user_id, metric, date, value) row per series and day with samples, from one pass over them.
+
+    ``value`` is null on a day without a usable sample.
+    """
+    metric = F.col("metric")
+    steps = F.sum(F.when(metric == "step_count", parse_number("value", "decimal(38,6)")))
+    return (samples.filter(metric.isin("step_count", "exercise_minutes", "resting_heart_rate", "hrv_sdnn"))
+            .groupBy("user_id", "metric", utc_date("startdate").alias("date"))
+            .agg(steps.cast("bigint").cast("double").alias("_steps"), F.count(F.lit(1)).cast("double").alias("_rows"),
+                 F.avg(parse_number("value", "double")).alias("_mean"))
+            .select("user_id", "metric", "date", F.when(metric == "step_count", F.col("_steps"))
+                    .when(metric == "exercise_minutes", F.col("_rows")).otherwise(F.col("_mean")).alias("value")))
+
+
 def daily_rollup(samples: DataFrame) -> DataFrame:
     """All four health series as one (user_id, metric, date, value) table."""
-    steps = steps_by_day(samples).select("user_id", F.lit("step_count").alias("metric"), "date",
-                                         F.col("steps").cast("double").alias("value"))
-    mins = active_minutes_by_day(samples).select(
-        "user_id", F.lit("exercise_minutes").alias("metric"), "date",
-        F.col("mins_active").cast("double").alias("value"))
-    means = mean_by_day(samples).select("user_id", "metric", "date", "value")
-    return steps.unionByName(mins).unionByName(means)
+    return daily_values(samples).filter("value is not null")
 
 
 def sample_problems(samples: DataFrame) -> DataFrame:
@@ -194,18 +203,12 @@ def health_daily_rollup(spark: SparkSession, tables: str, target: str | None = N
                         grain: str = "month") -> DataFrame:
     """Write the four daily series and read the table back.
 
-    The table is partitioned by the month of ``date`` (``grain='day'`` for one
-    folder per day); a rerun merges by (user_id, metric, date) and rewrites
-    only the partitions it touches, so the days it covers are replaced, never
-    duplicated, and other days stay.
+    Each run replaces all rows of the days it has samples for; other days stay.
+    The table is partitioned by the month of ``date`` (``grain='day'``: by day).
     """
-    import datetime as dt
     target = target or run_folder(spark, "health_daily")
-    rows = daily_rollup(_samples(spark, tables)).withColumn(
-        "loaded_at", F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
-    load_daily(spark, rows, target, ["user_id", "metric", "date"], ["loaded_at"], entity="user_id",
-               grain=grain)
-    return read_daily(spark, target).select("user_id", "metric", "date", "value")
+    load_daily(spark, daily_values(_samples(spark, tables)), target, [], [], "user_id", mode="append", grain=grain)
+    return read_latest_days(spark, target).filter("value is not null").select("user_id", "metric", "date", "value")
 
 
 def health_sample_validation(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def traffic_daily_stream(spark: SparkSession, tables: str, run: str | None = Non
     run = run or run_folder(spark, "traffic_stream")
     _await(S.stream_refresh_daily(S.file_stream(spark, table_path(tables, "landed_payloads")),
                                   f"{run}/target", f"{run}/checkpoint", traffic.traffic_batch))
-    return read_daily(spark, f"{run}/target").select(*traffic.DAILY_COLUMNS)
+    return read_daily(spark, f"{run}/target", traffic.DAILY_KEYS, traffic.LATEST_FIRST).select(*traffic.DAILY_COLUMNS)
 
 
 def contribution_calendar_stream(spark: SparkSession, tables: str, run: str | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def contribution_calendar_stream(spark: SparkSession, tables: str, run: str | No
     run = run or run_folder(spark, "calendar_stream")
     _await(S.stream_refresh_daily(S.file_stream(spark, table_path(tables, "landed_payloads")),
                                   f"{run}/target", f"{run}/checkpoint", contributions.calendar_batch))
-    return read_daily(spark, f"{run}/target").select(*contributions.CALENDAR_COLUMNS)
+    return read_daily(spark, f"{run}/target", contributions.DAILY_KEYS, contributions.LATEST_FIRST).select(*contributions.CALENDAR_COLUMNS)
 
 
 def plays_daily_stream(spark: SparkSession, tables: str, run: str | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def plays_daily_stream(spark: SparkSession, tables: str, run: str | None = None)
     run = run or run_folder(spark, "plays_stream")
     _await(S.stream_daily_plays(S.file_stream(spark, table_path(tables, "plays")),
                                 f"{run}/target", f"{run}/checkpoint"))
-    return read_daily(spark, f"{run}/target").select(
+    return S.read_totals(spark, f"{run}/target").select(
         "user_id", "date", "plays", (F.col("ms") / F.lit(60000.0)).alias("minutes"))
 
 

@@ -13,6 +13,7 @@ from daybook.tables import read_table
 TRAFFIC_LOOKBACK_DAYS = 1
 DEFAULT_AS_OF = "2025-01-01"
 DAILY_COLUMNS = ["account", "date"] + P.TRAFFIC_COLUMNS
+DAILY_KEYS = ["account", "date"]
 LATEST_FIRST = ["fetched_at", "payload_id"]
 
 
@@ -23,16 +24,16 @@ def traffic_batch(payloads: DataFrame) -> DataFrame:
 def load_traffic(spark: SparkSession, payloads: DataFrame, target: str, mode: str = "replace",
                  as_of=None) -> DataFrame:
     """Load daily traffic into the table at ``target``; no cap on the days loaded."""
-    load_daily(spark, traffic_batch(payloads), target, ["account", "date"], LATEST_FIRST,
+    load_daily(spark, traffic_batch(payloads), target, DAILY_KEYS, LATEST_FIRST,
                entity="account", mode=mode, lookback_days=TRAFFIC_LOOKBACK_DAYS, as_of=as_of)
-    return read_daily(spark, target)
+    return read_daily(spark, target, DAILY_KEYS, LATEST_FIRST) if mode == "replace" else read_daily(spark, target)
 
 
 def traffic_daily(payloads: DataFrame) -> DataFrame:
     """The rows a full load of ``payloads`` into an empty daily table holds,
     computed without writing."""
     from daybook.operators.incremental import latest_per_key
-    return latest_per_key(traffic_batch(payloads), ["account", "date"], LATEST_FIRST).select(*DAILY_COLUMNS)
+    return latest_per_key(traffic_batch(payloads), DAILY_KEYS, LATEST_FIRST).select(*DAILY_COLUMNS)
 
 
 def weighted_running(rows: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -94,10 +95,11 @@ def flatten_traffic_breakdowns(spark: SparkSession, tables: str) -> DataFrame:
     return P.flatten_traffic_breakdowns(_payloads(spark, tables))
 
 
-def traffic_daily_load(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """Load all traffic payloads into a fresh daily table, latest fetch winning."""
+def traffic_daily_load(spark: SparkSession, tables: str, target: str | None = None,
+                       as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Load all traffic payloads into a daily table, latest fetch winning. The next range of each stored account must start by ``as_of``."""
     target = target or run_folder(spark, "traffic_daily")
-    return load_traffic(spark, _payloads(spark, tables), target).select(*DAILY_COLUMNS)
+    return load_traffic(spark, _payloads(spark, tables), target, as_of=as_of).select(*DAILY_COLUMNS)
 
 
 def weighted_running_mean(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,10 +6,8 @@ between the write and the commit) rewrites rather than duplicates:
 
 * the event copy writes batch ``N`` to its own folder in overwrite mode and
   skips keys already stored by other batches;
-* the daily refreshes merge by latest fetch, which gives the same table
-  however often a payload is seen;
-* the play counter adds each batch's totals into the stored days and marks
-  every day with the last batch added, so a replayed batch adds nothing.
+* the daily refreshes and the play counter store batch ``N`` as load ``N`` of a
+  daily table. Its reader takes the latest fetch of a day, or sums the totals.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions import utc_date
-from daybook.operators.incremental import _has_data, load_daily
+from daybook.operators.incremental import _has_data, load_daily, read_loads, write_load
 from daybook.operators.skew import skew_split_join
 
 
@@ -89,63 +87,30 @@ def stream_append_events(stream: DataFrame, target: str, checkpoint: str,
 def stream_refresh_daily(stream: DataFrame, target: str, checkpoint: str, to_rows,
                          keys=("account", "date"), order=("fetched_at", "payload_id"),
                          entity: str = "account", available_now: bool = True) -> StreamingQuery:
-    """Flatten each micro-batch of payloads with ``to_rows`` and revise the
-    stored days, the latest fetch of a day winning."""
+    """Flatten each micro-batch of payloads with ``to_rows`` and add it to a daily
+    table; read it with the same keys and order for the latest fetch of each day."""
     def write_batch(batch: DataFrame, batch_id: int):
-        load_daily(batch.sparkSession, to_rows(batch), target, list(keys), list(order), entity=entity)
+        load_daily(batch.sparkSession, to_rows(batch), target, list(keys), list(order), entity=entity, number=batch_id)
 
     return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
-def add_daily_totals(spark: SparkSession, partial: DataFrame, target: str, batch_id: int,
-                     keys=("user_id", "date"), measures=("plays", "ms")) -> None:
-    """Add one batch's per-key totals into a month-partitioned table.
-
-    Each stored row remembers the last batch added into it; a replay of a
-    batch that was already added (a stop between this write and the
-    checkpoint commit) finds ``last_batch >= batch_id`` and adds nothing.
-    Only the months the batch touches are read and rewritten.
-    """
-    from daybook.operators.incremental import MONTH_PARTITION, _count_rows, remove_own_folder
-    from daybook.session import run_folder
-
-    keys, measures = list(keys), list(measures)
-    partial = partial.withColumn(MONTH_PARTITION, F.trunc(keys[1], "month"))
-    if not _has_data(spark, target):
-        rows = partial.withColumn("last_batch", F.lit(batch_id).cast("bigint"))
-    else:
-        months = [r[0] for r in partial.select(MONTH_PARTITION).distinct().collect()]
-        stored = spark.read.parquet(target).filter(F.col(MONTH_PARTITION).isin(months)).alias("s")
-        p = partial.alias("p")
-        j = stored.join(p, keys + [MONTH_PARTITION], "full")
-        done = F.col("s.last_batch").isNotNull() & (F.col("s.last_batch") >= batch_id)
-        fresh = F.col("p." + measures[0]).isNotNull() & ~done
-        cols = [F.col(k) for k in keys + [MONTH_PARTITION]]
-        for m in measures:
-            add = F.coalesce(F.col("s." + m), F.lit(0)) + F.coalesce(F.col("p." + m), F.lit(0))
-            cols.append(F.when(fresh, add).otherwise(F.col("s." + m)).alias(m))
-        cols.append(F.when(fresh, F.lit(batch_id).cast("bigint")).otherwise(F.col("s.last_batch"))
-                    .alias("last_batch"))
-        rows = j.select(*cols)
-    staging = run_folder(spark, "staging")
-    rows.write.parquet(staging)
-    staged, _ = _count_rows(spark.read.parquet(staging))
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH_PARTITION).parquet(target))
-    remove_own_folder(spark, staging)
+def read_totals(spark: SparkSession, target: str, keys=("user_id", "date"), measures=("plays", "ms")) -> DataFrame:
+    """Totals per key over all batches stored in a daily table."""
+    return read_loads(spark, target).groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
 def stream_daily_plays(stream: DataFrame, target: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Plays and milliseconds per user and UTC day, kept without streaming state.
 
-    Every micro-batch aggregates its own rows and adds them into the stored
-    totals, so late rows update their own day and the state store does not
-    grow with the number of (user, day) keys; read minutes as ms / 60000.
+    Every micro-batch stores the totals of its own rows, which ``read_totals``
+    adds up. Late rows thus update their own day, and no state grows with the
+    number of (user, day) keys; read minutes as ms / 60000.
     """
     def write_batch(batch: DataFrame, batch_id: int):
         partial = (batch.groupBy("user_id", utc_date("ts").alias("date"))
                    .agg(F.count(F.lit(1)).alias("plays"), F.sum("ms_played").alias("ms")))
-        add_daily_totals(batch.sparkSession, partial, target, batch_id)
+        write_load(partial, target, batch_id)
 
     return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)

@@ -67,7 +67,7 @@ def test_daily_replace_and_append_modes(spark, scratch):
         load_daily(spark, first, target, keys, order, "account", mode=mode)
         load_daily(spark, second, target, keys, order, "account", mode=mode)
         load_daily(spark, second, target, keys, order, "account", mode=mode) if mode == "replace" else None
-    got = sorted((r.account, r.contributions) for r in read_daily(spark, replace).collect())
+    got = sorted((r.account, r.contributions) for r in read_daily(spark, replace, keys, order).collect())
     assert got == [("a", 7), ("b", 3)]
     got = sorted((r.account, r.contributions) for r in read_daily(spark, append).collect())
     assert got == [("a", 5), ("a", 7), ("b", 3)]
@@ -92,5 +92,32 @@ def test_daily_rollup_by_day_partitions_and_rerun_replaces(spark, data_root, scr
     n = first.count()
     again = health.health_daily_rollup(spark, tables, target=target, grain="day")
     assert again.count() == n
-    folders = glob.glob(f"{target}/month_partition=*")
-    assert len(folders) == again.select("date").distinct().count()
+    folders = glob.glob(f"{target}/load=1/*/month_partition=*")
+    assert n and len(folders) >= again.select("date").distinct().count()
+    assert len(glob.glob(f"{target}/load=1/*/*/*.parquet")) == len(folders)
+
+
+def test_rollup_replaces_whole_days(spark, scratch):
+    from daybook.plans import health
+    day = lambda metric, when, value: (1, metric, dt.datetime(2024, 1, when, 12, tzinfo=UTC), value)
+    runs = [[day("step_count", 1, "10"), day("hrv_sdnn", 1, "50"), day("step_count", 2, "5"), day("step_count", 3, "7")],
+            [day("step_count", 1, "11"), day("step_count", 2, "unknown")]]
+    for i, rows in enumerate(runs):
+        samples = spark.createDataFrame(rows, "user_id long, metric string, startdate timestamp, value string")
+        samples.write.parquet(f"{scratch}/{i}/health_samples.parquet")
+        got = health.health_daily_rollup(spark, f"{scratch}/{i}", target=f"{scratch}/t")
+    assert sorted((r.metric, r.date.day, r.value) for r in got.collect()) == [("step_count", 1, 11.0), ("step_count", 3, 7.0)]
+
+
+def test_a_load_that_stopped_half_way_changes_nothing(spark, scratch):
+    import pathlib
+    batch = lambda value, fetch: spark.createDataFrame([("a", dt.date(2024, 1, 1), value, fetch)],
+                                                       "account string, date date, v long, fetch long")
+    keys, order = ["account", "date"], ["fetch"]
+    value = lambda: [r.v for r in read_daily(spark, scratch, keys, order).collect()]
+    load_daily(spark, batch(1, 1), scratch, keys, order, "account")
+    load_daily(spark, batch(2, 2), scratch, keys, order, "account")
+    pathlib.Path(scratch, "load=1/merged=false/_SUCCESS").unlink()   # as if the second had stopped before its end
+    assert value() == [1]
+    assert load_daily(spark, batch(3, 2), scratch, keys, order, "account") == 1
+    assert value() == [3]

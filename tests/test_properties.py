@@ -128,7 +128,7 @@ def test_daily_loads_in_any_order_keep_latest_fetch(spark, tmp_path_factory, row
         if i < len(parts) and parts[i]:
             load_daily(spark, spark.createDataFrame(parts[i], schema), target,
                        ["account", "date"], ["fetched_at", "payload_id"], "account")
-    got = sorted((r.account, r.date, r.v) for r in read_daily(spark, target).collect())
+    got = sorted((r.account, r.date, r.v) for r in read_daily(spark, target, ["account", "date"], ["fetched_at", "payload_id"]).collect())
     best = {}
     for acct, day, value, fetched, pid in data:
         key = (acct, day)

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from daybook.operators.incremental import read_daily
+from daybook.operators.incremental import merge_loads, read_daily, write_load
 from daybook.plans import activity, contributions, traffic
 from daybook.streaming import loads as S
 from daybook.tables import read_table
@@ -65,9 +65,9 @@ def test_daily_refresh_streams_match_batch(spark, data_root, scratch):
     for to_rows, target, ckpt in runs:
         S.stream_refresh_daily(spark.readStream.schema(schema).parquet(landing), target, ckpt,
                                to_rows).awaitTermination()
-    assert_same_rows(read_daily(spark, f"{scratch}/tt").select(*traffic.DAILY_COLUMNS),
+    assert_same_rows(read_daily(spark, f"{scratch}/tt", traffic.DAILY_KEYS, traffic.LATEST_FIRST).select(*traffic.DAILY_COLUMNS),
                      duck(tables, traffic.TRAFFIC_LOAD_SQL))
-    assert_same_rows(read_daily(spark, f"{scratch}/ct").select(*contributions.CALENDAR_COLUMNS),
+    assert_same_rows(read_daily(spark, f"{scratch}/ct", contributions.DAILY_KEYS, contributions.LATEST_FIRST).select(*contributions.CALENDAR_COLUMNS),
                      duck(tables, contributions.CALENDAR_LOAD_SQL))
 
 
@@ -81,8 +81,7 @@ def test_play_counts_stream_updates_late_days(spark, data_root, scratch):
         _land(spark, [p], landing)
         S.stream_daily_plays(spark.readStream.schema(plays.schema).parquet(landing), target,
                              ckpt).awaitTermination()
-    got = read_daily(spark, target).select("user_id", "date", "plays",
-                                           (F.col("ms") / 60000.0).alias("minutes"))
+    got = S.read_totals(spark, target).select("user_id", "date", "plays", (F.col("ms") / 60000.0).alias("minutes"))
     assert_same_rows(got, duck(tables, streams.DAILY_PLAYS_SQL))
 
 
@@ -91,8 +90,13 @@ def test_daily_totals_replay_adds_nothing(spark, scratch):
     partial = spark.createDataFrame([(1, dt.date(2024, 1, 1), 2, 100)], "user_id long, date date, plays long, ms long")
     later = spark.createDataFrame([(1, dt.date(2024, 1, 1), 1, 50), (2, dt.date(2024, 1, 2), 1, 10)],
                                   "user_id long, date date, plays long, ms long")
-    S.add_daily_totals(spark, partial, f"{scratch}/t", 0)
-    S.add_daily_totals(spark, later, f"{scratch}/t", 1)
-    S.add_daily_totals(spark, later, f"{scratch}/t", 1)     # replay of batch 1
-    got = sorted((r.user_id, r.plays, r.ms) for r in read_daily(spark, f"{scratch}/t").collect())
-    assert got == [(1, 3, 150), (2, 1, 10)]
+    write_load(partial, f"{scratch}/t", 0)
+    write_load(later, f"{scratch}/t", 1)
+    write_load(later, f"{scratch}/t", 1)     # replay of batch 1
+    totals = lambda: sorted((r.user_id, r.plays, r.ms) for r in S.read_totals(spark, f"{scratch}/t").collect())
+    assert totals() == [(1, 3, 150), (2, 1, 10)]
+    merge_loads(spark, f"{scratch}/t", S.read_totals(spark, f"{scratch}/t"))
+    assert totals() == [(1, 3, 150), (2, 1, 10)]
+    write_load(later, f"{scratch}/t", 1)    # replay after the merge
+    write_load(later, f"{scratch}/t", 2)
+    assert totals() == [(1, 4, 200), (2, 2, 20)]
