@@ -390,30 +390,33 @@ def scan_sqlite_files(files: DataFrame, table: str, columns: list[str],
     """One table of many SQLite database files, every column read as text.
 
     Each file is opened from its bytes in memory (no local copy), so a file
-    must fit in one task; a file that does not open yields no rows.
+    must fit in one task. A damaged file gives none of its rows but a single
+    one with the reason in ``error``.
     """
     import re as _re
     if not _re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", table) or not all(
             _re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", c) for c in columns):
         raise ValueError("table and column names must be plain identifiers")
     names = [c.lower() for c in columns]
-    schema = ", ".join(["path string"] + [f"{n} string" for n in names])
+    schema = ", ".join(["path string"] + [f"{n} string" for n in names] + ["error string"])
     select = ", ".join(f"CAST({c} AS TEXT)" for c in columns)
 
     def read(batches):
         import sqlite3
         for pdf in batches:
-            out = []
             for path, content in zip(pdf[path_col], pdf[content_col]):
+                con = sqlite3.connect(":memory:")
                 try:
-                    con = sqlite3.connect(":memory:")
                     con.deserialize(bytes(content))
-                    for row in con.execute(f"SELECT {select} FROM {table}"):
-                        out.append((path,) + tuple(row))
+                    [state] = con.execute("PRAGMA quick_check(1)").fetchone()
+                    if state != "ok":
+                        raise sqlite3.DatabaseError(state)
+                    rows = [(path, *row, None) for row in con.execute(f"SELECT {select} FROM {table}")]
+                except (sqlite3.Error, TypeError) as error:  # a null content has no bytes
+                    rows = [(path, *[None] * len(names), str(error))]
+                finally:
                     con.close()
-                except Exception:
-                    continue
-            yield pd.DataFrame(out, columns=["path"] + names)
+                yield pd.DataFrame(rows, columns=["path", *names, "error"])
 
     return files.select(path_col, content_col).mapInPandas(read, schema)
 

@@ -405,21 +405,30 @@ def batch_keys(spark: SparkSession, tables: str, size: int = 100) -> DataFrame:
     return pack(missing_keys(spark, tables), "uri", size)
 
 
-def backfill_features(plays: DataFrame, cache: DataFrame, resolver, schema: str, cache_path: str,
-                      size: int = 100) -> DataFrame:
+#: Declared type of the feature cache.
+FEATURE_SCHEMA = """uri string, id string, danceability decimal(38,18), energy decimal(38,18), key bigint,
+    loudness decimal(38,18), mode bigint, speechiness decimal(38,18), acousticness decimal(38,18),
+    instrumentalness decimal(38,18), liveness decimal(38,18), valence decimal(38,18), tempo decimal(38,18),
+    type string, track_href string, analysis_url string, duration_ms bigint, time_signature bigint"""
+
+
+def backfill_features(plays: DataFrame, cache_path: str, resolver, size: int = 100) -> DataFrame:
     """Look up features for played URIs missing from the cache, one resolver
-    call per batch of ``size``, and append the replies to the cache.
+    call per batch of ``size``, and append the replies to the same cache.
 
     Replies are written to a staging folder before they are appended, so a
-    retried lookup task cannot add a row twice. Returns the appended rows.
+    retried lookup task cannot add a row twice. Returns the appended rows;
+    URIs without a reply are looked up again by the next run.
     """
     from daybook.operators.enrich import batch_keys as pack, enrich_batched
-    from daybook.sources.sinks import sink_append
-    batches = pack(uris_without_features(plays, cache), "uri", size)
-    staged = cache_path.rstrip("/") + "/_replies"
-    enrich_batched(batches, resolver, schema).write.mode("overwrite").parquet(staged)
-    replies = plays.sparkSession.read.parquet(staged)
-    sink_append(replies, cache_path + "/features")
+    from daybook.session import run_folder
+    from daybook.sources.sinks import sink_typed
+    spark = plays.sparkSession
+    missing = uris_without_features(plays, spark.read.parquet(cache_path))
+    staged = run_folder(spark, "feature_replies")
+    enrich_batched(pack(missing, "uri", size), resolver, FEATURE_SCHEMA).write.parquet(staged)
+    replies = spark.read.parquet(staged)
+    sink_typed(replies, cache_path, replies.schema)
     return replies
 
 

@@ -68,10 +68,17 @@ def test_sqlite_files(spark):
     con.execute("CREATE TABLE T (A TEXT, B INTEGER)")
     con.executemany("INSERT INTO T VALUES (?, ?)", [("x", 1), (None, 2)])
     con.commit()
-    files = spark.createDataFrame([("one.db", bytearray(con.serialize())), ("bad.db", bytearray(b"nope"))],
+    small = bytes(con.serialize())
+    con.executemany("INSERT INTO T VALUES (?, ?)", [("y" * 50, i) for i in range(2000)])
+    con.commit()
+    large = bytes(con.serialize())
+    half = len(large) // 2
+    damaged = large[:half] + bytes(8192) + large[half + 8192:]    # pages overwritten for the test
+    files = spark.createDataFrame([("one.db", small), ("bad.db", b"nope"), ("half.db", damaged), ("none.db", None)],
                                   "path string, content binary")
-    got = sorted((r.path, r.b, r.a) for r in D.scan_sqlite_files(files, "T", ["A", "B"]).collect())
-    assert got == [("one.db", "1", "x"), ("one.db", "2", None)]
+    rows = D.scan_sqlite_files(files, "T", ["A", "B"]).collect()
+    assert sorted((r.path, r.b, r.a) for r in rows if r.error is None) == [("one.db", "1", "x"), ("one.db", "2", None)]
+    assert sorted(r.path for r in rows if r.error) == ["bad.db", "half.db", "none.db"]
     with pytest.raises(ValueError):
         D.scan_sqlite_files(files, "T; DROP", ["A"])
 
