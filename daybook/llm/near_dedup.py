@@ -19,6 +19,7 @@ from xxhash import xxh64_intdigest
 from daybook.llm.common import settle, text_key
 from daybook.llm.graph import connected_components
 from daybook.llm.textbytes import LOWER
+from daybook.operators.skew import skew_split_join
 from daybook.shipping import ship_by_value
 from daybook.tables import read_table
 
@@ -155,7 +156,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     names = (groups.join(first, groups.node == first.fp).groupBy("component").agg(F.min("first").alias("least")))
     by_print = (first.join(groups.join(names, "component").select(F.col("node").alias("fp"), "least"), "fp", "left")
                 .select("fp", F.coalesce("least", "first").alias("component_id")))
-    return prints.join(by_print, "fp").select("doc_id", "version", "fp", "component_id")
+    return skew_split_join(prints, by_print, ["fp"]).select("doc_id", "version", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
