@@ -1,9 +1,11 @@
 """Quality filter: how surprising a text is to a language model of trusted text.
 
-The model is an interpolated Kneser-Ney model of byte n-grams with three
-discounts. Its counts come from every trusted text and are joined shard by shard
-with the totals of their contexts and with the next lower order. A document's
-perplexity is judged by the quantiles of the trusted texts in its language.
+The model is an interpolated Kneser-Ney model of word n-grams with three discounts.
+Texts fall into two halves, and each is scored by the model of the other half's
+trusted texts, so that no text meets its own n-grams. Every n-gram gets a weight:
+what its presence adds to the logarithm of a text's probability. The weights stay in
+Spark and are joined with the n-grams of each text. A text's perplexity is judged by
+the quantiles of the trusted texts in its language.
 """
 
 from __future__ import annotations
@@ -15,44 +17,69 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from daybook.llm.common import BROADCAST_BYTES, settle, text_key
-from daybook.llm.textbytes import LOWER, groups
+from daybook.llm.common import settle, text_key
+from daybook.llm.textbytes import Hashes, byte_class, groups, spans
 from daybook.shipping import ship_by_value
 from daybook.tables import read_table
 
 ship_by_value(__name__)
 
-#: Bytes in the longest n-gram.
-ORDER = 4
 #: Documents stay between these quantiles of their language's trusted texts.
 QUANTILES = (0.002, 0.998)
-#: N-grams looked up in one pass over the documents, by the size of their entries.
-GRAMS_PER_PASS = BROADCAST_BYTES // 16
-COUNT_BYTES = 4 << 20
-
-
-def _grams(data: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that lie within a text, as numbers, and the place of each one's first byte."""
-    data = LOWER[data].astype(np.int64)
-    n = max(len(data) - order + 1, 0)
-    codes = reduce(lambda code, i: code << 8 | data[i:i + n], range(order), np.zeros(n, np.int64))
-    inside = np.ones(n, bool)
-    for cut in range(1, order):
-        at = bounds[1:-1] - cut
-        inside[at[(at >= 0) & (at < n)]] = False
-    place = np.flatnonzero(inside)
-    return codes[place], place
-
-
-def count_grams(docs: DataFrame, order: int = ORDER) -> DataFrame:
-    """``gram, n`` over all texts; a gram is its bytes as one number, A-Z lower-cased."""
+#: Words are runs of letters, digits and bytes beyond ASCII, or runs of other marks; case counts.
+IN_WORD = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
+IN_MARK = byte_class((0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
+#: Stand before and after the words of a text. The lowest bit of each word tells the half.
+START, END = 2, 4
+#: Bits by which a word is rotated for each word after it in an n-gram.
+TURN = 21
+
+
+def _trigrams(data: np.ndarray, bounds: np.ndarray, half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The three words that end at each word and at the end of each text, as rows, and their text's number."""
+    starts, ends = (np.concatenate(x) for x in zip(*[spans(kind[data], bounds)[:2] for kind in (IN_WORD, IN_MARK)]))
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], ends[order]
+    n = np.diff(np.searchsorted(starts, bounds))
+    text = np.repeat(np.arange(len(n)), n + 3 * (n > 0))
+    last = np.cumsum(n + 3 * (n > 0))[n > 0] - 1
+    words, inner = np.full(len(text), START, np.uint64), np.ones(len(text), bool)
+    words[last] = END
+    inner[last] = False
+    first = np.concatenate([[0], last[:-1] + 1]) if len(last) else last
+    inner[first] = inner[first + 1] = False
+    words[inner] = Hashes(data).of(starts, ends)
+    words = words & np.uint64(2**64 - 2) | half[text].astype(np.uint64)
+    inner[last] = True
+    at = np.flatnonzero(inner)
+    return np.stack([words[at - 2], words[at - 1], words[at]]), text[at]
+
+
+def _turned(word: np.ndarray, times: int = 1) -> np.ndarray:
+    return word << np.uint64(TURN * times) | word >> np.uint64(64 - TURN * times)
+
+
+def _gram(*words: str) -> Column:
+    """The number of an n-gram, from its words."""
+    def turned(word: str, times: int) -> Column:
+        bits = TURN * times
+        return F.shiftleft(word, bits).bitwiseOR(F.shiftrightunsigned(word, 64 - bits)) if times else F.col(word)
+
+    return reduce(Column.bitwiseXOR, [turned(w, len(words) - i) for i, w in enumerate(words, 1)])
+
+
+def count_trigrams(docs: DataFrame) -> DataFrame:
+    """``a, b, c, n``: how often three words follow each other, over all texts of a half."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, bounds in groups(batch.column(0), COUNT_BYTES):
-                found = np.unique(_grams(data, bounds, order)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["gram", "n"])
+            half = batch.column(1).to_numpy() & 1
+            for first, end, data, bounds in groups(batch.column(0)):
+                (a, b, c), _ = _trigrams(data, bounds, half[first:end])
+                _, at, n = np.unique(_turned(a, 2) ^ _turned(b) ^ c, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x[at].view(np.int64)) for x in (a, b, c)] + [pa.array(n)], names=["a", "b", "c", "n"])
 
-    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return (docs.select("text", text_key(F.col("text"))).mapInArrow(count, "a long, b long, c long, n long")
+            .groupBy("a", "b", "c").agg(F.sum("n").alias("n")))
 
 
 def _discount(counts: DataFrame) -> Column:
@@ -63,104 +90,79 @@ def _discount(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, each[0]).when(F.col("n") == 2, each[1]).otherwise(each[2])
 
 
-def train(trusted: DataFrame, order: int = ORDER) -> list[tuple[DataFrame, DataFrame]]:
-    """For each order from 1: ``gram, p`` of the grams seen, and ``context, rest`` with the share left to the lower order."""
-    levels = [settle(count_grams(trusted, order))]
-    for size in range(order - 1, 0, -1):  # lower orders count the different bytes that come before
-        suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1))
-        levels.append(settle(levels[-1].groupBy(suffix.alias("gram")).agg(F.count("*").alias("n"))))
-    model = []
-    for counts in reversed(levels):
-        taken = _discount(counts)
-        rows = counts.withColumns({"context": F.shiftright("gram", 8), "taken": taken})
-        totals = settle(rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("taken").alias("taken_all"))
-                        .withColumn("rest", F.col("taken_all") / F.col("total")))
-        if model:
-            suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * len(model)) - 1)).alias("suffix")
-            lower = model[-1][0].select(F.col("gram").alias("suffix"), F.col("p").alias("lower"))
-            rows = rows.withColumn("suffix", suffix).join(lower, "suffix")
-        else:
-            rows = rows.withColumn("lower", F.lit(1 / 256))
-        p = (F.col("n") - F.col("taken")) / F.col("total") + F.col("rest") * F.col("lower")
-        model.append((settle(rows.join(totals, "context").select("gram", p.alias("p"))), totals.select("context", "rest")))
-    return model
-
-
-def _table(rows: DataFrame, key: str, value: str) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and logarithms for the workers, sorted by key."""
-    found = rows.select(key, value).toPandas().sort_values(key)
-    return found[key].to_numpy(np.int64), np.log(found[value].to_numpy()).astype(np.float32)
-
-
-def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each key is in the table, and its value (0 without one)."""
-    if not len(table[0]):
-        return np.zeros(len(keys), bool), np.zeros(len(keys), np.float32)
-    at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
-    found = table[0][at] == keys
-    return found, np.where(found, table[1][at], np.float32(0))
-
-
-def perplexity(docs: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """``doc_id, version, perplexity`` for each text; null for texts shorter than an n-gram.
-
-    The lower orders go to every worker. N-grams of the highest order are looked up
-    in shards of bounded size, one pass each, which add what the gram changes.
+def train(trusted: DataFrame) -> DataFrame:
+    """``gram, weight``: the logarithms that n-grams of one to three words add to the score of a text.
+
+    An n-gram adds what its last word gains over the shorter n-gram, and the share that
+    it leaves to shorter ones as a context. The n-gram without words is the half's number.
+    """
+    three = settle(count_trigrams(trusted))
+    two = settle(three.groupBy("b", "c").agg(F.count("*").alias("n")))  # shorter ones count the different words before them
+    one = settle(two.groupBy("c").agg(F.count("*").alias("n")))
+    unseen = 1 / (one.count() + 1)
+    lower, weights = None, []
+    for counts, words in ((one, ["c"]), (two, ["b", "c"]), (three, ["a", "b", "c"])):
+        half = F.col("c").bitwiseAND(F.lit(1))
+        context, suffix = (_gram(*words[:-1]), _gram(*words[1:])) if lower else (half, half)
+        rows = counts.select(_gram(*words).alias("gram"), context.alias("context"), suffix.alias("suffix"), "n",
+                             _discount(counts).alias("taken"))
+        totals = settle(rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("taken").alias("taken_all")))
+        rows = rows.join(lower, "suffix") if lower else rows.withColumn("lower", F.lit(unseen))
+        left = F.col("taken_all") / F.col("total") * F.col("lower")
+        p = (F.col("n") - F.col("taken")) / F.col("total") + left
+        rows = rows.join(totals, "context").select("gram", p.alias("p"), F.log(p / left).alias("weight"))
+        if len(words) < 3:
+            rows = settle(rows)
+        rest = F.log(F.col("taken_all") / F.col("total")) + (0.0 if lower else float(np.log(unseen)))
+        weights += [rows.select("gram", "weight"), totals.select(F.col("context").alias("gram"), rest.alias("weight"))]
+        lower = rows.select(F.col("gram").alias("suffix"), F.col("p").alias("lower"))
+    return reduce(DataFrame.unionByName, weights).groupBy("gram").agg(F.sum("weight").alias("weight"))
+
+
+def text_grams(docs: DataFrame) -> DataFrame:
+    """``version, gram, n`` for each n-gram of a text, numbered as in the other half's model.
+
+    The n-gram without words counts the words and the end of the text.
     """
-    order = len(model)
-    lower = [(_table(grams, "gram", "p"), _table(rest, "context", "rest"))
-             for (grams, _), (_, rest) in zip(model[:-1], model[1:])]
-    shards = max(1, -(-model[-1][0].count() // GRAMS_PER_PASS))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def scored(shard: int) -> DataFrame:
-        top = _table(model[-1][0].where(F.pmod("gram", F.lit(shards)) == shard), "gram", "p")
-
-        def backed_off(codes: np.ndarray) -> np.ndarray:
-            total = np.log(np.full(len(codes), 1 / 256, np.float32))
-            for size, (grams, rest) in enumerate(lower, 1):
-                found, p = _look_up(grams, codes & (1 << 8 * size) - 1)
-                total = np.where(found, p, total) + _look_up(rest, (codes & (1 << 8 * size + 8) - 1) >> 8)[1]
-            return total
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for first, end, data, bounds in groups(batch.column(2)):
-                    codes, place = _grams(data, bounds, order)
-                    found, p = _look_up(top, codes)
-                    score = p.astype(np.float64)
-                    other = ~found if shard == 0 else np.zeros(len(codes), bool)
-                    score[other] = backed_off(codes[other])
-                    if shard:
-                        score[found] -= backed_off(codes[found])
-                    text = np.searchsorted(bounds, place, "right") - 1
-                    size = end - first
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(first, size), batch.column(1).slice(first, size),
-                         pa.array(np.bincount(text, score, size), pa.float64()), pa.array(np.bincount(text, minlength=size))],
-                        names=["doc_id", "version", "score", "n"])
-
-        return (docs.select("doc_id", text_key(F.col("text")), "text")
-                .mapInArrow(run, f"doc_id {kind}, version long, score double, n long"))
-
-    parts = reduce(DataFrame.unionByName, [scored(i) for i in range(shards)])
-    if shards > 1:
-        parts = parts.groupBy("doc_id", "version").agg(F.sum("score").alias("score"), F.max("n").alias("n"))
-    return parts.select("doc_id", "version", F.exp(-F.col("score") / F.nullif("n", F.lit(0))).alias("perplexity"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            version = batch.column(1).to_numpy()
+            for first, end, data, bounds in groups(batch.column(0)):
+                half = ~version[first:end] & 1
+                (a, b, c), text = _trigrams(data, bounds, half)
+                size = np.bincount(text, minlength=end - first)
+                some = np.flatnonzero(size)
+                root = half[some].astype(np.uint64)
+                start = root | np.uint64(START)
+                gram = np.concatenate([_turned(a, 2) ^ _turned(b) ^ c, _turned(b) ^ c, c, _turned(start) ^ start, start])
+                text = np.concatenate([text, text, text, some, some])
+                _, at, n = np.unique(gram + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(version[first:end][np.concatenate([text[at], some])]),
+                     pa.array(np.concatenate([gram[at], root]).view(np.int64)), pa.array(np.concatenate([n, size[some]]))],
+                    names=["version", "gram", "n"])
+
+    return docs.select("text", text_key(F.col("text"))).mapInArrow(count, "version long, gram long, n long")
+
+
+def perplexity(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """``version, perplexity`` for each different text that has words and a model to score it."""
+    size = F.sum(F.when(F.col("gram").between(0, 1), F.col("n")))
+    return (text_grams(docs).join(model, "gram").groupBy("version")
+            .agg(F.exp(-F.sum(F.col("n") * F.col("weight")) / size).alias("perplexity")))
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantiles=QUANTILES) -> DataFrame:
     """``doc_id, lang, perplexity, keep`` for each document, with a model of those in ``trusted_ids``.
 
     Documents stay if their perplexity lies between the quantiles of the trusted ones
-    in their language, or if there is nothing to judge them by: a text shorter than an
-    n-gram, or a language without trusted text.
+    in their language, or if there is nothing to judge them by: a text without words, or
+    a language without trusted text.
     """
     trusted = docs.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
-    scores = settle(perplexity(docs, train(trusted)).distinct())
-    langs = docs.select("doc_id", text_key(F.col("text")).alias("version"), "lang").distinct()
-    rated = langs.join(scores, langs.doc_id.eqNullSafe(scores.doc_id) & (langs.version == scores.version)).select(
-        langs.doc_id, F.coalesce("lang", F.lit("")).alias("language"), "lang", "perplexity")
+    scores = settle(perplexity(docs, train(trusted)))
+    rated = (docs.select("doc_id", text_key(F.col("text")).alias("version"), "lang").distinct().join(scores, "version", "left")
+             .select("doc_id", F.coalesce("lang", F.lit("")).alias("language"), "lang", "perplexity"))
     limits = (rated.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi").groupBy("language")
               .agg(F.percentile_approx("perplexity", list(quantiles), 10000).alias("limits")))
     inside = F.col("perplexity").between(F.col("limits")[0], F.col("limits")[1])

@@ -179,3 +179,14 @@ def test_models_without_labels(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert toxicity.drop_toxic(docs.drop("toxicity"), labels).count() == docs.count()
     assert quality.judge_quality(docs, labels).where("keep").count() == len(TEXTS)
+
+
+def test_quality_sees_the_order_of_words(spark):
+    # Made-up words with equal ends, always in the same order in trusted text.
+    words, rng = [f"abc{x}cba" for x in "defghijklmnopqrs"], random.Random(2)
+    trusted = [(i, " ".join((words[i % 16:] + words[:i % 16]) * 4 + [f"t{i % 5}"]), "en") for i in range(60)]
+    mixed = [(i, " ".join([*rng.sample(words * 4, 64), "t1"]), "en") for i in range(60, 70)]
+    docs = spark.createDataFrame([*trusted, *mixed], "doc_id long, text string, lang string")
+    found = _by_id(quality.judge_quality(docs, docs.where("doc_id < 60")), "doc_id", "perplexity", "keep")
+    assert max(found[i][0] for i in range(60)) < min(found[i][0] for i in range(60, 70))
+    assert not any(found[i][1] for i in range(60, 70))
