@@ -4,7 +4,8 @@ The index stores postings of the corpus: term, document, word position and the
 words around it. A passage of a test item is looked up by its rarest terms, as
 counted over the whole corpus, so only those terms need postings. Each posting
 meets the item positions of its term, and the words around both are aligned to
-give the exact run of words they share.
+give the exact run of words they share. Passages with some words changed are found
+by the rarest terms of their item, which then lie about as far apart as in the item.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ ship_by_value(__name__)
 
 #: Consecutive words that a document must share with an item.
 WINDOW = 10
+#: Terms by which a changed passage is looked up, the share of them it must hold, and the words by which they may shift.
+RARE_TERMS, RARE_SHARE, SLACK = 5, 0.6, 5
 #: Words are runs of digits, letters and bytes beyond ASCII, with A-Z lower-cased.
 IN_WORD = byte_class((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 #: Terms looked up in one pass over the corpus; larger sets take several passes.
@@ -144,32 +147,52 @@ def phrase_matches(index: DataFrame, places: DataFrame) -> DataFrame:
             .select("id", "item_id", F.expr("pos - left").alias("first"), F.expr("pos + right").alias("last")))
 
 
-def proximity_matches(docs: DataFrame, items: DataFrame, terms: int = 3, slack: int = 5) -> DataFrame:
-    """Documents that hold an item's rarest terms about as far apart as the item does: ``doc_id, item_id``.
+def rarest_terms(places: DataFrame, terms: int = RARE_TERMS, window: int = WINDOW) -> DataFrame:
+    """A place for each of an item's rarest terms that the corpus has, and how many of them a document must ``hold``.
 
-    Postings are shifted by the term's place in the item; the shifted positions of
-    all of the item's ``terms`` rarest terms must lie within ``slack`` words.
+    Items shorter than a window need all of them, at the same distances.
+    """
+    item = Window.partitionBy("id")
+    share = F.when(F.col("n") < window, 1.0).otherwise(RARE_SHARE)
+    return (places.dropDuplicates(["id", "term"])
+            .withColumn("hold", F.ceil(share * F.least(F.count("*").over(item), F.lit(terms)))).where("uses > 0")
+            .withColumn("r", F.row_number().over(item.orderBy("uses", "term"))).where(F.col("r") <= terms)
+            .select("term", F.col("id").alias("item"), F.col("pos").alias("at"), "hold", (F.col("n") < window).alias("short"),
+                    F.concat("before", "after").alias("around")))
+
+
+def near_matches(index: DataFrame, rare: DataFrame, slack: int = SLACK) -> DataFrame:
+    """Documents that hold an item's rarest terms about as far apart as the item does: ``id, item_id``.
+
+    Postings are shifted by the term's place in the item, and the shifted positions must
+    lie within ``slack`` words. A posting counts if half of the item's words around the
+    term are around it too.
     """
-    places = settle(with_uses(docs, item_places(items)).dropDuplicates(["id", "term"]))
-    order = Window.partitionBy("id").orderBy("uses", "term")
-    rare = settle(places.withColumn("r", F.row_number().over(order))
-                  .withColumn("all", F.max("r").over(Window.partitionBy("id"))).where(F.col("r") <= terms)
-                  .select("term", F.col("id").alias("item"), F.col("pos").alias("at"), F.least("all", F.lit(terms)).alias("all")))
-    index = reduce(DataFrame.unionByName, [positional_index(keyed(docs, "doc_id"), part, 0) for part in _passes(rare)])
     near = Window.partitionBy("id", "item").orderBy("start").rangeBetween(0, slack)
-    return (index.join(broadcast_if_small(rare, 64), "term").withColumn("start", F.col("pos") - F.col("at"))
-            .withColumn("met", F.size(F.collect_set("term").over(near))).where(F.col("met") >= F.col("all"))
-            .select(F.col("id.key").alias("doc_id"), F.col("item.key").alias("item_id")).distinct())
+    alike = F.size(F.array_intersect(F.concat("before", "after"), "around")) * 2 >= F.size(F.array_distinct("around"))
+    step = F.when(F.col("short"), slack + 1).otherwise(1)
+    return (index.join(broadcast_if_small(rare, 64 + 16 * WINDOW), "term").where(alike)
+            .select("id", "item", "term", "hold", ((F.col("pos") - F.col("at")) * step).alias("start"))
+            .withColumn("met", F.size(F.collect_set("term").over(near))).where(F.col("met") >= F.col("hold"))
+            .select("id", F.col("item.key").alias("item_id")).distinct())
+
+
+def proximity_matches(docs: DataFrame, items: DataFrame, terms: int = RARE_TERMS, slack: int = SLACK) -> DataFrame:
+    """Documents with a passage close to an item: ``doc_id, item_id``; see :func:`near_matches`."""
+    rare = settle(rarest_terms(with_uses(docs, item_places(items)), terms))
+    index = reduce(DataFrame.unionByName, [positional_index(keyed(docs, "doc_id"), part) for part in _passes(rare)])
+    return near_matches(index, rare, slack).select(F.col("id.key").alias("doc_id"), "item_id").distinct()
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document ``id`` (see :func:`keyed`): ``n_words``, ``n_hit`` words in matches and the ``items`` matched.
 
-    A null or empty text has no words; items without words match nothing.
+    ``near_items`` are those found by proximity, whether or not they match word for word. A null or empty text has no words; items without words match nothing.
     """
-    places = settle(rarest_places(with_uses(docs, item_places(items, window)), window))
+    used = settle(with_uses(docs, item_places(items, window)))
+    places, rare = settle(rarest_places(used, window)), settle(rarest_terms(used, window=window))
     index = settle(reduce(DataFrame.unionByName, [
-        positional_index(keyed(docs, "doc_id"), terms, window - 1) for terms in _passes(places)]))
+        positional_index(keyed(docs, "doc_id"), terms, window - 1) for terms in _passes(places.select("term").union(rare.select("term")))]))
     runs = F.sort_array(F.collect_set(F.struct("first", "last")))
     new = lambda s, r: F.greatest(r["last"] - F.greatest(r["first"] - 1, s.end), F.lit(0))
     covered = F.aggregate(runs, F.struct(F.lit(0).cast("long").alias("n"), F.lit(-1).cast("long").alias("end")),
@@ -177,21 +200,23 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
                           lambda s: s.n)
     found = phrase_matches(index.where("term is not null"), places).groupBy("id").agg(
         covered.alias("n_hit"), F.collect_set(F.col("item_id").cast("string")).alias("items"))
+    near = near_matches(index.where("term is not null"), rare).groupBy("id").agg(
+        F.collect_set(F.col("item_id").cast("string")).alias("near_items"))
     sizes = index.where("term is null").select("id", F.col("pos").alias("n_words")).distinct()
-    return sizes.join(found, "id", "left").select(
+    return sizes.join(found, "id", "left").join(near, "id", "left").select(
         "id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce(F.sort_array("items"), F.array().cast("array<string>")).alias("items"))
+        *[F.coalesce(F.sort_array(c), F.array().cast("array<string>")).alias(c) for c in ("items", "near_items")])
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents that share no passage with any item."""
-    hit = contamination(docs, items, window).where("n_hit > 0").select(F.col("id").alias("_hit"))
+    """The documents that share no passage with any item, neither word for word nor by proximity."""
+    hit = contamination(docs, items, window).where("n_hit > 0 or size(near_items) > 0").select(F.col("id").alias("_hit"))
     own = F.struct(docs.doc_id.alias("key"), text_key(docs.text).alias("version"))
     return docs.join(hit, own == hit._hit, "left_anti")
 
 
 def contamination_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Per document: its words, those inside benchmark passages and the items they come from."""
+    """Per document: its words, those inside benchmark passages, the items they come from and the items found by proximity."""
     found = contamination(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
     return found.select(F.col("id.key").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "near_items")

@@ -98,6 +98,18 @@ def test_contamination(spark, docs):
     assert sorted(map(tuple, near)) == [(8, 2), (9, 2)]
 
 
+def test_changed_passages(spark):
+    words = _words(20, 40).split()
+    changed = [f"other{i}" if i % 10 == 5 else w for i, w in enumerate(words)]
+    mixed = random.Random(1).sample(changed, 40)
+    texts = {1: _words(21, 30) + " " + " ".join(changed) + " end", 2: " ".join(mixed), 3: _words(22, 300), 4: "one three two"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words)), (2, "one two three"), (3, "absent one")], "item_id long, text string")
+    found = {r.id.key: (r.n_hit, r.near_items) for r in contamination.contamination(docs, items).collect()}
+    assert found == {1: (0, ["1"]), 2: (0, []), 3: (0, []), 4: (0, [])}
+    assert {r.doc_id for r in contamination.drop_contaminated(docs, items).collect()} == {2, 3, 4}
+
+
 def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
 
