@@ -6,14 +6,17 @@ written to survive a stop at any point:
 * Key-mark loads write each batch to a folder named by its load version in
   overwrite mode, then append the ledger. A replay after a stop recomputes
   the same version and rewrites that folder.
-* Daily tables keep each load in a folder of its own. Readers see only loads
-  whose files are all in place and pick the rows that count, so a load never
-  rewrites or deletes what is stored. ``merge_loads`` shortens what they read.
+* Daily tables keep each load in a folder of its own, named by its number and by
+  what wrote it, so that batch jobs and streams may share a table. Readers see
+  only loads whose files are all in place and pick the rows that count, so a load
+  never rewrites or deletes what is stored. ``merge_loads`` shortens what they read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -134,56 +137,89 @@ def lookback_ranges(stored: DataFrame, entity: str, date_col: str, days: int, as
             .withColumn("valid", F.col("start_date") <= F.col("end_date")))
 
 
-def committed_loads(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
-    """Number of each finished load, and whether it merges all loads up to it.
+MERGED = "merged"
+
+
+def committed_loads(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """Number and writer of each finished load in order.
 
     Spark puts ``_SUCCESS`` into a folder once all its files are in place.
     """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/load=*/merged=*/_SUCCESS")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/load=*/writer=*/_SUCCESS")
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
     folders = [x.getPath().getParent() for x in found or []]
-    return sorted((int(x.getParent().getName().split("=")[1]), x.getName() == "merged=true") for x in folders)
+    return sorted((int(x.getParent().getName().split("=")[1]), x.getName().split("=")[1]) for x in folders)
+
+
+def _load_folder(number: int, writer: str) -> str:
+    return f"load={number}/writer={writer}"
 
 
-def _load_folder(table: str, number: int, merged: bool) -> str:
-    return f"{table.rstrip('/')}/load={number}/merged={str(merged).lower()}"
+def _merged_folders(table: str, number: int) -> str:
+    """Where a merged load keeps the names of the loads it stands for."""
+    return f"{table.rstrip('/')}/merged_loads/load={number}"
+
+
+def next_load(spark: SparkSession, table: str) -> int:
+    done = committed_loads(spark, table)
+    return done[-1][0] + 1 if done else 0
 
 
 def write_load(rows: DataFrame, table: str, number: int, date_col: str = "date", grain: str = "month",
-               merged: bool = False) -> int:
-    """Write one load of a daily table and return its row count; the same number again replaces that load.
+               writer: str = "batch") -> int:
+    """Write one load of a daily table and return its row count; the same number and writer again replace that load.
 
     The rebalance gives each period folder few files, however many tasks there are.
     """
     rows = rows.withColumn(MONTH_PARTITION, period_partition(date_col, grain)).hint("rebalance", MONTH_PARTITION)
     observed, obs = _count_rows(rows)
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(MONTH_PARTITION).parquet(_load_folder(table, number, merged)))
+     .partitionBy(MONTH_PARTITION).parquet(f"{table.rstrip('/')}/{_load_folder(number, writer)}"))
     return obs.get["rows"]
 
 
+def write_batch_once(rows: DataFrame, table: str, stream: str, batch_id: int, date_col: str = "date",
+                     grain: str = "month") -> int:
+    """Write a stream's batch as the next load of a daily table, unless that batch of the stream is stored already.
+
+    ``stream`` tells this stream's batches from those of all others (see ``stream_name``).
+    """
+    spark, writer = rows.sparkSession, f"{stream}.{batch_id}"
+    if any(x == writer for _, x in committed_loads(spark, table)):
+        return 0
+    return write_load(rows, table, next_load(spark, table), date_col, grain, writer)
+
+
 def read_loads(spark: SparkSession, table: str) -> DataFrame:
-    """All rows of the finished loads with their ``load`` number, starting from the last merged one."""
+    """All rows of the finished loads with their ``load`` number; merged loads stand for those they were made of."""
     done = committed_loads(spark, table)
-    base = max((number for number, merged in done if merged), default=-1)
-    folders = [_load_folder(table, number, merged) for number, merged in done
-               if (number == base if merged else number > base)]
-    if not folders:
+    if not done:
         raise ValueError(f"no finished load in {table}")
-    return spark.read.option("basePath", table).parquet(*folders).drop("merged", MONTH_PARTITION)
+    merged = [_merged_folders(table, number) for number, writer in done if writer == MERGED]
+    gone = {x["folder"] for x in spark.read.parquet(*merged).collect()} if merged else set()
+    folders = [f"{table.rstrip('/')}/{x}" for x in (_load_folder(*load) for load in done) if x not in gone]
+    return spark.read.option("basePath", table).parquet(*folders).drop("writer", MONTH_PARTITION)
 
 
 def merge_loads(spark: SparkSession, table: str, rows: DataFrame, date_col: str = "date", grain: str = "month") -> int:
-    """Store ``rows``, the table as its reader returns it now, in place of all loads so far.
+    """Store ``rows``, the table as its reader returned it, in place of the loads that they were read from.
 
-    Run it between loads, for example daily. Earlier folders stay, as queries may still read them.
+    Run it on a schedule, for example daily. Loads that finish meanwhile are not touched. Earlier
+    folders stay, as queries may still read them.
     """
-    return write_load(rows, table, committed_loads(spark, table)[-1][0], date_col, grain, merged=True)
+    folders = sorted({x for file in rows.inputFiles() for x in re.findall(r"/(load=\d+/writer=[^/]+)/", file)})
+    if not folders:
+        raise ValueError("the rows to merge were not read from a daily table")
+    number = next_load(spark, table)
+    names = spark.createDataFrame([(x,) for x in folders], "folder string").coalesce(1)
+    names.write.mode("overwrite").parquet(_merged_folders(table, number))
+    return write_load(rows, table, number, date_col, grain, MERGED)
 
 
 def load_daily(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str],
                order: Sequence[str], entity: str, date_col: str = "date", mode: str = "replace",
-               lookback_days: int | None = None, as_of=None, grain: str = "month", number: int | None = None) -> int:
+               lookback_days: int | None = None, as_of=None, grain: str = "month",
+               stream: tuple[str, int] | None = None) -> int:
     """Add a batch of daily rows to a table and return how many were written.
 
     ``replace`` (default) stores, per key, the row of the latest fetch; read with
@@ -191,7 +227,7 @@ def load_daily(spark: SparkSession, batch: DataFrame, target: str, keys: Sequenc
     entities' rows on that date stay. ``append`` stores every fetched row.
     With ``lookback_days`` and ``as_of`` the next range of every entity in the
     batch is checked first, and a range starting after its end is rejected.
-    ``number`` names the load (a stream's batch id); by default it is the next one.
+    ``stream`` names the stream and its batch that the rows come from; a batch is stored once.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"unknown mode {mode}")
@@ -201,10 +237,10 @@ def load_daily(spark: SparkSession, batch: DataFrame, target: str, keys: Sequenc
         bad = ranges.filter(~F.col("valid")).join(batch.select(entity).distinct(), entity, "left_semi")
         if bad.limit(1).count():
             raise ValueError("load range starts after its end for some entities")
-    if number is None:
-        number = done[-1][0] + 1 if done else 0
     rows = latest_per_key(batch, keys, order) if mode == "replace" else batch
-    return write_load(rows, target, number, date_col, grain)
+    if stream:
+        return write_batch_once(rows, target, *stream, date_col, grain)
+    return write_load(rows, target, next_load(spark, target), date_col, grain, f"batch-{uuid.uuid4().hex}")
 
 
 def read_daily(spark: SparkSession, target: str, keys: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
@@ -221,7 +257,6 @@ def read_latest_days(spark: SparkSession, target: str, date_col: str = "date") -
 
 
 def _count_rows(df: DataFrame):
-    import uuid
     from pyspark.sql import Observation
     obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs

@@ -117,7 +117,8 @@ def test_a_load_that_stopped_half_way_changes_nothing(spark, scratch):
     value = lambda: [r.v for r in read_daily(spark, scratch, keys, order).collect()]
     load_daily(spark, batch(1, 1), scratch, keys, order, "account")
     load_daily(spark, batch(2, 2), scratch, keys, order, "account")
-    pathlib.Path(scratch, "load=1/merged=false/_SUCCESS").unlink()   # as if the second had stopped before its end
+    [mark] = pathlib.Path(scratch).glob("load=1/*/_SUCCESS")
+    mark.unlink()   # as if the second had stopped before its end
     assert value() == [1]
     assert load_daily(spark, batch(3, 2), scratch, keys, order, "account") == 1
     assert value() == [3]

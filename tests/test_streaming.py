@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from daybook.operators.incremental import merge_loads, read_daily, write_load
+from daybook.operators.incremental import load_daily, merge_loads, read_daily, write_batch_once, write_load
 from daybook.plans import activity, contributions, traffic
 from daybook.streaming import loads as S
 from daybook.tables import read_table
@@ -100,3 +100,64 @@ def test_daily_totals_replay_adds_nothing(spark, scratch):
     write_load(later, f"{scratch}/t", 1)    # replay after the merge
     write_load(later, f"{scratch}/t", 2)
     assert totals() == [(1, 4, 200), (2, 2, 20)]
+
+
+def test_batch_loads_streams_and_merges_share_a_table(spark, scratch):
+    """Invented fetches: each writer brings an account of its own and revises one that all of them report."""
+    import datetime as dt
+    day, columns = dt.date(2024, 5, 1), "account string, date date, requests long, fetched_at long, payload_id long"
+    keys, order, table = ["account", "date"], ["fetched_at", "payload_id"], f"{scratch}/daily"
+    fetch = lambda account, n: spark.createDataFrame([(account, day, n, n, n), ("shared", day, n, n, n)], columns)
+    expected = {}
+
+    def stored():
+        return {x.account: x.requests for x in read_daily(spark, table, keys, order).collect()}
+
+    def stream(name, n):
+        fetch(f"{name}-{n}", n).write.mode("append").parquet(f"{scratch}/{name}")
+        S.stream_refresh_daily(spark.readStream.schema(columns).parquet(f"{scratch}/{name}"), table, f"{scratch}/{name}-checkpoint",
+                               lambda rows: rows).awaitTermination()
+        expected.update({f"{name}-{n}": n, "shared": n})
+        assert stored() == expected
+
+    def batch(n):
+        load_daily(spark, fetch(f"batch-{n}", n), table, keys, order, "account")
+        expected.update({f"batch-{n}": n, "shared": n})
+        assert stored() == expected
+
+    def merge():
+        merge_loads(spark, table, read_daily(spark, table, keys, order))
+        assert stored() == expected
+
+    batch(1)
+    stream("one", 2)
+    batch(3)
+    merge()
+    stream("one", 4)
+    stream("two", 5)
+    before = read_daily(spark, table, keys, order)
+    batch(6)
+    merge_loads(spark, table, before)     # a load that finished after the rows were read stays
+    assert stored() == expected
+    merge()
+    merge()
+    stream("two", 7)
+
+
+def test_a_batch_of_a_stream_is_stored_once(spark, scratch):
+    rows = spark.sql("select 1 as user_id, date'2024-01-01' as date, 2L as plays, 100L as ms")
+    assert write_batch_once(rows, scratch, "a", 0) == 1
+    assert write_batch_once(rows, scratch, "a", 0) == 0
+    merge_loads(spark, scratch, S.read_totals(spark, scratch))
+    assert write_batch_once(rows, scratch, "a", 0) == 0
+    assert write_batch_once(rows, scratch, "b", 0) == 1
+    assert [x.plays for x in S.read_totals(spark, scratch).collect()] == [4]
+
+
+def test_a_new_checkpoint_keeps_copied_events(spark, scratch):
+    events = lambda low, high: spark.range(low, high).selectExpr("id", "id % 2 as device_id")
+    for name, low, high in (("one", 0, 6), ("two", 4, 12)):
+        events(low, high).write.parquet(f"{scratch}/{name}")
+        source = spark.readStream.schema("id long, device_id long").parquet(f"{scratch}/{name}")
+        S.stream_append_events(source, f"{scratch}/target", f"{scratch}/{name}-checkpoint").awaitTermination()
+    assert sorted(x.id for x in spark.read.parquet(f"{scratch}/target").collect()) == list(range(12))
