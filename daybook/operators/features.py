@@ -8,12 +8,18 @@ scaling are applied back as column expressions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
+from daybook.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 
 @dataclass
 class Scaler:
@@ -105,6 +111,37 @@ def variance_table(spark, comps: Components) -> DataFrame:
     return spark.createDataFrame(rows, "component int, ratio double, cumulative double")
 
 
+def fit_linear(df: DataFrame, features: Sequence[str], target: str) -> list[float] | None:
+    """Intercept and coefficients of the linear function with the smallest sum of squared errors; None without rows.
+
+    Every task reduces its rows to a triangular matrix with the same least-squares solution,
+    and a second round reduces those of a few dozen groups, so the driver gets a bounded number of small rows. If
+    features depend on each other, the solution with the smallest coefficients is taken.
+    """
+    width = len(features) + 2
+    schema = "row array<double>, part int"
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top = np.zeros((0, width))
+        for batch in batches:
+            rows = batch.column(0).flatten().to_numpy().reshape(-1, width)
+            top = np.linalg.qr(np.concatenate([top, rows]), mode="r")
+        part = TaskContext.get().partitionId() % 32
+        yield pa.RecordBatch.from_arrays([pa.array(top.tolist(), pa.list_(pa.float64())), pa.array([part] * len(top), pa.int32())],
+                                         names=["row", "part"])
+
+    columns = [F.lit(1.0), *[F.col(c).cast("double") for c in [*features, target]]]
+    first = df.select(F.array(*columns).alias("row")).mapInArrow(reduce, schema)
+    rows = first.repartition(32, "part").mapInArrow(reduce, schema).collect()
+    if not rows:
+        return None
+    matrix = np.array([x["row"] for x in rows])
+    size = np.linalg.norm(matrix[:, :-1], axis=0)
+    size[size == 0] = 1
+    solution = np.linalg.lstsq(matrix[:, :-1] / size, matrix[:, -1], rcond=1e-12)[0]
+    return (solution / size).tolist()
+
+
 @dataclass
 class Clusters:
     features: list[str]

@@ -19,7 +19,9 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+
+from daybook.functions import utc_date
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -243,6 +245,41 @@ def load_daily(spark: SparkSession, batch: DataFrame, target: str, keys: Sequenc
     return write_load(rows, target, next_load(spark, target), date_col, grain, f"batch-{uuid.uuid4().hex}")
 
 
+def rows_in_range(rows: DataFrame, stored: DataFrame | None, by: Sequence[str], order: Sequence[str], lookback: Column,
+                  date_col: str = "date", fetched_col: str = "fetched_at") -> DataFrame:
+    """The days that scheduled runs load of what they fetched, given the latest date that was stored before each.
+
+    Rows with equal ``order`` are one run of their entity ``by``. A run loads from the latest stored
+    date minus ``lookback`` days to the UTC date of its fetch, or everything up to then if
+    nothing is stored; a range that starts after its end loads nothing. ``stored`` holds each
+    entity's latest date (``date_col``) before the first run.
+
+    A run never lowers the latest date, and what its range leaves out lies before that date. So
+    the latest date before a run is the running maximum of the days up to each earlier fetch,
+    and all runs of an account are judged at once.
+    """
+    end = utc_date(fetched_col)
+    runs = rows.groupBy(*by, *order).agg(F.max(F.when(F.col(date_col) <= end, F.col(date_col))).alias("_last"))
+    earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.max("_last").over(earlier)
+    if stored is not None:
+        runs = runs.join(stored.select(*by, F.col(date_col).alias("_stored")), list(by), "left")
+        latest = F.greatest(latest, "_stored")
+    runs = runs.select(*by, *order, latest.alias("_latest"))
+    start = F.date_sub("_latest", lookback)
+    inside = (F.col(date_col) <= end) & (F.col("_latest").isNull() | (F.col(date_col) >= start))
+    return rows.join(runs, [*by, *order]).where(inside).select(*rows.columns)
+
+
+def load_ranges(spark: SparkSession, rows: DataFrame, target: str, by: Sequence[str], order: Sequence[str], lookback: Column,
+                date_col: str = "date") -> int:
+    """Add to a daily table what scheduled runs have to load (see :func:`rows_in_range`); read it by the same keys and order."""
+    keys, stored = [*by, date_col], None
+    if committed_loads(spark, target):
+        stored = read_daily(spark, target, keys, order).groupBy(*by).agg(F.max(date_col).alias(date_col))
+    return load_daily(spark, rows_in_range(rows, stored, by, order, lookback, date_col), target, keys, order, by[0])
+
+
 def read_daily(spark: SparkSession, target: str, keys: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
     """The daily table: per key the row of the latest fetch, or without keys every stored row."""
     rows = read_loads(spark, target).drop("load")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from daybook.functions import (
     epoch_to_timestamp, json_value, strip_ws, utc_date, utc_instant, utc_timestamp,
 )
+from daybook.operators.intervals import DAY, HOUR, covered_time, micros_after, uncovered_time
 from daybook.operators.windows import period_start, trailing_period
 from daybook.session import run_folder
 from daybook.tables import read_table
@@ -32,6 +33,16 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["device_id", "id"])
 
 
+def app_events(events: DataFrame, buckets=WINDOW_BUCKETS, app: str = DEFAULT_APP,
+               since: str = DEFAULT_SINCE, by=("user_id",)) -> DataFrame:
+    """Distinct window events in ``app`` that start at or after ``since``."""
+    cols = list(dict.fromkeys([*by, "device_id", "id", "bucket_id", "timestamp", "duration", "datastr"]))
+    kept = (events.select(*cols)
+            .filter(F.col("bucket_id").isin(list(buckets)) & (F.col("timestamp") >= utc_timestamp(since)))
+            .filter(F.try_variant_get(json_value("datastr"), "$.app", "string") == F.lit(app)))
+    return distinct_events(kept)
+
+
 def app_hours_by_day(events: DataFrame, buckets=WINDOW_BUCKETS, app: str = DEFAULT_APP,
                      since: str = DEFAULT_SINCE, by=("user_id",)) -> DataFrame:
     """Hours per entity (the user by default) and date in ``app``; an event
@@ -40,12 +51,7 @@ def app_hours_by_day(events: DataFrame, buckets=WINDOW_BUCKETS, app: str = DEFAU
     The bucket and date filters reach the Parquet scan; the JSON test runs on
     the surviving rows only.
     """
-    since_ts = utc_timestamp(since)
-    cols = list(dict.fromkeys([*by, "device_id", "id", "bucket_id", "timestamp", "duration", "datastr"]))
-    kept = (events.select(*cols)
-            .filter(F.col("bucket_id").isin(list(buckets)) & (F.col("timestamp") >= since_ts))
-            .filter(F.try_variant_get(json_value("datastr"), "$.app", "string") == F.lit(app)))
-    return (distinct_events(kept)
+    return (app_events(events, buckets, app, since, by)
             .groupBy(*by, utc_date("timestamp").alias("date"))
             .agg((F.sum("duration") / F.lit(3600.0)).alias("hours_coding")))
 
@@ -161,6 +167,51 @@ def app_sessions_of(events: DataFrame, buckets=WINDOW_BUCKETS, gap_seconds: floa
                  F.count(F.lit(1)).alias("events"), F.sum("duration").alias("seconds")))
 
 
+IDLE_BUCKETS = (2, 3)
+
+
+def present_hours(events: DataFrame) -> DataFrame:
+    """Hours per user, UTC date and app in which the app was in front and its device not idle.
+
+    Time that several events or devices cover counts once. Events are split at midnight.
+    """
+    start = F.unix_micros("timestamp")
+    field = lambda name: F.try_variant_get(json_value("datastr"), f"$.{name}", "string")
+    timed = events.select("user_id", "device_id", "bucket_id", "datastr", start.alias("start"),
+                          micros_after(start, F.col("duration")).alias("end"))
+    is_text = F.schema_of_variant(F.try_variant_get(json_value("datastr"), "$.app", "variant")) == "STRING"
+    in_app = (timed.where(F.col("bucket_id").isin(*WINDOW_BUCKETS)).where(is_text).withColumn("app", field("app"))
+              .select("user_id", "device_id", "app", "start", "end"))
+    idle = covered_time(timed.where(F.col("bucket_id").isin(*IDLE_BUCKETS) & (field("status") == "afk")), ["device_id"])
+    present = covered_time(uncovered_time(in_app, idle, ["device_id"]), ["user_id", "app"])
+    day = F.date_from_unix_date(F.floor(F.col("start") / F.lit(DAY)).cast("int"))
+    return (present.groupBy("user_id", day.alias("date"), "app")
+            .agg((F.sum(F.col("end") - F.col("start")) / F.lit(float(HOUR))).alias("hours")))
+
+
+def active_app_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Hours each user spent in each app a day, without the time away from the device."""
+    return present_hours(read_table(spark, tables, "app_events"))
+
+
+ACTIVE_APP_TIME_SQL = """
+WITH e AS (SELECT DISTINCT user_id, device_id, bucket_id, epoch_us("timestamp") AS s,
+                  epoch_us("timestamp") + CASE WHEN isfinite(duration) AND duration > 0 THEN CAST(round(duration * 1000000) AS BIGINT) ELSE 0 END AS e,
+                  CASE WHEN json_valid(datastr) THEN datastr END AS d FROM app_events),
+a AS (SELECT user_id, device_id, s, e, json_extract_string(d, '$.app') AS app FROM e
+      WHERE bucket_id IN (1, 5, 6, 7, 9, 10, 15, 16) AND json_type(d, '$.app') = 'VARCHAR' AND e > s),
+i AS (SELECT DISTINCT device_id, s, e FROM e WHERE bucket_id IN (2, 3) AND json_extract_string(d, '$.status') = 'afk' AND e > s),
+-- An app counts from each point where something of it begins or ends to the next, unless its device is idle there.
+m AS (SELECT user_id, app, s AS t FROM a UNION SELECT user_id, app, e FROM a
+      UNION SELECT user_id, app, unnest([i.s, i.e]) FROM a JOIN i ON a.device_id = i.device_id AND i.s < a.e AND i.e > a.s
+      UNION SELECT user_id, app, unnest(generate_series(s // 86400000000 + 1, (e - 1) // 86400000000)) * 86400000000 FROM a),
+p AS (SELECT user_id, app, t, lead(t) OVER (PARTITION BY user_id, app ORDER BY t) AS u FROM m),
+k AS (SELECT DISTINCT p.user_id, p.app, t, u FROM p JOIN a ON p.user_id = a.user_id AND p.app = a.app AND a.s <= t AND a.e >= u
+      WHERE NOT EXISTS (SELECT 1 FROM i WHERE i.device_id = a.device_id AND i.s <= t AND i.e >= u))
+SELECT user_id, CAST(make_timestamp(t) AS DATE) AS date, app, SUM(u - t) / 3600000000.0 AS hours FROM k GROUP BY 1, 2, 3
+"""
+
+
 def app_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Sessions of consecutive window events per device and day."""
     return app_sessions_of(read_table(spark, tables, "app_events"))

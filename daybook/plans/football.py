@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from daybook.functions import strip_ws
 from daybook.operators.documents import html_table_rows as table_cells
+from daybook.operators.features import fit_linear
 from daybook.tables import read_table
 
 PLAYER_COLUMNS = ["player_id", "first_name", "second_name", "goals_scored", "assists", "total_points",
                   "minutes", "creativity", "influence", "threat", "ict_index", "selected_by_percent",
                   "now_cost", "element_type"]
 OUTFIELD = ("DEF", "MID", "FWD")
+POINT_FEATURES = ("goals_scored", "assists", "minutes", "creativity", "influence", "threat")
 
 # Match-log columns: output name, header label on the page, type.
 MATCH_LOG_FIELDS = [("date", "Date", "date"), ("round", "Round", "string"),
@@ -53,6 +57,23 @@ def best_per_position(players: DataFrame, n: int = 10) -> DataFrame:
             .select("score_name", "element_type", "rank", "player_id", "score"))
 
 
+def predicted_points(players: DataFrame, features=POINT_FEATURES) -> DataFrame:
+    """Points of the latest season's players as a linear function, learnt from all earlier seasons, would have them.
+
+    The prediction is null where a statistic isn't finite or there is no earlier season.
+    """
+    known = [F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) & (F.abs(F.col(c).cast("double")) < F.lit(float("inf")))
+             for c in features]
+    finite, latest = reduce(Column.__and__, known), players.agg(F.max("season")).scalar()
+    weights = fit_linear(players.where(finite & (F.col("season") < latest)), features, "total_points")
+    value = F.lit(None).cast("double")
+    if weights:
+        value = F.when(finite, sum((F.col(c).cast("double") * w for c, w in zip(features, weights[1:])), F.lit(weights[0])))
+    return (players.where(F.col("season") == latest)
+            .select("player_id", "season", "element_type", "total_points", value.alias("predicted_points"))
+            .withColumn("difference", F.col("total_points") - F.col("predicted_points")))
+
+
 def match_log_rows(cells: DataFrame, competition: str = "Premier League") -> DataFrame:
     """One competition's rows of the match-log cells, typed by column."""
     def cell(label):
@@ -100,6 +121,11 @@ def top_players_per_position(spark: SparkSession, tables: str) -> DataFrame:
     return best_per_position(read_table(spark, tables, "player_stats"))
 
 
+def player_points_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Predicted and real points of the latest season's players, from a model of the earlier seasons."""
+    return predicted_points(read_table(spark, tables, "player_stats"))
+
+
 def html_table_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Cells of the match-log table of every scraped page."""
     return table_cells(_pages(spark, tables))

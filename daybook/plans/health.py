@@ -13,6 +13,7 @@ from daybook.functions import number_text_problem, parse_number, utc_date
 from daybook.operators.windows import (
     capped_activity, rolling_row_mean, trailing_mean, trailing_period,
 )
+from daybook.operators.intervals import covered_time, overlaps
 from daybook.operators.incremental import load_daily, read_latest_days
 from daybook.sources.sinks import write_quarantine
 from daybook.session import run_folder
@@ -128,6 +129,30 @@ def sample_problems(samples: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
+def reconciled_steps(samples: DataFrame, first: str = "Watch") -> DataFrame:
+    """Daily steps per user in which a walk recorded by two sources counts once.
+
+    Samples of the source ``first`` count in full. Others have their steps spread evenly over
+    their time and count for the share that ``first`` doesn't cover; one without length counts
+    unless it lies in covered time. ``removed`` is what doesn't count. Days are those of the start.
+    """
+    start, value = F.unix_micros("startdate"), parse_number("value", "decimal(38,6)")
+    rows = (samples.select(*SAMPLE_COLUMNS).where(F.col("metric") == "step_count").distinct()
+            .select("user_id", utc_date("startdate").alias("date"), (F.col("source_name") == first).alias("first"),
+                    start.alias("start"), F.unix_micros("enddate").alias("end"), value.cast("double").alias("value"))
+            .where("value is not null"))
+    covered = covered_time(rows.where("first"), ["user_id"])
+    # A sample without length stands for its first microsecond.
+    others = rows.where("not first").withColumn("end", F.greatest("end", F.col("start") + 1))
+    others = others.withColumn("length", F.col("end") - F.col("start"))
+    shared = overlaps(others, covered, ["user_id"])
+    removed = shared.select("user_id", "date", F.lit(0.0).alias("value"),
+                            (F.col("value") * F.col("overlap") / F.col("length")).alias("removed"))
+    return (rows.select("user_id", "date", "value", F.lit(0.0).alias("removed")).unionByName(removed)
+            .groupBy("user_id", "date").agg(F.sum("value").alias("all"), F.sum("removed").alias("removed"))
+            .select("user_id", "date", (F.col("all") - F.col("removed")).alias("steps"), "removed"))
+
+
 def weekly_summary(daily: DataFrame) -> DataFrame:
     """Per user and week (starting Monday): step total, mean of the daily
     resting heart rate, active minutes and the number of days with steps,
@@ -194,6 +219,11 @@ def daily_steps_percentiles(spark: SparkSession, tables: str, accuracy: int = 10
             .select("user_id", "days", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
+def step_source_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily steps per user without counting a walk twice when phone and watch recorded it."""
+    return reconciled_steps(_samples(spark, tables))
+
+
 def weekly_health_summary(spark: SparkSession, tables: str) -> DataFrame:
     """One row per user and week with steps, resting heart rate and active minutes."""
     return weekly_summary(daily_rollup(_samples(spark, tables)))
@@ -312,3 +342,20 @@ SELECT user_id, CAST(date_trunc('week', date) AS DATE) AS week_start,
   COUNT(*) FILTER (WHERE metric = 'step_count') AS days_with_steps
 FROM ({DAILY_ROLLUP_SQL}) d GROUP BY 1, 2
 """
+
+RECONCILED_STEPS_SQL = f"""
+WITH x AS (SELECT DISTINCT * FROM health_samples WHERE metric = 'step_count' AND {_USABLE}),
+r AS (SELECT row_number() OVER () AS n, user_id, source_name = 'Watch' AS watch, epoch_us(startdate) AS s, epoch_us(enddate) AS e,
+             CAST(startdate AT TIME ZONE 'UTC' AS DATE) AS date, CAST({_TRIMMED} AS DOUBLE) AS v FROM x),
+w AS (SELECT DISTINCT user_id, s, e FROM r WHERE watch AND e > s),
+o AS (SELECT *, greatest(e, s + 1) AS f FROM r WHERE NOT watch),
+-- Each stretch between two bounds inside a sample is covered by a watch or not.
+b AS (SELECT n, s AS t FROM o UNION SELECT n, f FROM o
+      UNION SELECT n, unnest([greatest(w.s, o.s), least(w.e, o.f)]) FROM o JOIN w ON o.user_id = w.user_id AND w.s < o.f AND w.e > o.s),
+p AS (SELECT n, t, lead(t) OVER (PARTITION BY n ORDER BY t) AS u FROM b),
+c AS (SELECT p.n, SUM(u - t) AS covered FROM p JOIN o USING (n)
+      WHERE u IS NOT NULL AND EXISTS (SELECT 1 FROM w WHERE w.user_id = o.user_id AND w.s <= t AND w.e >= u) GROUP BY p.n)
+SELECT user_id, date, SUM(v * (1 - coalesce(covered / (greatest(e, s + 1) - s), 0))) AS steps,
+       SUM(v * coalesce(covered / (greatest(e, s + 1) - s), 0)) AS removed
+FROM r LEFT JOIN c USING (n) GROUP BY 1, 2
+"""
