@@ -86,6 +86,13 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     return apply_bitmaps(docs, keep_bitmaps(docs, min_chars))
 
 
+def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """``docs`` with the same columns, whatever their names, and without repeated lines in ``text``."""
+    whole = docs.select("doc_id", "text", F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"))
+    found = dedup_lines(whole, min_chars)
+    return found.select(*[F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
+
+
 def line_dedup_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: lines before, lines removed and the SHA-256 of what is left."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")

@@ -144,6 +144,15 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .mapInArrow(lambda batches: _links(batches, max_bits, table), "a long, b long"))
 
 
+def group_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``fp, group, component_id`` of each distinct fingerprint; a component is named by its smallest ``doc_id``."""
+    first = settle(prints.groupBy("fp").agg(F.min("doc_id").alias("first")))
+    groups = settle(connected_components(link_fingerprints(first, max_bits)))
+    names = (groups.join(first, groups.node == first.fp).groupBy("component").agg(F.min("first").alias("least")))
+    return (first.join(groups.join(names, "component").select(F.col("node").alias("fp"), "component", "least"), "fp", "left")
+            .select("fp", F.coalesce("component", "fp").alias("group"), F.coalesce("least", "first").alias("component_id")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, version, fp, component_id`` of each document.
 
@@ -151,19 +160,24 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     component is named by its smallest ``doc_id``. Rows may share an id or a text.
     """
     prints = settle(fingerprints(docs, shingle))
-    first = settle(prints.groupBy("fp").agg(F.min("doc_id").alias("first")))
-    groups = settle(connected_components(link_fingerprints(first, max_bits)))
-    names = (groups.join(first, groups.node == first.fp).groupBy("component").agg(F.min("first").alias("least")))
-    by_print = (first.join(groups.join(names, "component").select(F.col("node").alias("fp"), "least"), "fp", "left")
-                .select("fp", F.coalesce("least", "first").alias("component_id")))
+    by_print = group_fingerprints(prints, max_bits).select("fp", "component_id")
     return skew_split_join(prints, by_print, ["fp"]).select("doc_id", "version", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest id of each group; documents without an id all stay."""
-    extra = (near_duplicates(docs, shingle, max_bits).where("doc_id <> component_id")
-             .select(F.col("doc_id").alias("_extra")).distinct())
-    return docs.join(extra, docs.doc_id == extra._extra, "left_anti")
+    """One row of each group, with all its columns: that with the smallest id, and of several texts under it one.
+
+    Rows without an id are taken only where their group has no other. Which of several
+    rows with equal id and text stays is not fixed.
+    """
+    prints = settle(fingerprints(docs, shingle))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")
+    least = prints.groupBy("fp").agg(F.min(row).alias("row"))
+    kept = (least.join(group_fingerprints(prints, max_bits), "fp").groupBy("group").agg(F.min("row").alias("row"))
+            .select(F.xxhash64("row.doc_id").alias("id"), "row.version"))
+    keyed = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"), F.xxhash64("doc_id").alias("id"),
+                        text_key(F.col("text")).alias("version"))
+    return keyed.join(kept, ["id", "version"], "left_semi").dropDuplicates(["id", "version"]).select("document.*")
 
 
 def near_duplicate_report(spark: SparkSession, tables: str) -> DataFrame:

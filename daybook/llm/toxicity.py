@@ -142,8 +142,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     return Model(terms, *fit(toxic.astype(bool), row, *flat, len(terms), prior))
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``toxicity`` from 0 to 1; texts without words get the score of the intercept."""
+def scores(model: Model) -> Column:
+    """The toxicity from 0 to 1 of the column ``text``; texts without words get the score of the intercept."""
     terms, weights, intercept = model
 
     @F.arrow_udf("double")
@@ -155,17 +155,17 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             parts.append(1 / (1 + np.exp(-np.clip(total, -700, 700))))
         return pa.array(np.concatenate(parts))
 
-    return docs.withColumn("toxicity", toxicity(F.coalesce("text", F.lit(""))))
+    return toxicity(F.coalesce("text", F.lit("")))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below the threshold."""
-    return score(docs, train(docs, labels)).where(F.col("toxicity") < threshold).select(*docs.columns)
+    """The documents that score below the threshold, with all their columns."""
+    return docs.where(scores(train(docs, labels)) < threshold)
 
 
 def toxicity_report(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity score and decision for every document, and whether its label was held out."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    scored = score(docs, train(docs, read_table(spark, tables, "labels")))
+    scored = docs.withColumn("toxicity", scores(train(docs, read_table(spark, tables, "labels"))))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"))

@@ -202,3 +202,27 @@ def test_quality_sees_the_order_of_words(spark):
     found = _by_id(quality.judge_quality(docs, docs.where("doc_id < 60")), "doc_id", "perplexity", "keep")
     assert max(found[i][0] for i in range(60)) < min(found[i][0] for i in range(60, 70))
     assert not any(found[i][1] for i in range(60, 70))
+
+
+@pytest.fixture()
+def clashing(spark):
+    """Invented documents that share an id or a whole row, and carry the operators' own column names."""
+    w, u = " ".join(f"w{i}" for i in range(300)), "\n".join(f"some line number {i} of a text" for i in range(80))
+    rows = [(1, w), (2, w), (2, u), (3, u + "\nx"), (1, w), (None, w), (None, "on its own"), (4, None), (5, "")]
+    names = ["toxicity", "kept_lines", "_id", "_keep", "_text_id", "id", "version", "document", "a.b"]
+    return spark.createDataFrame([(*x, *range(9)) for x in rows], f"doc_id long, text string, {', '.join(f'`{x}` long' for x in names)}")
+
+
+def test_filters_keep_one_text_of_each_group_and_all_columns(spark, clashing):
+    kept = near_dedup.drop_near_duplicates(clashing)
+    assert kept.columns == clashing.columns
+    found = sorted(((x.doc_id, (x.text or "")[:4]) for x in kept.collect()), key=str)
+    assert found == [(1, "w0 w"), (2, "some"), (4, ""), (None, "on i")]
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
+    for result in (kept, toxicity.drop_toxic(clashing, labels, threshold=1.1), line_dedup.drop_repeated_lines(clashing)):
+        assert result.columns == clashing.columns
+        assert {tuple(x)[2:] for x in result.collect()} == {tuple(range(9))}
+    lines = {x.doc_id: x.text for x in line_dedup.drop_repeated_lines(clashing.where("doc_id > 1")).collect()}
+    assert lines[3] == "x" and lines[4] == ""
+    for result in (near_dedup.drop_near_duplicates(clashing.limit(0)), line_dedup.drop_repeated_lines(clashing.limit(0))):
+        assert result.count() == 0
