@@ -24,7 +24,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep a line that several documents share only in the first of them."""
-    return line_dedup.dedup_lines(docs).select(*docs.columns)
+    return line_dedup.drop_repeated_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
