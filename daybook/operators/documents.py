@@ -354,7 +354,11 @@ PHOTO_TAG_SCHEMA = ("path string, lat_ref string, lat_d double, lat_m double, la
 
 
 def photo_gps_tags(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
-    """GPS tags 1 to 4 of each photo; nulls when the photo has none."""
+    """GPS tags 1 to 4 of each photo; nulls when the photo has none.
+
+    Photos reach Python in batches of ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB unless
+    set), so a worker's memory follows the largest photo, not the number of rows in a batch.
+    """
     def parse(batches):
         for pdf in batches:
             out = []

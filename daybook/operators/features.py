@@ -167,24 +167,35 @@ class Clusters:
 
 def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 4, seed: int = 42,
                max_iter: int = 200) -> Clusters:
-    """MLlib k-means run to a fixed point; clusters are numbered by their
-    centres sorted ascending by coordinates in feature order."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
+    """k-means run to a fixed point: every centre is the mean of the rows nearest to it.
 
+    MLlib finds the start and makes at most ``max_iter`` steps; further steps follow from its
+    centres until they stay where they are. Clusters are numbered by their centres sorted
+    ascending by coordinates in feature order.
+    """
     from pyspark import StorageLevel
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
 
     features = list(features)
-    vec = VectorAssembler(inputCols=features, outputCol="_features").transform(
-        df.select(*[F.col(c).cast("double").alias(c) for c in features])).select("_features")
-    # Every iteration scans the vectors; keep them (spilling to disk) for the fit only.
-    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
+    # Every step scans the rows; keep them (spilling to disk) for the fit only.
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in features]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features").fit(vec)
+        vectors = VectorAssembler(inputCols=features, outputCol="_features").transform(rows).select("_features")
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features").fit(vectors)
+        centres = np.array(sorted(list(map(float, c)) for c in model.clusterCenters()))
+        while True:
+            clusters = Clusters(features, centres.tolist())
+            means = rows.groupBy(clusters.label().alias("_label")).agg(*[F.avg(c).alias(c) for c in features]).collect()
+            moved = centres.copy()
+            for mean in means:
+                moved[mean["_label"]] = [mean[c] for c in features]
+            if np.allclose(moved, centres, rtol=0, atol=1e-9):
+                break
+            centres = moved
     finally:
-        vec.unpersist()
-    centres = sorted([list(map(float, c)) for c in model.clusterCenters()])
-    return Clusters(features, centres)
+        rows.unpersist()
+    return Clusters(features, sorted(centres.tolist()))
 
 
 def profiles(clustered: DataFrame, features: Sequence[str], cluster_col: str = "cluster") -> DataFrame:

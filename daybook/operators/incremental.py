@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -95,6 +95,31 @@ def load_above_marks(spark: SparkSession, source: DataFrame, target: str, ledger
     return {"version": version, "rows": int(total or 0)}
 
 
+FILE_STATE = ["path", "modificationTime", "length"]
+
+
+def load_new_files(spark: SparkSession, source: str, target: str, ledger: str, entity: str, key: str,
+                   prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows, as_of=None) -> dict:
+    """:func:`load_above_marks` from the Parquet files of ``source`` that no earlier load has read.
+
+    The files read are listed in ``<ledger>_files`` after their rows are stored, with time and
+    size, so a file that changed is read again. Listing opens no file. A stop in between
+    only means that files are read once more, and the marks leave out their rows.
+    Adds ``files``, the number of files read, to the result.
+    """
+    seen = f"{ledger.rstrip('/')}_files"
+    files = spark.read.format("binaryFile").load(source).select(*FILE_STATE)
+    if _has_data(spark, seen):
+        files = files.join(spark.read.parquet(seen), FILE_STATE, "left_anti")
+    found = files.collect()
+    if not found:
+        return {"version": None, "rows": 0, "files": 0}
+    rows = prepare(spark.read.parquet(*[x["path"] for x in found]))
+    loaded = load_above_marks(spark, rows, target, ledger, entity, key, as_of)
+    spark.createDataFrame(found, files.schema).coalesce(1).write.mode("append").parquet(seen)
+    return {**loaded, "files": len(found)}
+
+
 def cursor_ledger(written: DataFrame, entity: str, key: str, as_of, version: int) -> DataFrame:
     """Ledger rows for a written batch: per entity the highest key and the
     number of rows, stamped with the load time and version."""

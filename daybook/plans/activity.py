@@ -15,7 +15,7 @@ from daybook.functions import (
 from daybook.operators.intervals import DAY, HOUR, covered_time, micros_after, uncovered_time
 from daybook.operators.windows import period_start, trailing_period
 from daybook.session import run_folder
-from daybook.tables import read_table
+from daybook.tables import read_table, table_path
 
 # Watcher buckets that report foreground windows (the web bucket 11 and the
 # idle buckets 2 and 3 are not window events).
@@ -296,6 +296,12 @@ def load_events(spark: SparkSession, events: DataFrame, target: str, ledger: str
                             "device_id", "id", as_of)
 
 
+def load_event_files(spark: SparkSession, source: str, target: str, ledger: str, as_of=None) -> dict:
+    """Like :func:`load_events`, from a folder of event files of which only new ones are read."""
+    from daybook.operators.incremental import load_new_files
+    return load_new_files(spark, source, target, ledger, "device_id", "id", lambda rows: rows.select(*APP_EVENT_COLUMNS), as_of)
+
+
 def load_usage_records(spark: SparkSession, raw: DataFrame, target: str, ledger: str, as_of=None) -> dict:
     """Type raw screen-time rows and append those above each device's key mark."""
     from daybook.operators.incremental import load_above_marks
@@ -307,16 +313,14 @@ def device_events_incremental_load(spark: SparkSession, tables: str, run: str |
     """Copy all events into a fresh target through the key-mark load; returns the target."""
     from daybook.operators.incremental import read_loaded
     run = run or run_folder(spark, "device_events")
-    load_events(spark, read_table(spark, tables, "app_events"), f"{run}/target", f"{run}/ledger",
-                utc_instant(DEFAULT_LOAD_TIME))
+    load_event_files(spark, table_path(tables, "app_events"), f"{run}/target", f"{run}/ledger", utc_instant(DEFAULT_LOAD_TIME))
     return read_loaded(spark, f"{run}/target", APP_EVENT_COLUMNS)
 
 
 def device_load_ledger(spark: SparkSession, tables: str, run: str | None = None) -> DataFrame:
     """The ledger written by one load of all events into an empty target."""
     run = run or run_folder(spark, "device_events")
-    load_events(spark, read_table(spark, tables, "app_events"), f"{run}/target", f"{run}/ledger",
-                utc_instant(DEFAULT_LOAD_TIME))
+    load_event_files(spark, table_path(tables, "app_events"), f"{run}/target", f"{run}/ledger", utc_instant(DEFAULT_LOAD_TIME))
     return spark.read.parquet(f"{run}/ledger").select(*LEDGER_COLUMNS)
 
 

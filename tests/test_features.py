@@ -61,3 +61,13 @@ def test_profiles_pick_first_on_ties(spark):
     df = spark.createDataFrame([(0, 1.0, 1.0, 0.5), (0, 1.0, 1.0, 0.5)], "cluster int, a double, b double, c double")
     row = FT.profiles(df, ["a", "b", "c"]).first()
     assert row.n == 2 and row.top_feature == "a"
+
+
+def test_kmeans_goes_on_to_the_fixed_point(spark):
+    import numpy as np
+    points = np.random.default_rng(3).normal(size=(400, 2)).round(3)
+    frame = spark.createDataFrame(points.tolist(), "x double, y double")
+    clusters = FT.fit_kmeans(frame, ["x", "y"], k=4, max_iter=1)
+    nearest = np.linalg.norm(points[:, None] - np.array(clusters.centres), axis=2).argmin(1)
+    for label, centre in enumerate(clusters.centres):
+        assert np.allclose(points[nearest == label].mean(0), centre, atol=1e-8)

@@ -122,3 +122,16 @@ def test_a_load_that_stopped_half_way_changes_nothing(spark, scratch):
     assert value() == [1]
     assert load_daily(spark, batch(3, 2), scratch, keys, order, "account") == 1
     assert value() == [3]
+
+
+def test_second_load_reads_new_files_only(spark, data_root, scratch):
+    tables, (source, target, ledger) = os.path.join(data_root, "odd"), (f"{scratch}/{x}" for x in ("source", "t", "l"))
+    events = read_table(spark, tables, "app_events")
+    cut = events.agg(F.percentile_approx("id", 0.5)).first()[0]
+    load = lambda: activity.load_event_files(spark, source, target, ledger)
+    events.filter(F.col("id") <= cut).repartition(3).write.parquet(source)
+    assert load()["files"] == 3
+    assert load() == {"version": None, "rows": 0, "files": 0}
+    events.filter(F.col("id") > cut).coalesce(1).write.mode("append").parquet(source)
+    assert load()["files"] == 1
+    assert_same_rows(spark.read.parquet(target).select(*activity.APP_EVENT_COLUMNS), duck(tables, activity.DISTINCT_EVENTS_SQL))
