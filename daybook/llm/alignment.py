@@ -21,7 +21,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, compress, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -99,20 +99,20 @@ def piece_tokens(model: bytes) -> tuple[Callable[[list[str]], list[list[int]]],
     return lambda texts: [x[lead:] for x in pieces.encode(["\n" + x for x in texts], num_threads=1)], found, inside
 
 
-def align(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> tuple[str, int, list[int]]:
-    """Groups as text, their number, and the linked pairs of two token sequences over the same bytes."""
-    texts, links, i, j, end_a, end_b, first_i, first_j = [], [], 0, 0, 0, 0, 0, 0
-    while i < len(a):
-        links.append(a[i] * SECOND + b[j])
-        stop_a, stop_b = end_a + size_a[i], end_b + size_b[j]
-        if stop_a <= stop_b:
-            i, end_a = i + 1, stop_a
-        if stop_b <= stop_a:
-            j, end_b = j + 1, stop_b
-        if stop_a == stop_b:
-            texts.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-            first_i, first_j = i, j
-    return ";".join(texts), len(texts), links
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in a row, and how many each list has."""
+    return np.fromiter(chain.from_iterable(lists), np.int64), np.fromiter(map(len, lists), np.int64, len(lists))
+
+
+def link_tokens(a: np.ndarray, end_a: np.ndarray, b: np.ndarray, end_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Links of two token sequences over the same bytes, where each link ends, and the group of each token of both.
+
+    Between two neighbouring ends of tokens lies one token of either side, so these stretches are the links.
+    """
+    ends = np.union1d(end_a, end_b)
+    pairs = a[np.searchsorted(end_a, ends)] * SECOND + b[np.searchsorted(end_b, ends)]
+    both = np.intersect1d(end_a, end_b, assume_unique=True)
+    return pairs, ends, np.searchsorted(both, end_a), np.searchsorted(both, end_b)
 
 
 class Aligner:
@@ -122,56 +122,79 @@ class Aligner:
         self.encode_a, self.bytes_a = byte_level_tokens(definition)
         self.encode_b, self.bytes_b, inside = piece_tokens(model)
         self.split = word_pattern(inside).findall if encodes_words_alone(definition) else lambda text: [text]
+        self.size_a, self.size_b = (np.array([len(x.get(i, b"")) for i in range(max(x) + 1)]) for x in (self.bytes_a, self.bytes_b))
+        self.name = [np.array([f"{i}{mark}" for i in range(max(len(self.size_a), len(self.size_b)))], object) for mark in ",|;"]
         self.known = {}
 
-    def words(self, words: set[str]) -> dict[str, tuple | None]:
-        """``groups as text, (tokens of both, groups), links`` of each word; None where a tokenizer changes its bytes."""
+    def learn(self, words: list[str]) -> None:
+        """Remember ``groups as text, counts, links`` of each word; None where a tokenizer changes its bytes."""
+        a, b = self.encode_a(words), self.encode_b(words)
+        get_a, get_b = self.bytes_a.__getitem__, self.bytes_b.__getitem__
+        same = [b"".join(map(get_a, x)) == b"".join(map(get_b, y)) == w.encode() for w, x, y in zip(words, a, b)]
+        self.known.update(dict.fromkeys(words))
+        words = list(compress(words, same))
+        if not words:
+            return
+        (a, n_a), (b, n_b) = (_flat(list(compress(x, same))) for x in (a, b))
+        end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        pairs, ends, group_a, group_b = link_tokens(a, end_a, b, end_b)
+        # Tokens of both sides in the order of their groups, the first side's before the second's.
+        last_a, last_b = (np.diff(x, append=-1) != 0 for x in (group_a, group_b))
+        stop_a, stop_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        names = np.empty(len(a) + len(b), object)
+        names[np.arange(len(a)) + np.append(0, stop_b)[group_a]] = np.where(last_a, self.name[1][a], self.name[0][a])
+        names[np.arange(len(b)) + stop_a[group_b]] = np.where(last_b, self.name[2][b], self.name[0][b])
+        names = names.tolist()
+        word_a, word_b = np.cumsum(n_a), np.cumsum(n_b)
+        word_link = np.searchsorted(ends, end_a[word_a - 1]) + 1
+        counts = np.column_stack([n_a, n_b, np.diff(group_a[word_a - 1] + 1, prepend=0), np.diff(word_link, prepend=0)]).tobytes()
+        pairs, name, link = pairs.tobytes(), 0, 0
+        for i, (word, next_name, next_link) in enumerate(zip(words, (word_a + word_b).tolist(), (word_link * 8).tolist())):
+            self.known[word] = "".join(names[name:next_name]), counts[32 * i:32 * i + 32], pairs[link:next_link]
+            name, link = next_name, next_link
+
+    def texts(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Groups as text and counts of each text; all linked pairs in order; text and pair number of every link."""
+        parts = [self.split(" " + x) if x else [] for x in texts]
+        words = set().union(*parts)
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = list(words - self.known.keys())
-        for word, a, b in zip(new, self.encode_a(new), self.encode_b(new)):
-            all_a, all_b = [self.bytes_a[x] for x in a], [self.bytes_b[x] for x in b]
-            same = b"".join(all_a) == b"".join(all_b) == word.encode()
-            if same:
-                text, n, links = align(a, b, list(map(len, all_a)), list(map(len, all_b)))
-            self.known[word] = (text, (len(a), len(b), n), links) if same else None
+        self.learn(new)
         found = {w: self.known[w] for w in words}
+        if changed := {w for w, x in found.items() if x is None}:
+            parts = [x if changed.isdisjoint(x) else [] for x in parts]
+            found = {w: x for w, x in found.items() if x}
         for word in new:
             if len(word) > LONGEST:
                 del self.known[word]
-        return found
-
-    def texts(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-        """Groups as text and counts of each text, then text number and pair of every link."""
-        parts = [self.split(" " + x) if x else [] for x in texts]
-        found = self.words(set().union(*parts))
-        parts = [x if None not in map(found.__getitem__, x) else [] for x in parts]
-        number = {w: i for i, w in enumerate(w for w, x in found.items() if x)}
-        rows = [x for x in found.values() if x]
-        word = np.fromiter((number[w] for x in parts for w in x), np.int64)
-        text = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
-        size = np.fromiter((len(x[2]) for x in rows), np.int64, len(rows))
-        links = np.fromiter((y for x in rows for y in x[2]), np.int64, size.sum())
-        counts = np.column_stack([np.array([x[1] for x in rows], np.int64).reshape(-1, 3), size])
-        sums = np.stack([np.bincount(text, counts[word, i], len(parts)) for i in range(4)]).astype(np.int64)
+        number, names = dict(zip(found, range(len(found)))), {w: x[0] for w, x in found.items()}
+        word = np.fromiter(map(number.__getitem__, chain.from_iterable(parts)), np.int64)
+        text = np.repeat(np.arange(len(parts)), list(map(len, parts)))
+        counts = np.frombuffer(b"".join([x[1] for x in found.values()]), np.int64).reshape(-1, 4)
+        pairs, pair = np.unique(np.frombuffer(b"".join([x[2] for x in found.values()]), np.int64), return_inverse=True)
+        sums = np.stack([np.bincount(text, x[word], len(parts)) for x in counts.T]).astype(np.int64)
+        size = counts[:, 3]
         many, begin = size[word], (np.cumsum(size) - size)[word]
         at = np.arange(many.sum()) + np.repeat(begin - (np.cumsum(many) - many), many)
-        return [";".join([found[w][0] for w in x]) for x in parts], sums, np.repeat(text, many), links[at]
+        return ["".join(map(names.__getitem__, x))[:-1] for x in parts], sums, pairs, np.repeat(text, many), pair[at]
 
 
-def runs_of_block(text: np.ndarray, pair: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+def runs_of_block(pairs: np.ndarray, text: np.ndarray, pair: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
     """``part, pairs with their number of texts, records`` for each part of a block's links.
 
-    Records are the text and how often it has the link, in the order of the pairs.
+    ``text`` and ``pair`` hold the text and the number of the pair of each link. Records
+    are the text and how often it has the link, in the order of the pairs.
     """
-    pairs, number = np.unique(pair, return_inverse=True)
     part = pairs // SECOND % PARTS
     order = np.argsort(part, kind="stable")
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
     width = int(text.max()) + 1 if len(text) else 1
-    records, times = np.unique(place[number] * width + text, return_counts=True)
-    pairs, texts = pairs[order], np.bincount(records // width, minlength=len(order))
+    records, times = np.unique(place[pair] * width + text, return_counts=True)
+    texts = np.bincount(records // width, minlength=len(order))
+    order, texts = order[texts > 0], texts[texts > 0]  # words of texts without tokens leave pairs that no text has
+    pairs = pairs[order]
     cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
     ends = np.append(np.cumsum(texts) - texts, len(records))
     for low, high in zip(cuts, np.append(cuts[1:], len(pairs))):
@@ -190,9 +213,9 @@ def link_blocks(docs: DataFrame, definition: str, model: bytes, digest: bool) ->
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1).fill_null("")
             for first, end, _, _ in groups(texts, BLOCK_BYTES):
-                found, counts, text, pair = aligner.texts(texts[first:end].to_pylist())
+                found, counts, *links = aligner.texts(texts[first:end].to_pylist())
                 found = [sha256(x.encode()).hexdigest() if x and digest else x for x in found]
-                n, rows = end - first, list(zip(*runs_of_block(text, pair))) or [[], [], []]
+                n, rows = end - first, list(zip(*runs_of_block(*links))) or [[], [], []]
                 fill = lambda x, size: pa.nulls(size, x)
                 both = [pa.concat_arrays(x) for x in (
                     [pa.array(rows[0], pa.int32()), pa.array([PARTS] * n, pa.int32())],
