@@ -3,10 +3,11 @@ neighbourhood labels scraped from area pages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from daybook.functions import clean_tags
+from daybook.operators.nearest import nearest
 from daybook.operators.skew import skew_split_join
 from daybook.operators.documents import html_place_labels as place_labels
 from daybook.sources.sinks import sink_csv
@@ -24,6 +25,8 @@ LABEL_SCHEMA = StructType([StructField("page_id", LongType()), StructField("item
                            StructField("name", StringType()), StructField("latitude", DoubleType()),
                            StructField("longitude", DoubleType()), StructField("votes", LongType())])
 
+EARTH_RADIUS_KM = 6371.0
+
 
 def successful_details(details: DataFrame) -> DataFrame:
     """Successful lookups, exact repeated rows once."""
@@ -130,6 +133,44 @@ def html_place_labels(spark: SparkSession, tables: str, target: str | None = Non
     return spark.read.option("header", True).option("escape", '"').option("multiLine", True).schema(LABEL_SCHEMA).csv(target)
 
 
+def on_earth(lat: str, lon: str) -> Column:
+    """Whether latitude and longitude name a place; null and NaN don't."""
+    return F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180)
+
+
+def on_unit_sphere(lat: str, lon: str) -> Column:
+    """A position as a point in space, so that places on both sides of the 180th meridian are close.
+
+    Rounding gives the two names of a place on that meridian, and all names of a pole, the same point.
+    """
+    lat, lon = F.radians(lat), F.radians(lon)
+    return F.array(*[F.round(x, 15) for x in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))])
+
+
+def nearest_labels(places: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each different position of a place with the neighbourhood label nearest to it, and how far away that is.
+
+    Positions are looked up once, however many places share them. Of labels at the same distance the one first
+    on its page wins. Without any label the label's columns are null.
+    """
+    spots = places.where(on_earth("lat", "lon")).select("place_id", "lat", "lon").distinct()
+    queries = spots.select("lat", "lon").distinct().select(F.struct("lat", "lon").alias("query"), on_unit_sphere("lat", "lon").alias("at"))
+    points = (labels.where(on_earth("latitude", "longitude")).groupBy("page_id", "item_no", on_unit_sphere("latitude", "longitude").alias("at"))
+              .agg(F.min(F.struct("name", "votes")).alias("label"))
+              .select(F.struct("page_id", "item_no", "label").alias("point"), "at"))
+    found = nearest(queries, points, dims=3).select(
+        "query.lat", "query.lon", F.col("point.label.name").alias("neighbourhood"), "point.page_id", "point.item_no",
+        F.col("point.label.votes").alias("votes"),
+        (2 * EARTH_RADIUS_KM * F.asin(F.least(F.col("distance") / 2, F.lit(1.0)))).alias("distance_km"))
+    return spots.join(found, ["lat", "lon"], "left").select(
+        "place_id", "lat", "lon", "neighbourhood", "page_id", "item_no", "votes", "distance_km")
+
+
+def place_neighbourhoods(spark: SparkSession, tables: str) -> DataFrame:
+    """The neighbourhood of every looked-up place."""
+    return nearest_labels(_details(spark, tables).where("status = 'OK'"), html_place_labels(spark, tables))
+
+
 # DuckDB statements over the raw tables, used to test the jobs above. NaN is
 # recognised by its text form: stored NaNs need not have the canonical bits.
 

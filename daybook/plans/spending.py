@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from daybook.functions import parse_mdy_date
 from daybook.sources.sinks import sink_append, write_quarantine
@@ -74,6 +74,19 @@ def month_category_totals(txns: DataFrame) -> DataFrame:
             .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n")))
 
 
+def merchant_key(description) -> Column:
+    """One key for all spellings of a merchant: lower case, single spaces, and no store number at the end."""
+    spaced = F.regexp_replace(F.lower(description), r"\s+", " ")
+    return F.regexp_replace(F.trim(spaced), r" ?#[0-9]+\z", "")
+
+
+def merchant_month_totals(txns: DataFrame) -> DataFrame:
+    """Debit spend and count per user, month and merchant; repeated rows count once, rows without a readable date not at all."""
+    t = typed_transactions(txns.where("transaction_type = 'debit'").distinct()).where("date is not null")
+    return (t.groupBy("user_id", F.trunc("date", "month").alias("month"), merchant_key("description").alias("merchant"))
+            .agg(F.sum("amount").cast("decimal(28,2)").alias("total"), F.count("*").alias("n")))
+
+
 def month_over_month(totals: DataFrame) -> DataFrame:
     """Each month's total next to the previous month with data for the same
     user and category, and the change between them."""
@@ -145,6 +158,11 @@ def overall_monthly_spend(spark: SparkSession, tables: str) -> DataFrame:
     return overall_average(_txns(spark, tables))
 
 
+def merchant_normalization(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly spend per user and merchant, however the bank spells the merchant."""
+    return merchant_month_totals(read_table(spark, tables, "bank_transactions"))
+
+
 def spend_by_month_category(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly debit totals per user and category."""
     return month_category_totals(_txns(spark, tables))
@@ -197,3 +215,12 @@ SELECT user_id, category, month, total,
 FROM ({MONTH_CATEGORY_TOTALS_SQL}) t
 WINDOW w AS (PARTITION BY user_id, category ORDER BY month)
 """
+
+MERCHANT_TOTALS_SQL = r"""
+WITH t AS (SELECT *, try_strptime(trim(date), '%m/%d/%Y') AS day,
+                  trim(regexp_replace(lower(description), '\s+', ' ', 'g')) AS name
+           FROM (SELECT DISTINCT * FROM bank_transactions WHERE transaction_type = 'debit'))
+SELECT user_id, CAST(date_trunc('month', day) AS DATE) AS month, regexp_replace(name, ' ?#[0-9]+$', '') AS merchant,
+       SUM(amount) AS total, COUNT(*) AS n
+FROM t WHERE day IS NOT NULL GROUP BY ALL
+"""

@@ -7,6 +7,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from daybook.operators import features as FT
+from daybook.operators.nearest import nearest
+from daybook.operators.skew import skew_split_join
 from daybook.plans.listening import MOOD_FEATURES, saved_joined_features
 from daybook.session import run_folder
 from daybook.tables import read_table
@@ -83,3 +85,26 @@ def listening_clusters(spark: SparkSession, tables: str, k: int = 4, seed: int =
     spark.createDataFrame([(json.dumps(params),)], "model string").write.mode("overwrite") \
         .text(f"{run}/model")
     return scored.select("uri", "pca1", "pca2", "cluster")
+
+
+def track_sounds(features: DataFrame) -> DataFrame:
+    """``point, at``: each track's URI and its scaled features, averaged over its different rows."""
+    means = features.distinct().groupBy("uri").agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in MOOD_FEATURES])
+    scaled, _ = FT.standardize(means.dropna(), MOOD_FEATURES, keep=["uri"])
+    return scaled.select(F.col("uri").alias("point"), F.array(*MOOD_FEATURES).alias("at"))
+
+
+def recommend(plays: DataFrame, saved: DataFrame, features: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` tracks that sound most like what a user saved and that they have neither saved nor played."""
+    sounds = track_sounds(features)
+    pairs = lambda rows: rows.select(F.col("user_id").alias("query"), F.col("track_uri").alias("point")).dropna()
+    tastes = (skew_split_join(pairs(saved).distinct(), sounds, ["point"], detect_on=pairs(saved))
+              .groupBy("query").agg(*[F.avg(F.col("at")[i]).alias(c) for i, c in enumerate(MOOD_FEATURES)])
+              .select("query", F.array(*MOOD_FEATURES).alias("at")))
+    known = pairs(saved).union(pairs(plays)).distinct().join(sounds.select("point"), "point", "left_semi")
+    return nearest(tastes, sounds, len(MOOD_FEATURES), k, known).select(
+        F.col("query").alias("user_id"), "rank", F.col("point").alias("uri"), "distance")
+
+
+def track_recommendations(spark: SparkSession, tables: str) -> DataFrame:
+    return recommend(*[read_table(spark, tables, name) for name in ("plays", "saved_tracks", "audio_features")])

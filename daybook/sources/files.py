@@ -26,11 +26,12 @@ def scan_parquet(spark: SparkSession, uri: str, columns: Sequence[str] | None =
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
-             date_format: str | None = None) -> DataFrame:
-    """Headed CSV. Without a schema every column is read as text (no inference
+             date_format: str | None = None, multi_line: bool = True) -> DataFrame:
+    """Headed CSV. Files without line breaks inside values can be split over several
+    tasks with ``multi_line=False``. Without a schema every column is read as text (no inference
     pass); dates given as month/day/year are best parsed afterwards with
     :func:`daybook.functions.parse_mdy_date`, which accepts unpadded values."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     if date_format:
