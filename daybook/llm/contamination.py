@@ -85,14 +85,15 @@ def positional_index(texts: DataFrame, terms: np.ndarray | None = None, reach: i
 
 
 def count_terms(docs: DataFrame, terms: np.ndarray) -> DataFrame:
-    """How often the corpus has each of the sorted ``terms``: ``term, uses``."""
+    """How often the corpus has each of the sorted ``terms``: ``term, uses``, without those that it lacks."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(terms), np.int64)
         for batch in batches:
             for _, _, data, bounds in groups(batch.column(0)):
                 found = _terms(data, bounds)[0]
                 total += np.bincount(np.searchsorted(terms, found[_find(found, terms)]), minlength=len(terms))
-        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(total)], names=["term", "uses"])
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(terms[used]), pa.array(total[used])], names=["term", "uses"])
 
     return docs.select("text").mapInArrow(count, "term long, uses long").groupBy("term").agg(F.sum("uses").alias("uses"))
 
@@ -118,7 +119,7 @@ def item_places(items: DataFrame, window: int = WINDOW) -> DataFrame:
 def with_uses(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Item places with the corpus count of their term."""
     counts = reduce(DataFrame.unionByName, [count_terms(docs, terms) for terms in _passes(places)])
-    return places.join(counts, "term")
+    return places.join(counts, "term", "left").withColumn("uses", F.coalesce("uses", F.lit(0)))
 
 
 def rarest_places(places: DataFrame, window: int = WINDOW) -> DataFrame:
