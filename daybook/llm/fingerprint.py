@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from daybook.llm.common import settle, text_key
+from daybook.operators.skew import skew_split_join
 from daybook.tables import read_table
 
 #: Hashes of 64 bits for each term; a fingerprint has as many bits together.
@@ -21,6 +22,8 @@ BITS = 64 * HASHES
 #: Largest weight of a term, and terms summed in one go: together they fit a lane.
 MOST_WEIGHT, TERMS_AT_ONCE = 15, 2048
 LANES, FIRST_BITS = 0x0000200040008001, 0x0001000100010001
+#: Neighbours differ in at most this many bits, and every how many-th document id asks for its neighbours.
+RADIUS, ASKING = 3, 20
 BETWEEN_WORDS = r"[\s\p{Punct}]+"
 
 
@@ -78,6 +81,19 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int) -> DataFra
             .select("query", "fp", differing.cast("int").alias("bits")).where(F.col("bits") <= radius).distinct())
 
 
+def neighbours(prints: DataFrame, radius: int = RADIUS, asking: int = ASKING) -> DataFrame:
+    """``id, near_ids`` for each document whose id is divisible by ``asking``, searched among all documents.
+
+    ``near_ids`` holds the smallest ``doc_id`` of every different fingerprint within the radius,
+    the document's own included. Copies share a fingerprint, so no list grows with their number.
+    """
+    asked = prints.where(F.col("id.doc_id") % asking == 0).select("id", "fp")
+    first = prints.groupBy("fp").agg(F.min("id.doc_id").alias("first"))
+    near = (within_radius(asked, prints, radius).join(first, "fp")
+            .groupBy(F.col("query").alias("fp")).agg(F.sort_array(F.collect_list("first")).alias("near_ids")))
+    return skew_split_join(asked, near, ["fp"]).select("id", "near_ids")
+
+
 def predecessors(ids: DataFrame) -> DataFrame:
     """``id, before, n_before`` for ``id, n``: the next larger id, or the smallest one for the largest.
 
@@ -99,7 +115,8 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     The last half of each document is replaced by the beginning of the next one in
     descending id order. Returns ``id`` (of ``doc_id`` and a hash of the text), ``n_chars``,
     ``edited_sha256``, both fingerprints, and the likeness of the document's to the
-    edited text's and to the next document's. Repeated rows count once.
+    edited text's and to the next document's. ``near_ids`` are those of :func:`neighbours`,
+    null for documents that don't ask. Repeated rows count once.
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.struct("doc_id", text_key(text).alias("version")).alias("id"), text.alias("text"))
@@ -112,14 +129,14 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     edited = texts.join(heads, "id").select("id", F.concat(kept, "head").alias("text"))
     changed = add_fingerprints(edited.select("id", F.sha2("text", 256).alias("edited_sha256"), "text"))
     following = own.join(links, "id").select(F.col("before").alias("id"), F.col("fp").alias("next_fp"))
-    return (own.join(changed.withColumnRenamed("fp", "edited_fp"), "id").join(following, "id")
+    return (own.join(changed.withColumnRenamed("fp", "edited_fp"), "id").join(following, "id").join(neighbours(own), "id", "left")
             .select("id", "n_chars", "edited_sha256", "fp", "edited_fp",
                     likeness(F.col("fp"), F.col("edited_fp")).alias("near_edited"),
-                    likeness(F.col("fp"), F.col("next_fp")).alias("near_next")))
+                    likeness(F.col("fp"), F.col("next_fp")).alias("near_next"), "near_ids"))
 
 
 def fingerprint_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Fingerprints of every document and of its edited text, and how alike they are."""
+    """Fingerprints of every document and of its edited text, how alike they are, and neighbours within a few bits."""
     return compare_edits(read_table(spark, tables, "documents")).select(
         "id.doc_id", "n_chars", "edited_sha256", as_hex(F.col("fp")).alias("fingerprint"),
-        as_hex(F.col("edited_fp")).alias("edited_fingerprint"), "near_edited", "near_next")
+        as_hex(F.col("edited_fp")).alias("edited_fingerprint"), "near_edited", "near_next", "near_ids")

@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.llm import (
     contamination, conversations, fingerprint, line_dedup, near_dedup, packing, quality, repeats, toxicity, url_filter,
@@ -142,6 +143,19 @@ def test_fingerprints(docs):
     assert got == {(a, b, bits(a, b)) for a in all_prints for b in all_prints if bits(a, b) <= 7}
 
 
+def test_fingerprint_neighbours(spark):
+    words = "a long invented line of words that says nothing in particular but goes on".split()
+    text = " ".join(words * 40)
+    rows = [(20, text), (5, text), (7, text + " end"), (40, "something else entirely, made up too"), (41, None), (60, ""), (None, text)]
+    prints = fingerprint.add_fingerprints(spark.createDataFrame(rows, "doc_id long, text string").select(F.struct("doc_id").alias("id"), "text"))
+    fps = {r.id.doc_id: r.fp for r in prints.collect()}
+    bits = lambda a, b: sum(((x ^ y) % 2**64).bit_count() for x, y in zip(fps[a], fps[b]))
+    smallest = {a: min(b for b in fps if b is not None and bits(a, b) == 0) for a in fps if a is not None}
+    want = {a: sorted({smallest[b] for b in smallest if bits(a, b) <= fingerprint.RADIUS}) for a in (20, 40, 60)}
+    assert {r.id.doc_id: r.near_ids for r in fingerprint.neighbours(prints).collect()} == want
+    assert 5 in want[20] and want[60] == [41]
+
+
 def test_urls(spark):
     urls = ["https://WWW.Example.com/en/1?q", "http://example.com/en/", "http://a.net/es/x", "http://b.casino-1.org/x#y", None,
             "no scheme", "http://good.org", "http://x.com?a", "http://notexample.com/en/"]
