@@ -6,8 +6,10 @@ schema: inference costs a scan and silently changes types between loads.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
@@ -91,32 +93,19 @@ def scan_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: di
     return reader.load()
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
-    """Files directly in ``folder`` on any Hadoop file system (names only)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isFile() and name.endswith(suffix) and not name.startswith((".", "_")):
-            out.append(status.getPath().toString())
-    return sorted(out)
-
-
-def first_line(spark: SparkSession, file: str) -> str:
-    """The first line of a text file, read on the driver (headers only)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(file)
-    stream = path.getFileSystem(conf).open(path)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-    finally:
-        stream.close()
-    return (line or "").lstrip("﻿")
+def csv_headers(spark: SparkSession, folder: str, suffix: str = ".csv") -> dict[tuple[str, ...], list[str]]:
+    """The files of a folder by their column names; a file without a first line has none and is left out.
+
+    Tasks read the lines and each file's first one is kept, so the driver opens no file.
+    """
+    lines = spark.read.option("pathGlobFilter", f"*{suffix}").text(folder)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    first = (lines.select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
+             .groupBy("file").agg(F.min_by("value", "place").alias("header")).where("header <> ''"))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for row in first.sort("file").collect():
+        groups.setdefault(tuple(next(csv.reader([row.header.lstrip("\ufeff")]))), []).append(unquote(row.file))
+    return groups
 
 
 def union_csv_folder(spark: SparkSession, folder: str, suffix: str = ".csv") -> DataFrame:
@@ -126,11 +115,7 @@ def union_csv_folder(spark: SparkSession, folder: str, suffix: str = ".csv") ->
     groups are stacked by name, missing columns null, duplicates kept. Empty
     files are skipped. All columns are text.
     """
-    import csv
-    groups: dict[tuple, list[str]] = {}
-    for f in list_files(spark, folder, suffix):
-        if line := first_line(spark, f):
-            groups.setdefault(tuple(next(csv.reader([line]))), []).append(f)
+    groups = csv_headers(spark, folder, suffix)
     if not groups:
         raise ValueError(f"no CSV files in {folder}")
     out = None
