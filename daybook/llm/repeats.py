@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from daybook.llm.common import settle
 from daybook.llm.textbytes import Hashes, groups, mix
+from daybook.operators.skew import SHARE
 from daybook.shipping import ship_by_value
 from daybook.tables import read_table
 
@@ -94,16 +95,29 @@ def window_hashes(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     return texts.mapInArrow(run, "id long, start int, h long")
 
 
+def join_counted(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is in ``counts``, with its other columns; ``n`` there is the key's number of rows.
+
+    The rows of a very common key are dealt over several tasks, each with a copy of the count's row.
+    """
+    most = max((counts.agg(F.sum("n")).first()[0] or 0) * SHARE, 1000)
+    parts = F.ceil(F.col("n") / most).cast("int")
+    common = F.broadcast(counts.where(F.col("n") > most).select(key, parts.alias("parts")))  # at most 1 / SHARE rows
+    part = F.pmod(F.xxhash64("id", "first"), F.coalesce("parts", F.lit(1)).cast("long")).cast("int")
+    dealt = rows.join(common, key, "left").withColumn("part", part).drop("parts")
+    return dealt.join(counts.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("n"), [key, "part"]).drop("part")
+
+
 def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``id, runs``: the window starts of each text whose string also starts elsewhere in the corpus."""
     phrases = parse(texts, length)
     cores = (phrases.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
-             .where("n > 1").drop("n"))
-    shared = settle(phrases.join(cores, "core").drop("core"))
+             .where("n > 1"))
+    shared = settle(join_counted(phrases, settle(cores), "core").drop("core"))
     mixed = shared.where("mixed").drop("mixed")
     wholes = mixed.groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("id", "first", "last")).alias("one"))
     wholes = settle(wholes)
-    same = mixed.join(wholes.where("n > 1").select("whole"), "whole", "left_semi")
+    same = join_counted(mixed, wholes.where("n > 1").select("whole", "n"), "whole")
     ends = (wholes.select("one.*").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs")))
     windows = window_hashes(texts.join(ends.hint("shuffle_hash"), "id").select("id", "text", "runs"), length)
     again = windows.groupBy("h").agg(F.count("*").alias("n")).where("n > 1").select("h")
