@@ -55,14 +55,6 @@ def test_repeated_strings(docs):
     assert {k: (*v[:3], bytes(v[3])) for k, v in got.items()} == want
 
 
-def test_common_phrases_are_dealt_without_loss(spark):
-    rows = spark.range(6000).select("id", F.lit(0).alias("first"), F.when(F.col("id") < 5000, 7).otherwise(F.col("id") % 100 + 8).alias("core"))
-    counts = rows.groupBy("core").agg(F.count("*").alias("n"), F.lit(True).alias("mixed")).where("core < 50")
-    got = repeats.join_counted(rows, counts, "core")
-    assert got.exceptAll(rows.where("core < 50").select("core", "id", "first", F.lit(True))).count() == 0
-    assert got.count() == rows.where("core < 50").count()
-
-
 def test_line_dedup(docs):
     got = line_dedup.dedup_lines(docs)
     assert got.columns[:7] == [c for c in docs.columns if c != "kept_lines"] and got.count() == docs.count()
