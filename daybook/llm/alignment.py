@@ -17,6 +17,7 @@ that a part of the ids can form, not by the corpus.
 from __future__ import annotations
 
 import heapq
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -49,6 +50,9 @@ BLOCK_BYTES = 4 << 20
 #: A pair's number is the first id times this plus the second id.
 SECOND = 1 << 32
 
+#: Where byte-level tokenizers cut a text before they merge bytes.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -63,6 +67,25 @@ def unpack(data: bytes, columns: int) -> np.ndarray:
     return np.ascontiguousarray(table).view("<i8").reshape(columns, -1)
 
 
+def rank_encoder(definition: str, found: dict[int, bytes]) -> Callable[[str], list[int]] | None:
+    """A faster encoder of short texts with the same ids, if the tokenizer merges bytes in the order of its ids.
+
+    ``found`` holds the bytes of each id. None for other tokenizers.
+    """
+    import tiktoken
+
+    rules = json.loads(definition)
+    model, ids = rules["model"], {token: i for i, token in found.items()}
+    merged = [model["vocab"]["".join(x) if isinstance(x, list) else x.replace(" ", "")] for x in model.get("merges", ())]
+    single = [ids.get(bytes([x])) for x in range(256)]
+    plain = encodes_words_alone(definition) and all(x["special"] for x in rules["added_tokens"])
+    in_order = None not in single and all(x < y for x, y in zip(merged, merged[1:]))
+    if not plain or not in_order or model.get("dropout") or model.get("ignore_merges"):
+        return None
+    ranks = {found[i]: i for i in (*single, *merged)}
+    return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 def byte_level_tokens(definition: str) -> tuple[Callable[[list[str]], list[list[int]]], dict[int, bytes]]:
     """Encoder without special tokens, and the bytes of each id, for a byte-level tokenizer of ``tokenizers``."""
     from tokenizers import Tokenizer
@@ -78,7 +101,14 @@ def byte_level_tokens(definition: str) -> tuple[Callable[[list[str]], list[list[
     value = {chr(x): x for x in printable} | {chr(256 + i): x for i, x in enumerate(others)}
     found = {i: bytes(value[x] for x in token) if all(x in value for x in token) else token.encode()
              for token, i in tokenizer.get_vocab(with_added_tokens=False).items()}
-    return lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], found
+    short = rank_encoder(definition, found)
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        rest = [x for x in texts if not short or len(x) > LONGEST]
+        ids = (x.ids for x in tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        return [short(x) if short and len(x) <= LONGEST else next(ids) for x in texts]
+
+    return encode, found
 
 
 def piece_tokens(model: bytes) -> tuple[Callable[[list[str]], list[list[int]]], dict[int, bytes], str]:

@@ -1,13 +1,16 @@
 """Fill-in-the-middle, token counts and token alignment against the libraries and plain code."""
 
 import hashlib
+import json
 import os
+import random
 from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from daybook.llm import alignment, fill_in_middle, token_counts
 from daybook.llm.words import word_pattern
@@ -87,7 +90,6 @@ def test_each_container_is_used_where_it_is_smallest():
 
 
 def test_token_counts_equal_the_library(spark, data_root, odd, folder):
-    from tokenizers import Tokenizer
     file = os.path.join(folder, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
     docs = odd.select("text").union(read_table(spark, os.path.join(data_root, "odd"), "documents").select("text"))
@@ -112,7 +114,7 @@ def test_words_make_up_the_text():
 def align_plainly(rows, folder):
     """Documents' alignments from whole texts and all pairs of tokens."""
     import sentencepiece
-    from tokenizers import Tokenizer, decoders
+    from tokenizers import decoders
     first = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     first.encode_special_tokens = True
     second = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
@@ -173,3 +175,21 @@ def test_other_columns_stay_as_they_are(odd, folder):
     count = token_counts.token_counter(odd, os.path.join(folder, "byte_bpe_50k.json"))
     rows = odd.withColumns({"tokens": count("text"), "made": fill_in_middle.fill_in_middle("text", "doc_id")}).collect()
     assert {(x.n, x.groups) for x in rows} == {(7, "kept")} and len(rows) == len(ODD_TEXTS) + 2
+
+
+def test_short_words_get_the_ids_of_the_library(folder):
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    encode, in_bytes = alignment.byte_level_tokens(definition)
+    assert alignment.rank_encoder(definition, in_bytes)
+    library = Tokenizer.from_str(definition)
+    library.encode_special_tokens = True
+    chosen = random.Random(5)
+    tokens = [x.decode(errors="ignore") for x in in_bytes.values()]
+    words = ["".join(chosen.choices(tokens, k=chosen.randint(1, 5))) for _ in range(5000)]
+    words += ["".join(chosen.choices("aab 's\n\t=-é€", k=chosen.randint(0, 80))) for _ in range(5000)]
+    words += ["", "<|endoftext|>", " \n ", "=" * 64, "=" * 65]
+    assert encode(words) == [x.ids for x in library.encode_batch(words, add_special_tokens=False)]
+    other = json.loads(definition)
+    other["model"]["merges"].reverse()
+    assert alignment.rank_encoder(json.dumps(other), in_bytes) is None
