@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Checkpoints leave the shared folder once no DataFrame refers to them; takes
+    # effect only if it is set before the Spark context starts.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # JSON objects that repeat a key still parse (the last value wins), as in
     # most JSON readers.
     "spark.sql.variant.allowDuplicateKeys": "true",

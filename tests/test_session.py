@@ -16,6 +16,10 @@ def test_recommended_settings_cover_time_zone_and_adaptive_execution():
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
+def test_checkpoints_are_deleted_after_use():
+    assert session.RECOMMENDED_CONF["spark.cleaner.referenceTracking.cleanCheckpoints"] == "true"
+
+
 def test_checkpoints_go_to_a_shared_folder(spark):
     session.ensure_checkpoint_dir(spark)
     assert spark.sparkContext.getCheckpointDir() is not None
