@@ -96,7 +96,9 @@ def track_sounds(features: DataFrame) -> DataFrame:
 
 def recommend(plays: DataFrame, saved: DataFrame, features: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` tracks that sound most like what a user saved and that they have neither saved nor played."""
-    sounds = track_sounds(features)
+    path = f"{run_folder(features.sparkSession, 'recommend')}/sounds"
+    track_sounds(features).write.parquet(path)
+    sounds = features.sparkSession.read.parquet(path)
     pairs = lambda rows: rows.select(F.col("user_id").alias("query"), F.col("track_uri").alias("point")).dropna()
     tastes = (skew_split_join(pairs(saved).distinct(), sounds, ["point"], detect_on=pairs(saved))
               .groupBy("query").agg(*[F.avg(F.col("at")[i]).alias(c) for i, c in enumerate(MOOD_FEATURES)])

@@ -3,9 +3,11 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.operators import nearest as search
 from daybook.operators.nearest import nearest
 from daybook.plans import history, places, spending, taste
 from daybook.plans.listening import MOOD_FEATURES
@@ -44,6 +46,24 @@ def test_nearest_equals_all_distances(spark):
     assert sorted(map(tuple, found.select("query", "rank", "point").collect())) == expected
 
 
+def test_crowded_cells_are_dealt_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK", 16)
+    queries, points = np.repeat(np.eye(2), 30, 0), np.concatenate([np.zeros((90, 2)), np.full((5, 2), 7.0)])
+    skip = spark.createDataFrame([(q, q % 5) for q in range(60)] * 2, "query int, point int")
+    found = nearest(frame(spark, "query", queries), frame(spark, "point", points), 2, 4, skip)
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().toString()
+    want = [(q, rank, p, 1.0) for q in range(60) for rank, p in enumerate([p for p in range(5) if p != q % 5], 1)]
+    assert sorted(map(tuple, found.collect())) == want
+
+
+def test_a_block_sends_on_only_the_best_points():
+    points = pa.table({"point_no": [5, 3, 9, 4], "at": [[0.0, 1.0], [0.0, 1.0], [0.0, 0.0], [0.0, 5.0]]})
+    queries = pa.table({"query_no": [1, 2, 3], "at": [[0.0, 0.0]] * 3, "bound": [np.inf, 1.0, 0.5],
+                        "passed": pa.array([[], [9, 3, 8], []], pa.list_(pa.int64()))})
+    found = search.best_in_block(2, 2)(queries, points).to_pylist()
+    assert [tuple(r.values()) for r in found] == [(1, 9, 0.0), (1, 3, 1.0), (2, 5, 1.0), (3, 9, 0.0)]
+
+
 def test_nearest_without_points(spark):
     assert nearest(frame(spark, "query", np.zeros((2, 3))), frame(spark, "point", np.zeros((0, 3))), 3).count() == 0
 
