@@ -6,6 +6,7 @@ columns named like the operators' own results.
 
 import os
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from daybook.llm import (
     contamination, conversations, fingerprint, line_dedup, near_dedup, packing, quality, repeats, toxicity, url_filter,
 )
+from daybook.llm.common import CLEAN_UP, settle
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept_lines int, id string, toxicity int"
 
@@ -194,6 +196,29 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     assert hits > 0.85 * sum(t for t, _ in found) and hits > 0.9 * sum(p for _, p in found)
 
 
+def test_texts_with_repeats_are_shuffled_once(spark, tmp_path):
+    # Made-up texts around one common passage.
+    rng = random.Random(4)
+    part = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    common = part(150)
+    spark.createDataFrame([(i, part(80) + common + part(80)) for i in range(20)], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    found = repeats.remove_repeats(spark.read.parquet(f"{tmp_path}/docs"), 50)
+    assert all(r.n_removed >= 150 for r in found.collect())
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_settled_tables_leave_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    shuffled = lambda: {f for top in folders for _, _, files in os.walk(top) for f in files if f.startswith("shuffle_") and f.endswith(".data")}
+    old, setting = shuffled(), spark.conf.get(CLEAN_UP)
+    rows = settle(spark.range(1000).groupBy(F.col("id") % 7).count())
+    end = time.monotonic() + 20  # Spark deletes them in the background
+    while (left := shuffled() - old) and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not left and rows.count() == 7 and spark.conf.get(CLEAN_UP) == setting
+
+
 def test_quality_keeps_trusted_text(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     rows = quality.quality_report(spark, tables).join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").collect()
