@@ -4,11 +4,14 @@ The rows hold a null, an empty and a long text, repeated texts, a repeated row a
 columns named like the operators' own results.
 """
 
+import json
 import os
 import random
 import time
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +137,24 @@ def test_packing_round_trip(docs):
     assert len(sequences) == -(-sum(r.length for r in rows) // 512)
 
 
+def test_packing_encodes_words_of_letters_by_rank():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    tokenizer = packing.WordTokenizer(definition)
+    words = [x.removesuffix("</w>") for x in json.loads(definition)["model"]["vocab"]]
+    words += ["".join(random.Random(i).choices(packing.LETTERS, k=1 + i % 64)) for i in range(2000)]
+    words = list(filter(packing.LETTERS_ONLY.fullmatch, words))
+    ids, ends = tokenizer.encode_letters(words)
+    assert [x.tolist() for x in np.split(ids, ends[:-1])] == tokenizer.encode(words)
+    # Made up: marks after words, next to special tokens, contractions and letters in two parts.
+    texts = ["one*** two.$$$ three", "a<|endoftext|> b|> c<|endoftext|>.", "it's. 'll! e\u0301?? é?! ß&&&", "x" * 500 + "...", "\x01 a.", ""]
+    ids, bounds = tokenizer.tokens(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == tokenizer.encode(texts)
+    other = json.loads(definition)
+    other["pre_tokenizer"]["pretokenizers"][0]["pattern"] = {"Regex": "."}
+    assert packing.WordTokenizer(json.dumps(other)).encode_letters is None
+
+
 def test_fingerprints(docs):
     rows = {r.id.doc_id: r for r in fingerprint.compare_edits(docs).collect()}
     assert set(rows) == set(TEXTS) and rows[8].fp == rows[9].fp and rows[3].fp == rows[4].fp == [0, 0]
