@@ -167,13 +167,14 @@ def test_perplexity_of_the_interpolated_model(spark):
         n = counts[len(w) - 1][half, *w]
         return ((n - taken[len(w) - 1][min(n, 3) - 1] if n else 0) + taken_all[context] * lower) / total[context]
 
-    got = rows_by_id(quality.judge_quality(docs, docs.where("doc_id < 50")), "perplexity")
-    for i, half, w in rows:
-        if len(w) == 3:
-            assert got[i] == (None,)
-        else:
-            logs = [math.log(probability(1 - half, *w[n - 2:n + 1])) for n in range(2, len(w))]
-            assert got[i][0] == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-9)
+    for parts in (None, 4):  # n-grams handled at once, or in several parts
+        got = rows_by_id(quality.judge_quality(docs, docs.where("doc_id < 50"), parts=parts), "perplexity")
+        for i, half, w in rows:
+            if len(w) == 3:
+                assert got[i] == (None,)
+            else:
+                logs = [math.log(probability(1 - half, *w[n - 2:n + 1])) for n in range(2, len(w))]
+                assert got[i][0] == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-9)
 
 
 def test_tables_without_rows(spark, tmp_path):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from daybook.llm import (
     contamination, conversations, fingerprint, line_dedup, near_dedup, packing, quality, repeats, toxicity, url_filter,
 )
-from daybook.llm.common import CLEAN_UP, settle
+from daybook.llm.common import CLEAN_UP, scratch_table, settle
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept_lines int, id string, toxicity int"
 
@@ -240,6 +240,13 @@ def test_settled_tables_leave_no_shuffle_files(spark):
     assert not left and rows.count() == 7 and spark.conf.get(CLEAN_UP) == setting
 
 
+def test_scratch_tables_are_deleted(spark):
+    with scratch_table(spark.range(9).groupBy(F.col("id") % 3).count()) as rows:
+        folder = os.path.dirname(rows.inputFiles()[0].removeprefix("file://"))
+        assert rows.count() == 3 and os.path.isdir(folder)
+    assert not os.path.exists(folder)
+
+
 def test_quality_keeps_trusted_text(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     rows = quality.quality_report(spark, tables).join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").collect()
