@@ -14,6 +14,17 @@ from daybook.tables import read_table
 SAME_PLAY_SECONDS = 120
 
 
+def distinct_plays(plays: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of every play; rows of ``plays`` that are equal in all their columns count once.
+
+    Two 64-bit hashes stand for the whole row, so the shuffle carries no other column. They also
+    take in which values are null, because a hash passes over nulls.
+    """
+    nulls = [F.isnull(c) for c in plays.columns]
+    hashes = [F.xxhash64(F.lit(i), *plays.columns, *nulls).alias(f"_hash{i}") for i in range(2)]
+    return plays.select(*columns, *hashes).distinct().drop("_hash0", "_hash1")
+
+
 def _plain(name: str) -> Column:
     return F.lower(strip_ws(name))
 
@@ -61,25 +72,30 @@ def complete_listening_history(spark: SparkSession, tables: str, target: str | N
 def years_in_review(plays: DataFrame) -> DataFrame:
     """Totals, favourites, new artists and the busiest day per user and year (UTC).
 
-    Each play counts for its day, artist, title and track. All four kinds are summed in one
-    shuffle after a partial sum, so no user's raw plays meet in one task. Ties go to the first
-    name in code-point order, or to the earliest day.
+    Each play counts for its day, artist and title. All three kinds are summed in one shuffle
+    after a partial sum, so no user's raw plays meet in one task. Repeated rows don't change how
+    many tracks and new artists there are, so these are counted from only the columns they need.
+    Ties go to the first name in code-point order, or to the earliest day.
     """
     date = utc_date("ts")
-    named = {"day": date.cast("string"), "artist": F.col("artist_name"), "title": F.col("track_name"), "track": F.col("track_uri")}
+    named = {"day": F.col("date").cast("string"), "artist": F.col("artist_name"), "title": F.col("track_name")}
     kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), name.alias("name")) for kind, name in named.items()])
-    sums = (plays.distinct().select("user_id", F.year(date).alias("year"), "ms_played", F.inline(kinds)).where("name is not null")
+    sums = (distinct_plays(plays, "user_id", date.alias("date"), "ms_played", "artist_name", "track_name")
+            .select("user_id", F.year("date").alias("year"), "ms_played", F.inline(kinds)).where("name is not null")
             .groupBy("user_id", "kind", "name", "year").agg(F.sum("ms_played").alias("ms"), F.count("*").alias("n")))
+    tracks = (plays.where("track_uri is not null").select("user_id", F.year(date).alias("year"), "track_uri").distinct()
+              .select("user_id", "year", F.lit("track").alias("kind")))
     # An artist is new in the first of their years.
-    years = (sums.groupBy("user_id", "kind", "name").agg(F.min("year").alias("first"), F.collect_list(F.struct("year", "ms", "n")).alias("years"))
-             .select("user_id", "kind", "name", "first", F.inline("years")))
+    debuts = (plays.where("artist_name is not null").groupBy("user_id", "artist_name").agg(F.min(F.year(date)).alias("year"))
+              .where("year is not null").select("user_id", "year", F.lit("debut").alias("kind")))
+    years = sums.unionByName(tracks, allowMissingColumns=True).unionByName(debuts, allowMissingColumns=True)
     of = lambda kind, value: F.when(F.col("kind") == kind, value)
     first_by = lambda kind, size: F.min(of(kind, F.struct((-F.col(size)).alias("size"), "name")))["name"]
     return years.groupBy("user_id", "year").agg(
         F.sum(of("day", F.col("n"))).alias("plays"), (F.sum(of("day", F.col("ms"))) / F.lit(60000.0)).alias("minutes"),
         F.count_if(F.col("kind") == "track").alias("tracks"), F.count_if(F.col("kind") == "artist").alias("artists"),
         first_by("artist", "ms").alias("top_artist"), first_by("title", "n").alias("top_track"),
-        F.count_if((F.col("kind") == "artist") & (F.col("first") == F.col("year"))).alias("new_artists"),
+        F.count_if(F.col("kind") == "debut").alias("new_artists"),
         first_by("day", "ms").cast("date").alias("busiest_date"))
 
 

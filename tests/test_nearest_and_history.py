@@ -1,5 +1,6 @@
 """Nearest neighbours and the jobs built on them, merged histories, yearly reviews and merchants."""
 
+import datetime
 import os
 
 import numpy as np
@@ -117,6 +118,42 @@ def test_recommendations_equal_all_distances(spark, data_root, folder):
     assert np.allclose([f[2] for f in found], [e[2] for e in expected])
 
 
+# Made-up plays: repeated, equal but for a column that no result shows, and equal but for where a null stands.
+PLAYS = [
+    (1, "2023-12-31 23:59:00", 60000, "Ann", "Song", "t:1", "ios", None, False),
+    (1, "2023-12-31 23:59:00", 60000, "Ann", "Song", "t:1", "ios", None, False),
+    (1, "2023-12-31 23:59:00", 60000, "Ann", "Song", "t:1", "web", None, False),
+    (1, "2023-12-31 23:59:00", 60000, "Ann", "Song", "t:1", "ios", False, None),
+    (1, "2024-01-01 00:00:00", 90000, "Ann", "Song", "t:2", "ios", None, False),
+    (1, "2024-01-02 00:00:00", 90000, "Bob", None, None, "ios", None, False),
+    (None, "2024-01-02 00:00:00", 30000, None, None, None, None, None, None),
+    (None, None, 30000, "Ann", None, "t:1", None, None, None),
+]
+PLAY_TYPES = "user_id long, ts string, ms_played long, artist_name string, track_name string, track_uri string, platform string, skipped boolean, offline boolean"
+
+
+def odd_plays(spark):
+    return spark.createDataFrame(PLAYS, PLAY_TYPES).withColumn("ts", F.col("ts").cast("timestamp"))
+
+
+def shuffles(df):
+    """What the plan of ``df`` shuffles by."""
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_year_review_of_repeated_and_null_plays(spark):
+    found = {(r.user_id, r.year): tuple(r)[2:] for r in history.years_in_review(odd_plays(spark)).collect()}
+    day = datetime.date
+    assert found == {(1, 2023): (3, 3.0, 1, 1, "Ann", "Song", 1, day(2023, 12, 31)), (1, 2024): (2, 3.0, 1, 2, "Ann", "Song", 1, day(2024, 1, 1)),
+                     (None, 2024): (1, 0.5, 0, 0, None, None, 0, day(2024, 1, 2)), (None, None): (None, None, 1, 1, "Ann", None, 0, None)}
+    assert history.years_in_review(odd_plays(spark).limit(0)).collect() == []
+
+
+def test_year_review_shuffles_no_column_that_it_does_not_show(spark):
+    by = shuffles(history.years_in_review(odd_plays(spark)))
+    assert by and not any("platform" in x or "skipped" in x for x in by)
+
+
 def test_a_scrobble_within_two_minutes_is_the_exported_play(spark):
     # Made-up plays around one that began at second 1000.
     at = lambda s: F.timestamp_seconds(F.lit(s))
