complete_listening_history: shuffle each play once in full and once by name

Symptom: Merging the export with the scrobbles shuffled nearly ten times the size of the plays it read.
Evidence: Of 484 MB written for 0.05 GB of plays, 239 MB were whole rows sent to find repeated ones. The search for scrobbled plays shuffled the same plays two more times (74 and 165 MB), the last time nearly every play twice, as it stood in two short time slots.
Fix: Repeated rows are found by two hashes next to the columns of the history. The search takes plays as they are, since repeats can't change its outcome, and its time slots are longer, so few plays stand in two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 664 -> 686 s, shuffle 4.97 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.68 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 3094 -> 2885 s, shuffle 26.73 -> 17.33 GB, spill 7.43 -> 0.00 GB, read 10.27 -> 11.05 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 1107 -> 705 MB; with hot keys, at 1 GB of input CPU 677 -> 558 s, shuffle 4.94 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.67 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -12,6 +12,8 @@ from daybook.tables import read_table
 
 #: A scrobble and an exported play of the same track are one play if they began at most this far apart.
 SAME_PLAY_SECONDS = 120
+#: Length of a time slot in which they are looked for, as a multiple of that.
+SLOT = 30
 
 
 def distinct_plays(plays: DataFrame, *columns: str | Column) -> DataFrame:
@@ -32,14 +34,15 @@ def _plain(name: str) -> Column:
 def unexported(scrobbles: DataFrame, exported: DataFrame, seconds: int = SAME_PLAY_SECONDS) -> DataFrame:
     """Scrobbles without an exported play of the same user, artist and title that began at most ``seconds`` before or after.
 
-    Time is cut into slots twice that long. An exported play stands in each slot it reaches, at most
-    two, so the join has equal keys only and a track on repeat spreads over its slots.
+    Time is cut into slots. An exported play stands in each slot it reaches, so the join has equal
+    keys and a track on repeat spreads over its slots. These are long enough that few plays reach
+    a second one. Repeated rows of either side do no harm.
     """
     reach = seconds * 1_000_000
-    slot = lambda micros: F.floor(micros / F.lit(2 * reach))
+    slot = lambda micros: F.floor(micros / F.lit(SLOT * reach))
     began = F.unix_micros("started_at")
-    plays = (exported.select(F.col("user_id").alias("_user"), _plain("artist").alias("_artist"), _plain("track").alias("_track"),
-                             began.alias("_began")).dropna().distinct()
+    plays = (exported.dropna(subset=["user_id", "artist", "track", "started_at"])
+             .select(F.col("user_id").alias("_user"), _plain("artist").alias("_artist"), _plain("track").alias("_track"), began.alias("_began"))
              .withColumn("_slot", F.explode(F.array_distinct(F.array(slot(F.col("_began") - reach), slot(F.col("_began") + reach))))))
     same = ((F.col("user_id") == F.col("_user")) & (_plain("artist") == F.col("_artist")) & (_plain("track") == F.col("_track"))
             & (slot(began) == F.col("_slot")) & (F.abs(began - F.col("_began")) <= reach))
@@ -51,14 +54,15 @@ def merge_histories(plays: DataFrame, scrobbles: DataFrame) -> DataFrame:
 
     Repeated rows of the export count once. An exported play began ``ms_played`` before its ``ts``.
     """
-    exported = plays.where("track_name is not null").distinct().select(
-        "user_id", F.timestamp_micros(F.unix_micros("ts") - F.col("ms_played") * 1000).alias("started_at"),
-        F.col("artist_name").alias("artist"), F.col("track_name").alias("track"), F.col("album_name").alias("album"),
-        "track_uri", F.col("ms_played").cast("long").alias("ms_played"), F.lit("export").alias("source"))
+    tracks = plays.where("track_name is not null")
+    shown = [F.col("user_id"), F.timestamp_micros(F.unix_micros("ts") - F.col("ms_played") * 1000).alias("started_at"),
+             F.col("artist_name").alias("artist"), F.col("track_name").alias("track"), F.col("album_name").alias("album"),
+             F.col("track_uri"), F.col("ms_played").cast("long").alias("ms_played")]
+    exported = distinct_plays(tracks, *shown).withColumn("source", F.lit("export"))
     heard = scrobbles.select("user_id", F.col("datetime").alias("started_at"), "artist", "track", "album",
                              F.lit(None).cast("string").alias("track_uri"), F.lit(None).cast("long").alias("ms_played"),
                              F.lit("scrobble").alias("source"))
-    return exported.unionByName(unexported(heard, exported))
+    return exported.unionByName(unexported(heard, tracks.select(*shown)))
 
 
 def complete_listening_history(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime
 import os
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -164,6 +165,28 @@ def test_a_scrobble_within_two_minutes_is_the_exported_play(spark):
     assert sorted((r.user_id, r.s, r.track) for r in left.collect()) == [(1, 879, "song"), (1, 1000, "other"), (1, 1000, "song"), (1, 1121, "song"), (2, 1000, "song")]
 
 
+def test_a_scrobble_matches_plays_of_the_next_time_slot(spark):
+    # Made-up plays just before and after the end of a slot.
+    end = history.SLOT * history.SAME_PLAY_SECONDS
+    play = lambda second: (1, second, "Ann", "Song")
+    frame = lambda rows: spark.createDataFrame(rows, "user_id int, s int, artist string, track string").withColumn("started_at", F.timestamp_seconds("s"))
+    for began in (end - 1, end, end + 119):
+        heard = frame([play(began + away) for away in (-121, -120, -1, 0, 1, 120, 121)])
+        left = history.unexported(heard, frame([play(began)] * 2)).collect()
+        assert sorted(r.s - began for r in left) == [-121, 121]
+
+
+def test_merged_history_of_repeated_and_null_plays(spark):
+    heard = spark.createDataFrame([(1, "2023-12-31 23:58:00", "ann", "song ", "Album"), (1, "2023-12-31 23:50:00", "Ann", "Song", None), (None, "2023-12-31 23:58:00", "Ann", "Song", None)],
+                                  "user_id long, datetime string, artist string, track string, album string").withColumn("datetime", F.col("datetime").cast("timestamp"))
+    plays = odd_plays(spark).withColumn("album_name", F.lit(None).cast("string"))
+    merged = history.merge_histories(plays, heard)
+    found = Counter((r.user_id, r.started_at, r.track_uri, r.source) for r in merged.withColumn("started_at", F.date_format("started_at", "HH:mm:ss")).collect())
+    assert found == {(1, "23:58:00", "t:1", "export"): 3, (1, "23:58:30", "t:2", "export"): 1, (1, "23:50:00", None, "scrobble"): 1, (None, "23:58:00", None, "scrobble"): 1}
+    by = shuffles(merged)
+    assert by and not any("platform" in x or "skipped" in x for x in by)
+
+
 def test_merchant_spellings(spark):
     names = ["Corner Shop #12 ", "CORNER  SHOP", "corner\nshop#7", "Corner Shop #12 #13", "#5", "Shop 24", "É #1"]
     rows = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, d string").select("i", spending.merchant_key("d").alias("k"))
