op5_fingerprints: hash pairs of words as rows, not inside an array function

Symptom: Fingerprinting took over 1200 CPU seconds per GB of documents, far more than reading and splitting them.
Evidence: The two stages that build fingerprints took 110 of the task seconds over 0.10 GB. In a separate profile, half of a fingerprint's CPU time went into one array function, which Spark interprets call by call.
Fix: Neighbouring words are paired and put into rows first; weights and hashes are then computed in compiled code. The fingerprints are the same.
Effect: at 0.6 GB of input CPU 968 -> 621 s, shuffle 1.31 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 50 -> 14 s, peak JVM execution memory of a task 413 -> 413 MB; at 6 GB of input CPU 6175 -> 3696 s, shuffle 13.68 -> 13.68 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 70 -> 30 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 0.6 GB of input CPU 526 -> 399 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 346 -> 346 MB.

@@ -27,12 +27,19 @@ RADIUS, ASKING = 3, 20
 BETWEEN_WORDS = r"[\s\p{Punct}]+"
 
 
-def _terms(text: Column) -> Column:
-    """Weight and hashes of each pair of neighbouring words; the last word stands alone."""
-    words = F.array_remove(F.split(F.lower(text), BETWEEN_WORDS), "")
-    weight = lambda a, b: F.least(F.length(a) + F.coalesce(F.length(b), F.lit(0)), F.lit(MOST_WEIGHT)).cast("long")
-    return F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.struct(
-        weight(a, b).alias("w"), *[F.xxhash64(F.lit(i), a, b).alias(f"h{i}") for i in range(HASHES)]))
+def _terms(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """Place, weight and hashes of each pair of neighbouring words; the last word stands alone.
+
+    A text without words has one row without a weight. Pairs are hashed as rows, which Spark
+    compiles; inside a function over arrays it would interpret each call.
+    """
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), BETWEEN_WORDS), "")
+    following = F.slice("_words", 2, F.greatest(F.size("_words"), F.lit(1)))
+    pairs = texts.select(*keys, words.alias("_words")).select(
+        *keys, F.posexplode_outer(F.arrays_zip(F.col("_words").alias("a"), following.alias("b"))).alias("pos", "pair"))
+    a, b = F.col("pair.a"), F.col("pair.b")
+    weight = F.when(a.isNotNull(), F.least(F.length(a) + F.coalesce(F.length(b), F.lit(0)), F.lit(MOST_WEIGHT))).cast("long")
+    return pairs.select(*keys, "pos", weight.alias("w"), *[F.xxhash64(F.lit(i), a, b).alias(f"h{i}") for i in range(HASHES)])
 
 
 def add_fingerprints(texts: DataFrame) -> DataFrame:
@@ -42,8 +49,7 @@ def add_fingerprints(texts: DataFrame) -> DataFrame:
     that are equal in all columns are merged.
     """
     keys = [c for c in texts.columns if c != "text"]
-    terms = texts.select(*keys, F.posexplode_outer(_terms(F.coalesce("text", F.lit(""))))).select(
-        *keys, F.expr(f"pos div {TERMS_AT_ONCE}").alias("_part"), "col.*")
+    terms = _terms(texts, keys).withColumn("_part", F.expr(f"pos div {TERMS_AT_ONCE}"))
     lanes = {f"v{i}_{k}": F.sum(F.col("w") * (F.shiftrightunsigned(f"h{i}", 4 * k).bitwiseAND(F.lit(15)) * F.lit(LANES))
                                 .bitwiseAND(F.lit(FIRST_BITS))) for i in range(HASHES) for k in range(16)}
     sums = terms.groupBy(*keys, "_part").agg(F.sum("w").alias("w"), *[v.alias(c) for c, v in lanes.items()])

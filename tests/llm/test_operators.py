@@ -7,6 +7,7 @@ columns named like the operators' own results.
 import json
 import os
 import random
+import re
 import time
 from collections import Counter
 
@@ -166,6 +167,26 @@ def test_fingerprints(docs):
     assert got == {(a, b, bits(a, b)) for a in all_prints for b in all_prints if bits(a, b) <= 7}
 
 
+def test_fingerprints_equal_votes_counted_one_by_one(spark):
+    texts = [None, "", " .,! ", "One", "one two", "One, TWO!", "É one two\r\nthree", "internationalization of considerations", _words(3, fingerprint.TERMS_AT_ONCE + 9)]
+    rows = [*enumerate(texts), (None, "no id"), (4, "one two"), (4, "one")]
+    prints = fingerprint.add_fingerprints(spark.createDataFrame(rows, "doc_id long, text string").withColumn("n", F.length("text")))
+    words = [re.findall(r"[^\s!-/:-@\[-`{-~]+", (text or "").lower()) for _, text in rows]
+    terms = sorted({pair for w in words for pair in zip(w, w[1:] + [None])}, key=str)
+    hashed = spark.createDataFrame(terms, "a string, b string").select("a", "b", *[F.xxhash64(F.lit(i), "a", "b") for i in range(fingerprint.HASHES)])
+    hashes = {(r[0], r[1]): r[2:] for r in hashed.collect()}
+
+    def votes(w, i):
+        cast = [(min(len(a) + len(b or ""), fingerprint.MOST_WEIGHT), hashes[a, b][i]) for a, b in zip(w, w[1:] + [None])]
+        fp = sum(1 << bit for bit in range(64) if 2 * sum(n for n, h in cast if h >> bit & 1) > sum(n for n, _ in cast))
+        return fp - (fp >> 63 << 64)
+
+    want = {(i, None if text is None else len(text), *[votes(w, k) for k in range(fingerprint.HASHES)]) for (i, text), w in zip(rows, words)}
+    assert {(r.doc_id, r.n, *r.fp) for r in prints.collect()} == want
+    # Hashes inside a function over arrays are interpreted, which takes most of the time.
+    assert "zip_with" not in prints._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_fingerprint_neighbours(spark):
     words = "a long invented line of words that says nothing in particular but goes on".split()
     text = " ".join(words * 40)
